@@ -1,0 +1,6 @@
+"""Streaming jobs.
+
+The recommender workflow is batch only: its event windows are closed
+intervals with a fixed end, read as bounded tables. No operator here needs
+watermarks or streaming state, so this package holds nothing yet.
+"""
