@@ -66,7 +66,7 @@ def support_filter(labelled: DataFrame, minima: SupportMinima = SupportMinima())
     rows = rows.join(_kept_values(rows, "user", minima.user), "user_id", "left_semi")
     if minima.context is not None:
         rows = rows.join(_kept_values(rows, "context", minima.context), "context", "left_semi")
-    return rows
+    return rows.select("user_id", "post_id", "tag_id", "context", "score")
 
 
 def restrict_to_train(test: DataFrame, train: DataFrame, use_context: bool = True) -> DataFrame:
@@ -79,7 +79,7 @@ def restrict_to_train(test: DataFrame, train: DataFrame, use_context: bool = Tru
     rows = rows.join(train.select("user_id").distinct(), "user_id", "left_semi")
     if use_context:
         rows = rows.join(train.select("context").distinct(), "context", "left_semi")
-    return rows
+    return rows.select("user_id", "post_id", "tag_id", "context", "score")
 
 
 def context_prefix(context: str) -> str:

@@ -239,3 +239,468 @@ def random_split(spark: SparkSession, root: str) -> DataFrame:
 def top_posts(spark: SparkSession, root: str) -> DataFrame:
     train, _ = _train_test(spark, root)
     return ds.top_posts(train)
+
+
+# ------------------------------------------------------ encoded datasets
+
+MODEL_OF = {("video", "is_like"): "video_like", ("video", "is_share"): "video_share",
+            ("video", "is_fav"): "video_fav", ("video", "is_vp_succ2"): "video_vplay",
+            ("image", "is_like"): "image_like", ("image", "is_share"): "image_share",
+            ("image", "is_fav"): "image_fav", ("image", "is_lpo"): "image_lpo"}
+CONTEXT_NAME = {"price_bucket": "price", "location_bucket": "location",
+                "action_time_bucket": "actionTime", "referrer": "referrer"}
+
+
+def datasets(spark: SparkSession, root: str, content_type: str = "video", label: str = "is_like",
+             context: str | None = "price_bucket", overwrite: bool = False):
+    """Staged datasets of one run; ``context=None`` gives two-field data."""
+    from feedlens.plans.datasets import build_datasets
+
+    ctx_col = context if context is not None else ("referrer" if content_type == "image"
+                                                   else "price_bucket")
+    rows = labelled(spark, root, content_type, label, ctx_col)
+    folder = os.path.join(stage_root(spark, root), "datasets", content_type, LANGUAGE, label,
+                          context or "no_context")
+    return build_datasets(rows, context, _minima(content_type), folder, overwrite)
+
+
+def encode_features(spark: SparkSession, root: str) -> DataFrame:
+    return datasets(spark, root).encoded.drop("line")
+
+
+def ffm_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    return datasets(spark, root).encoded.select("split", "user_id", "post_id", "line")
+
+
+def video_ffm_datasets(spark: SparkSession, root: str, label: str = "is_like",
+                       context: str = "price_bucket") -> DataFrame:
+    return datasets(spark, root, "video", label, context).encoded
+
+
+def image_ffm_datasets(spark: SparkSession, root: str, label: str = "is_like") -> DataFrame:
+    return datasets(spark, root, "image", label, "referrer").encoded
+
+
+def vocabulary_diff(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.plans.evaluation import vocabulary_diff as diff
+
+    return diff(datasets(spark, root, context="price_bucket").vocabulary,
+                datasets(spark, root, context="location_bucket").vocabulary)
+
+
+def coverage_diff(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.plans.evaluation import coverage_diff as diff
+
+    return diff(datasets(spark, root, context="price_bucket").test,
+                datasets(spark, root, context="location_bucket").test)
+
+
+# ---------------------------------------------------------------- models
+
+def model_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Valid parsed model vectors; invalid rows go to a quarantine table of this run."""
+    from feedlens.operators.ffm import parse_model_vectors as parse
+    from feedlens.sources.stages import materialize_stage
+
+    folder = os.path.join(stage_root(spark, root), "model_vectors")
+    valid, quarantine = parse(_src(spark, root).ffm_vectors)
+    materialize_stage(quarantine, os.path.join(folder, "quarantine"))
+    return materialize_stage(valid, os.path.join(folder, "valid"))
+
+
+def parse_model_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return model_vectors(spark, root)
+
+
+def scored_test(spark: SparkSession, root: str, content_type: str = "video",
+                label: str = "is_like", context: str = "price_bucket") -> DataFrame:
+    from feedlens.operators.ffm import score_rows
+
+    test = datasets(spark, root, content_type, label, context).test
+    scored = score_rows(test, model_vectors(spark, root), MODEL_OF[(content_type, label)])
+    return scored.select("user_id", "post_id", "context", "score", "predicted_score")
+
+
+def score_test_rows(spark: SparkSession, root: str) -> DataFrame:
+    return scored_test(spark, root)
+
+
+def score_scalings(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.ffm import score_with_scalings
+
+    test = datasets(spark, root).test
+    return score_with_scalings(test, model_vectors(spark, root), "video_like")
+
+
+# --------------------------------------------------------------- metrics
+
+def eligible_users(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.metrics import eligible_users as eligible
+
+    return eligible(scored_test(spark, root))
+
+
+def sample_entities(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.metrics import sample_entities as sample
+
+    return sample(eligible_users(spark, root))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.metrics import roc_auc as auc
+
+    return auc(scored_test(spark, root))
+
+
+def grouped_auc(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.metrics import roc_auc as auc
+
+    return auc(scored_test(spark, root), by=["user_id"])
+
+
+def ndcg_at_k(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.metrics import ndcg_at_k as ndcg
+
+    return ndcg(scored_test(spark, root))
+
+
+def average_precision_at_k(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.metrics import average_precision_at_k as ap
+
+    return ap(scored_test(spark, root))
+
+
+def user_metric_means(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.metrics import user_metric_means as means
+
+    return means(scored_test(spark, root))
+
+
+def user_ranked_list(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.metrics import user_ranked_list as ranked
+
+    return ranked(scored_test(spark, root))
+
+
+def _offline(spark, root, content_type, label, context):
+    from feedlens.plans.evaluation import offline_report as report
+
+    scored = scored_test(spark, root, content_type, label, context)
+    return report(scored, label, LANGUAGE, CONTEXT_NAME[context], content_type)
+
+
+def offline_report(spark: SparkSession, root: str) -> DataFrame:
+    """Video is_like report row, also appended to this run's metrics table."""
+    from feedlens.sources.delimited import append_report
+
+    row = _offline(spark, root, "video", "is_like", "price_bucket")
+    append_report(row, os.path.join(stage_root(spark, root), "reports", "offline"), new_file=False)
+    return row
+
+
+def image_offline_report(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.sources.delimited import append_report
+
+    row = _offline(spark, root, "image", "is_like", "referrer")
+    append_report(row, os.path.join(stage_root(spark, root), "reports", "image_offline"),
+                  new_file=False)
+    return row
+
+
+def multi_label_report(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.plans.evaluation import stack_reports
+    from feedlens.sources.stages import materialize_stage
+
+    rows = [_offline(spark, root, "video", lb, "price_bucket")
+            for lb in ("is_like", "is_share", "is_fav", "is_vp_succ2")]
+    rows += [_offline(spark, root, "image", lb, "referrer")
+             for lb in ("is_like", "is_share", "is_fav", "is_lpo")]
+    stacked = stack_reports(*rows)
+    return materialize_stage(stacked, os.path.join(stage_root(spark, root), "reports", "multi_label"),
+                             overwrite=True)
+
+
+def user_activity_buckets(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.plans.evaluation import user_activity_buckets as buckets
+
+    return buckets(datasets(spark, root).train)
+
+
+def bucket_report(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.plans.evaluation import bucket_report as report
+    from feedlens.sources.delimited import append_report
+
+    rows = report(scored_test(spark, root), user_activity_buckets(spark, root), "price", "video",
+                  LANGUAGE, "like")
+    append_report(rows, os.path.join(stage_root(spark, root), "reports", "buckets"), new_file=False)
+    return rows
+
+
+def context_ablation_report(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.plans.evaluation import context_ablation
+    from feedlens.plans.evaluation import vocabulary_diff as diff
+    from feedlens.sources.delimited import append_report
+
+    with_ctx = datasets(spark, root, "image", "is_like", "referrer")
+    without = datasets(spark, root, "image", "is_like", None)
+    if not diff(with_ctx.vocabulary, without.vocabulary).isEmpty():
+        raise ValueError("vocabularies with and without the referrer context disagree")
+    rows = context_ablation(with_ctx.test, model_vectors(spark, root), "image_like",
+                            with_ctx.vocabulary, "3_referrer_", LANGUAGE, "is_like")
+    append_report(rows, os.path.join(stage_root(spark, root), "reports", "ablation"), new_file=False)
+    return rows
+
+
+# ---------------------------------------------------------------- ranking
+
+def _requests(spark: SparkSession, root: str, content_type: str) -> DataFrame:
+    return _src(spark, root).feed_requests.where(F.col("content_type") == F.lit(content_type))
+
+
+def score_catalog(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.ranking import score_catalog as catalog
+
+    return catalog(_requests(spark, root, "video"), model_vectors(spark, root), "video_like")
+
+
+def recommend(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.ranking import recommend as rec
+
+    return rec(_requests(spark, root, "video"), model_vectors(spark, root), "video_like")
+
+
+def rank_feed_video(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.ranking import VIDEO_OBJECTIVES, rank_feed
+
+    return rank_feed(_requests(spark, root, "video"), model_vectors(spark, root), VIDEO_OBJECTIVES)
+
+
+def rank_feed_image(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.ranking import IMAGE_OBJECTIVES, rank_feed
+
+    return rank_feed(_requests(spark, root, "image"), model_vectors(spark, root), IMAGE_OBJECTIVES)
+
+
+def blend_scores(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.ranking import VIDEO_OBJECTIVES, rank_feed
+
+    rows = rank_feed(_requests(spark, root, "video"), model_vectors(spark, root), VIDEO_OBJECTIVES,
+                     k=None)
+    return rows.select("request_id", "post_id", "combined_score")
+
+
+def similar_contexts(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.similarity import similar_contexts as similar
+
+    return similar(model_vectors(spark, root))
+
+
+def similar_posts(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.operators.similarity import similar_posts as similar
+
+    return similar(model_vectors(spark, root))
+
+
+def neighbour_report(spark: SparkSession, root: str, model: str = "video_vplay",
+                     label: str = "is_vp_succ2", pattern: str = ".*", n: int = 12,
+                     k: int = 10) -> DataFrame:
+    """Neighbours of up to n sampled contexts matching a pattern; also written as a file."""
+    from feedlens.operators.metrics import sample_entities as sample
+    from feedlens.operators.similarity import similar_contexts as similar
+    from feedlens.sources.delimited import export_delimited
+
+    vectors = model_vectors(spark, root).where(F.col("model") == F.lit(model))
+    contexts = vectors.where((F.col("kind") == "context") & F.col("entity_id").rlike(pattern)) \
+        .select("entity_id")
+    chosen = sample(contexts, "entity_id", n).select(F.lit(model).alias("model"), "entity_id")
+    pairs = similar(vectors, k, chosen)
+    report = pairs.select(F.lit(label).alias("label"), F.lit(LANGUAGE).alias("language"),
+                          "context", "similar_context", "cosine")
+    export_delimited(report, os.path.join(stage_root(spark, root), "reports", "neighbours",
+                                          model), single_file=True)
+    return report
+
+
+# ------------------------------------------------------------ interchange
+
+def export_delimited(spark: SparkSession, root: str, single_file: bool = True) -> DataFrame:
+    """Export the vocabulary as CSV with a header and read it back with its schema."""
+    from feedlens.session import work_dir
+    from feedlens.sources.delimited import export_delimited as export
+    from feedlens.sources.delimited import read_delimited
+
+    vocab = build_vocabulary(spark, root)
+    path = work_dir(spark, "export")
+    export(vocab, path, header=True, single_file=single_file)
+    rows, _ = read_delimited(spark, path, vocab.schema, ",", header=True)
+    return rows
+
+
+def read_ffm_text(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the trainer text files of the default dataset back into indices."""
+    from feedlens.sources.text_formats import read_ffm_text as read
+
+    ds_ = datasets(spark, root)
+    return read(spark, ds_.text_dir)
+
+
+def model_parameters(vectors: DataFrame, vocab: DataFrame, model: str) -> DataFrame:
+    """A parsed model as a parameter table (mapping, w, v0, v1, v2) over a vocabulary.
+
+    Each vocabulary feature with an entity row in the model keeps its weight
+    and vectors toward fields 0 (user), 1 (post) and 2 (context); the
+    own-field vector, absent from the export, is zeros. Mapping 0 holds the
+    global bias.
+    """
+    from feedlens.operators.dataset import decode_vocabulary
+
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), 32)
+    decoded = decode_vocabulary(vocab).withColumn(
+        "_kind", F.when(F.col("kind").isin("post", "user"), F.col("kind")).otherwise("context"))
+    v = vectors.where(F.col("model") == F.lit(model))
+    ents = v.where(F.col("kind") != "global").select(
+        F.col("kind").alias("_kind"), F.col("entity_id").alias("value"), "bias", "to_user",
+        "to_post", "to_context")
+    joined = decoded.join(ents, ["_kind", "value"])
+    kind = F.col("_kind")
+    params = joined.select(
+        "mapping", F.col("bias").alias("w"),
+        F.when(kind == "user", zeros).otherwise(F.col("to_user")).alias("v0"),
+        F.when(kind == "post", zeros).otherwise(F.col("to_post")).alias("v1"),
+        F.when(kind == "context", zeros).otherwise(F.col("to_context")).alias("v2"))
+    null_vec = F.lit(None).cast("array<float>")
+    glob = v.where(F.col("kind") == "global").select(
+        F.lit(0).cast("long").alias("mapping"), F.col("bias").alias("w"),
+        null_vec.alias("v0"), null_vec.alias("v1"), null_vec.alias("v2"))
+    return glob.unionByName(params)
+
+
+def write_model_text(spark: SparkSession, root: str) -> DataFrame:
+    """The video_like model over the default vocabulary as trainer text lines."""
+    from feedlens.sources.text_formats import model_text_lines, write_model_text as write
+
+    params = model_parameters(model_vectors(spark, root), build_vocabulary(spark, root),
+                              "video_like")
+    lines = model_text_lines(params)
+    write(lines, os.path.join(stage_root(spark, root), "models", "video_like", "text"))
+    return lines
+
+
+def read_model_text(spark: SparkSession, root: str) -> DataFrame:
+    from feedlens.sources.text_formats import read_model_text as read
+
+    write_model_text(spark, root)
+    return read(spark, os.path.join(stage_root(spark, root), "models", "video_like", "text"))
+
+
+def append_report(spark: SparkSession, root: str) -> DataFrame:
+    """Start a report with the is_like row, append the is_vp_succ2 row, read it back."""
+    from feedlens.plans.evaluation import REPORT_COLUMNS
+    from feedlens.session import work_dir
+    from feedlens.sources.delimited import append_report as append
+    from feedlens.sources.delimited import read_report
+
+    first = _offline(spark, root, "video", "is_like", "price_bucket")
+    second = _offline(spark, root, "video", "is_vp_succ2", "price_bucket")
+    path = work_dir(spark, "report")
+    append(first, path, new_file=True)
+    append(second, path, new_file=False)
+    return read_report(spark, path, first.select(*REPORT_COLUMNS).schema)
+
+
+# ---------------------------------------------------------------- training
+
+def _run_folder(spark: SparkSession, root: str, content_type: str, label: str,
+                context: str | None) -> str:
+    return os.path.join(stage_root(spark, root), "experiments", content_type, LANGUAGE, label,
+                        context or "no_context")
+
+
+def trained(spark: SparkSession, root: str, content_type: str = "video", label: str = "is_like",
+            context: str | None = "price_bucket", overwrite: bool = False):
+    """Datasets and trained model of one run (reused when already written)."""
+    from feedlens.plans.experiments import train_on
+
+    data = datasets(spark, root, content_type, label, context)
+    return data, train_on(data, _run_folder(spark, root, content_type, label, context),
+                          overwrite=overwrite)
+
+
+def train_ffm(spark: SparkSession, root: str) -> DataFrame:
+    """FFM parameters trained on the default video dataset, validated on its test rows."""
+    _, model = trained(spark, root)
+    return model.params
+
+
+def video_experiment(spark: SparkSession, root: str,
+                     labels: tuple[str, ...] = ("is_like", "is_vp_succ2"),
+                     context: str = "price_bucket") -> DataFrame:
+    """Per label: train, predict the encoded test rows and attach them by key."""
+    from feedlens.plans.evaluation import stack_reports
+    from feedlens.plans.experiments import scored_test_rows
+
+    parts = []
+    for label in labels:
+        data, model = trained(spark, root, "video", label, context)
+        parts.append(scored_test_rows(data, model, label))
+    return stack_reports(*parts)
+
+
+def image_experiment(spark: SparkSession, root: str,
+                     labels: tuple[str, ...] = ("is_like", "is_share", "is_fav", "is_lpo")) -> DataFrame:
+    """Per label: train on referrer datasets; the named parameters and validation AUC."""
+    from feedlens.plans.evaluation import stack_reports
+    from feedlens.plans.experiments import model_with_names
+
+    parts = []
+    for label in labels:
+        data, model = trained(spark, root, "image", label, "referrer")
+        parts.append(model_with_names(data, model, label))
+    return stack_reports(*parts)
+
+
+def score_parity(spark: SparkSession, root: str, tolerance: float = 1e-6) -> DataFrame:
+    """Trainer scores against scores recomputed from the written model text.
+
+    One row: rows compared, rows present on one side only, the largest
+    absolute gap and the number of rows whose gap exceeds the tolerance.
+    """
+    from feedlens.operators.training import predict
+    from feedlens.sources.text_formats import read_model_text as read
+
+    data, model = trained(spark, root)
+    text = os.path.join(_run_folder(spark, root, "video", "is_like", "price_bucket"), "model_text")
+    params = read(spark, text) if _has_output(spark, text) else model.params
+    test = data.encoded.where(F.col("split") == "test")
+    ours = predict(test, params.select("mapping", "w", "v0", "v1", "v2"), 3) \
+        .select("user_id", "post_id", F.col("predicted_score").alias("recomputed"))
+    theirs = model.scored.select("user_id", "post_id", F.col("predicted_score").alias("trainer"))
+    both = ours.join(theirs, ["user_id", "post_id"], "full")
+    gap = F.abs(F.col("recomputed") - F.col("trainer"))
+    return both.agg(
+        F.count(gap).alias("n_compared"),
+        F.count_if(gap.isNull()).alias("n_unmatched"),
+        F.max(gap).alias("max_abs_gap"),
+        F.count_if(gap > F.lit(tolerance)).alias("n_mismatch"))
+
+
+def _has_output(spark: SparkSession, path: str) -> bool:
+    from feedlens.sources.stages import is_complete
+
+    return is_complete(spark, path)
+
+
+def rank_feed_with_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Six video objectives without context: like, share, fav, vplay, click and skip.
+
+    Skip supplies candidates and is reported but is not blended. Objectives
+    whose model is absent from the vectors are cold for every request.
+    """
+    from feedlens.operators.ranking import rank_feed
+
+    objectives = {"like": "video_like", "share": "video_share", "fav": "video_fav",
+                  "vplay": "video_vplay", "click": "video_click", "skip": "video_skip"}
+    requests = _requests(spark, root, "video").withColumn("m_click", F.col("m_vplay")) \
+        .withColumn("c_click", F.col("c_vplay"))
+    return rank_feed(requests, model_vectors(spark, root), objectives, with_context=False,
+                     blended=("like", "share", "fav", "vplay", "click"))

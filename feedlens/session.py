@@ -70,3 +70,16 @@ def run_dir(spark: SparkSession) -> str:
     """
     base = checkpoint_dir(spark)
     return os.path.join(base, f"run-{spark.sparkContext.applicationId}")
+
+
+def ship_package() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Arrow kernels (``mapInPandas``) reference helpers of this package; pickled
+    by value, they run on executors where the package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["feedlens"])
