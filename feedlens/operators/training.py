@@ -48,14 +48,19 @@ LOSS_MAPPING = -1
 
 @dataclass(frozen=True)
 class FfmConfig:
-    """Trainer settings: latent size, L2, AdaGrad rate, passes and batching."""
+    """Trainer settings: latent size, L2, AdaGrad rate, passes and batching.
+
+    A step sums the gradients of a whole mini-batch, so it moves each
+    parameter once per batch rather than once per example; the rate is
+    therefore larger than the usual per-example AdaGrad rate of 0.2.
+    """
 
     k: int = FACTORS
     l2: float = 0.001
-    rate: float = 0.2
+    rate: float = 0.5
     epochs: int = 10
     batches: int = 4
-    patience: int = 1
+    patience: int = 2
     seed: int = 9745
 
 
@@ -98,7 +103,7 @@ def attach_parameters(rows: DataFrame, params: DataFrame, fields: int) -> DataFr
     return out
 
 
-def predict(rows: DataFrame, params: DataFrame, fields: int = 3) -> DataFrame:
+def predict(rows: DataFrame, params: DataFrame, fields: int = 3, k: int = FACTORS) -> DataFrame:
     """Rows with ``predicted_score`` under instance scaling (1/n and 1/sqrt(n))."""
     a, b = scaling_factors("instance", fields)
     joined = attach_parameters(rows, params, fields)
@@ -106,10 +111,10 @@ def predict(rows: DataFrame, params: DataFrame, fields: int = 3) -> DataFrame:
     g = params.where(F.col("mapping") == 0).select(F.lit(0).alias("_bias_key"), F.col("w").alias("_g"))
     joined = joined.withColumn("_bias_key", F.lit(0)).join(F.broadcast(g), "_bias_key") \
         .drop("_bias_key")
-    pairs = dot(F.col("u1"), F.col("p0"))
+    pairs = dot(F.col("u1"), F.col("p0"), k)
     linear = F.col("uw") + F.col("pw")
     if fields == 3:
-        pairs = pairs + dot(F.col("u2"), F.col("c0")) + dot(F.col("p2"), F.col("c1"))
+        pairs = pairs + dot(F.col("u2"), F.col("c0"), k) + dot(F.col("p2"), F.col("c1"), k)
         linear = linear + F.col("cw")
     logit = F.col("_g") + F.lit(b) * linear + F.lit(a) * pairs
     drop = [c for c in joined.columns if c[:1] in "upc" and c[1:] in ("w", "0", "1", "2")]
@@ -169,9 +174,9 @@ def _gradient_kernel(a: float, b: float, fields: int, k: int):
     return kernel
 
 
-def _sum_arrays(col: str):
+def _sum_arrays(col: str, k: int):
     """Element-wise sum of the arrays of a group (at most one per task)."""
-    return F.aggregate(F.collect_list(col), F.array_repeat(F.lit(0.0), FACTORS),
+    return F.aggregate(F.collect_list(col), F.array_repeat(F.lit(0.0), k),
                        lambda acc, x: F.zip_with(acc, x, lambda p, q: p + q))
 
 
@@ -195,7 +200,7 @@ def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig)
     partial = joined.select(*keep).mapInPandas(_gradient_kernel(a, b, fields, cfg.k), GRAD_SCHEMA)
     grads = partial.groupBy("mapping").agg(
         F.sum("n").alias("n"), F.sum("dw").alias("dw"),
-        _sum_arrays("d0").alias("d0"), _sum_arrays("d1").alias("d1"), _sum_arrays("d2").alias("d2"))
+        *[_sum_arrays(f"d{f}", cfg.k).alias(f"d{f}") for f in range(3)])
     grads = materialize(grads, "ffm-grads")
     loss_row = grads.where(F.col("mapping") == LOSS_MAPPING).select("dw", "n").first()
     loss = float(loss_row["dw"]) / max(int(loss_row["n"]), 1) if loss_row else float("nan")
@@ -242,7 +247,7 @@ def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
             losses.append(loss)
         auc = None
         if validation is not None:
-            scored = predict(validation.select(*cols), params, fields)
+            scored = predict(validation.select(*cols), params, fields, cfg.k)
             auc = roc_auc(scored).first()["auc"]
         history.append({"epoch": epoch, "train_loss": float(np.nanmean(losses)), "validation_auc": auc})
         log.info("ffm pass %d: train loss %.6f, validation AUC %s", epoch, history[-1]["train_loss"], auc)

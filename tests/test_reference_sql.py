@@ -1,0 +1,28 @@
+"""Every job with reference SQL returns exactly what the SQL returns."""
+
+import os
+
+import pytest
+
+from compare import compare, duck
+from feedlens.plans import jobs
+from feedlens.plans.reference_sql import REFERENCE_SQL
+
+# Jobs whose inputs include the logs with repeated rows, NULLs and repeated keys.
+ODD_CHECKED = ["clean_plays", "post_catalog", "modal_duration", "play_labels", "engagement_flags",
+               "dedupe_views", "popup_flags", "user_price_buckets", "user_location_buckets",
+               "video_base_table", "image_base_table", "parse_model_vectors", "referrer_classes"]
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql(spark, sf_dir, name):
+    ok, msg = compare(getattr(jobs, name)(spark, sf_dir), duck(sf_dir), REFERENCE_SQL[name])
+    assert ok, msg
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+    if not os.path.isdir(odd_dir):
+        pytest.skip("no odd tables")
+    ok, msg = compare(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), REFERENCE_SQL[name])
+    assert ok, msg
