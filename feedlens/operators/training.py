@@ -239,6 +239,9 @@ def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
                          F.lit(cfg.batches))), "ffm-rows")
     params = materialize(init_parameters(rows, fields, cfg), "ffm-params")
     history: list[dict] = []
+    if rows.isEmpty():
+        log.info("ffm: no training rows; returning an empty model")
+        return params.select("mapping", "w", "v0", "v1", "v2"), history
     best, best_auc, stale = params, None, 0
     for epoch in range(1, cfg.epochs + 1):
         losses = []

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedlens.sources.stages import materialize
+
 # RFC 4180 style: quote only fields holding the separator, a quote or a line
 # break, and double embedded quotes.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -34,6 +36,10 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     raw = spark.read.schema(with_corrupt).options(**CSV_OPTIONS).option("header", header) \
         .option("sep", sep).option("mode", "PERMISSIVE") \
         .option("columnNameOfCorruptRecord", CORRUPT).csv(path)
+    # Spark will not plan a query that needs only the corrupt-record column
+    # of a raw CSV scan, so the parsed rows are written once and both outputs
+    # read that table.
+    raw = materialize(raw, "delimited")
     names = [f.name for f in schema.fields]
     good = raw.where(F.col(CORRUPT).isNull()).select(*names)
     rejects = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
