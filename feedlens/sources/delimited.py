@@ -11,6 +11,10 @@ from feedlens.sources.stages import materialize
 # RFC 4180 style: quote only fields holding the separator, a quote or a line
 # break, and double embedded quotes.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
+# On read, an unquoted empty field is NULL and a quoted one ("") the empty
+# string: the parser reports unquoted empties as the null marker, so the
+# marker must differ from the empty string.
+READ_NULL_MARKER = "\u0000"
 CORRUPT = "_corrupt_record"
 
 
@@ -30,12 +34,14 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
                    header: bool = True) -> tuple[DataFrame, DataFrame]:
     """Rows parsed with a declared schema, and the raw lines that did not parse.
 
-    A header line is skipped, never read as data.
+    A header line is skipped, never read as data. Quoted fields may hold
+    line breaks, so each file is parsed whole (one task per file); exports
+    are sharded into many files, which keeps the read parallel.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
     raw = spark.read.schema(with_corrupt).options(**CSV_OPTIONS).option("header", header) \
-        .option("sep", sep).option("mode", "PERMISSIVE") \
-        .option("columnNameOfCorruptRecord", CORRUPT).csv(path)
+        .option("sep", sep).option("mode", "PERMISSIVE").option("nullValue", READ_NULL_MARKER) \
+        .option("multiLine", True).option("columnNameOfCorruptRecord", CORRUPT).csv(path)
     # Spark will not plan a query that needs only the corrupt-record column
     # of a raw CSV scan, so the parsed rows are written once and both outputs
     # read that table.
@@ -53,4 +59,5 @@ def append_report(rows: DataFrame, path: str, new_file: bool) -> None:
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True) \
+        .option("nullValue", READ_NULL_MARKER).option("multiLine", True).csv(path)
