@@ -54,19 +54,36 @@ def sample_entities(keys: DataFrame, key: str = "user_id", n: int | None = 20_00
 
     Keys are ordered by the hex MD5 of ``'<seed>:' + key`` (ties by key) and
     the first ``n`` kept, with ``sample_rank`` 1..n. ``n=None`` keeps all.
+
+    Within groups the n smallest digests are found without sorting a whole
+    group: a histogram of the first four hex digits per group (65,536 buckets
+    at most) locates the bucket where the running count reaches n, and only
+    keys up to that bucket, about n plus one bucket's share, are ranked.
     """
     digest = seeded_md5(seed, F.col(key))
     distinct = keys.select(*by, key).distinct().withColumn("_h", digest)
     order = [F.col("_h"), F.col(key)]
-    if not by and n is not None:
+    if n is None:
+        w = Window.partitionBy(*by).orderBy(*order) if by else None
+        if w is None:
+            ranked = global_rank(distinct, order, "sample_rank")
+        else:
+            ranked = distinct.withColumn("sample_rank", F.row_number().over(w))
+        return ranked.select(*by, key, F.col("sample_rank").cast("int").alias("sample_rank"))
+    if not by:
         # A top-n report: at most n rows reach the final single ordering.
         top = distinct.orderBy(*order).limit(n)
         ranked = top.withColumn("sample_rank", F.row_number().over(Window.orderBy(*order)))
-    else:
-        w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-        ranked = distinct.withColumn("sample_rank", F.row_number().over(w))
-        if n is not None:
-            ranked = ranked.where(F.col("sample_rank") <= n)
+        return ranked.select(key, F.col("sample_rank").cast("int").alias("sample_rank"))
+    bucketed = distinct.withColumn("_b", F.substring("_h", 1, 4))
+    hist = bucketed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = hist.withColumn("_before", F.coalesce(F.sum("_n").over(running), F.lit(0)))
+    needed = before.where(F.col("_before") < n).select(*by, "_b")
+    candidates = bucketed.join(needed, [*by, "_b"], "left_semi")
+    w = Window.partitionBy(*by).orderBy(*order)
+    ranked = candidates.withColumn("sample_rank", F.row_number().over(w)) \
+        .where(F.col("sample_rank") <= n)
     return ranked.select(*by, key, F.col("sample_rank").cast("int").alias("sample_rank"))
 
 

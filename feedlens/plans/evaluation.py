@@ -70,6 +70,18 @@ def context_ablation(test: DataFrame, vectors: DataFrame, model: str, vocabulary
                          "no_referrer_auc", "number_of_samples")
 
 
+def pair_predictions(a: DataFrame, b: DataFrame, keys: tuple[str, ...] = ("user_id", "post_id")) -> DataFrame:
+    """Align two models' scored rows on their keys, keeping both labels and scores.
+
+    The number of paired rows is recorded through a named observation
+    (``paired_rows``) when the result is computed, without an extra job.
+    """
+    left = a.select(*keys, F.col("score").alias("score_a"), F.col("predicted_score").alias("predicted_a"))
+    right = b.select(*keys, F.col("score").alias("score_b"), F.col("predicted_score").alias("predicted_b"))
+    paired = left.join(right, list(keys))
+    return paired.observe("paired_rows", F.count(F.lit(1)).alias("n_paired"))
+
+
 def vocabulary_diff(left: DataFrame, right: DataFrame, ignore_prefix: str = "3_") -> DataFrame:
     """(feature_name, mapping) pairs on one side only, context features ignored."""
     lv = left.where(~F.col("feature_name").startswith(ignore_prefix)).select("feature_name", "mapping")

@@ -61,3 +61,23 @@ def append_report(rows: DataFrame, path: str, new_file: bool) -> None:
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True) \
         .option("nullValue", READ_NULL_MARKER).option("multiLine", True).csv(path)
+
+
+def write_embedding_csv(df: DataFrame, path: str, vector_cols: list[str]) -> None:
+    """Write an embedding table as CSV with each vector as a JSON array; ids stay text."""
+    out = df.select(*[F.to_json(F.col(c)).alias(c) if c in vector_cols else F.col(c)
+                      for c in df.columns])
+    export_delimited(out, path)
+
+
+def read_embedding_csv(spark: SparkSession, path: str, schema: StructType,
+                       vector_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Read an embedding CSV; vector columns are JSON arrays parsed to ``array<float>``.
+
+    Returns the rows and the lines that did not parse. ``schema`` names the
+    vector columns as strings; they come back as float arrays.
+    """
+    rows, rejects = read_delimited(spark, path, schema)
+    parsed = rows.select(*[F.from_json(F.col(c), "array<float>").alias(c) if c in vector_cols
+                           else F.col(c) for c in rows.columns])
+    return parsed, rejects

@@ -102,3 +102,18 @@ def test_append_report(spark):
         sorted([("is_like", "Hindi", 0.9), ("is_vp_succ2", "Hindi", None)], key=repr)
     append_report(second, path, new_file=True)
     assert read_report(spark, path, first.schema).count() == 1
+
+
+def test_embedding_csv_round_trip(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from feedlens.sources.delimited import read_embedding_csv, write_embedding_csv
+
+    df = spark.createDataFrame([("007", [0.5, -1.25e-3], 0.1), ("x", [1.0, 2.0], None)],
+                               "post_id string, post_user array<float>, bias double")
+    path = os.path.join(fresh(), "emb")
+    write_embedding_csv(df, path, ["post_user"])
+    schema = StructType([StructField("post_id", StringType()), StructField("post_user", StringType()),
+                         StructField("bias", df.schema["bias"].dataType)])
+    back, rejects = read_embedding_csv(spark, path, schema, ["post_user"])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)

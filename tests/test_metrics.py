@@ -140,3 +140,16 @@ def test_user_ranked_list(spark):
     df = scored_frame(spark, {"a": EXAMPLE, "b": [(1, 0.5), (0, 0.5)]})
     rows = mt.user_ranked_list(df).where(F.col("user_id") == "b").orderBy("rank").collect()
     assert [(r["rank"], r["post_id"]) for r in rows] == [(1, "p000"), (2, "p001")]
+
+
+def test_grouped_sample_matches_brute_force(spark):
+    import hashlib
+
+    rows = [(g, f"k{i}") for g in ("a", "b", "c") for i in range({"a": 3, "b": 40, "c": 400}[g])]
+    keys = spark.createDataFrame(rows, "grp string, user_id string")
+    got = {(r["grp"], r["sample_rank"]): r["user_id"]
+           for r in mt.sample_entities(keys, n=25, by=["grp"]).collect()}
+    for g in ("a", "b", "c"):
+        mine = sorted((hashlib.md5(f"9745:{k}".encode()).hexdigest(), k) for gg, k in rows if gg == g)[:25]
+        assert [got[(g, i + 1)] for i in range(len(mine))] == [k for _, k in mine]
+        assert (g, len(mine) + 1) not in got
