@@ -176,3 +176,19 @@ def test_similarity_includes_self_first(spark):
     assert all(r["context"] == r["similar_context"] for r in firsts)
     posts = similar_posts(v, k=3).collect()
     assert all(r["neighbour_ids"][0] == r["post_id"] and len(r["similarities"]) == 3 for r in posts)
+
+
+def test_blocked_path_equals_broadcast_path(spark):
+    models = rk.VIDEO_OBJECTIVES
+    v = make_vectors(spark, list(models.values()))
+    req = requests(spark)
+
+    def rows(df):
+        return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect()),
+                      key=repr)
+
+    small = dict(max_broadcast_posts=5, block_posts=7)
+    assert rows(rk.recommend(req, v, "video_like", k=5, **small)) == rows(rk.recommend(req, v, "video_like", k=5))
+    assert rows(rk.score_catalog(req, v, "video_like", **small)) == rows(rk.score_catalog(req, v, "video_like"))
+    assert rows(rk.rank_feed(req, v, models, k_each=4, k=6, **small)) == \
+        rows(rk.rank_feed(req, v, models, k_each=4, k=6))
