@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField,
                                StructType)
@@ -18,8 +18,11 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, S
 from feedlens.session import ship_package
 from feedlens.functions.vectors import is_zero_vector
 
-# Largest candidate set (entities per model) held as one broadcast matrix.
+# Largest candidate set held as one broadcast matrix; beyond it candidates
+# are searched in blocks of BLOCK_ENTITIES against batches of QUERY_BATCH.
 MAX_BROADCAST_ENTITIES = 2_000_000
+BLOCK_ENTITIES = 500_000
+QUERY_BATCH = 20_000
 
 NEIGHBOUR_SCHEMA = StructType([
     StructField("model", StringType()), StructField("entity_id", StringType()),
@@ -27,12 +30,8 @@ NEIGHBOUR_SCHEMA = StructType([
     StructField("cosine", DoubleType())])
 
 
-def _candidates(entities: DataFrame) -> dict:
+def _candidates(pdf: pd.DataFrame) -> dict:
     """Per model: ids in binary order and unit vectors (float64)."""
-    n = entities.limit(MAX_BROADCAST_ENTITIES + 1).count()
-    if n > MAX_BROADCAST_ENTITIES:
-        raise ValueError(f"more than {MAX_BROADCAST_ENTITIES} candidates; search them in blocks")
-    pdf = entities.toPandas()
     out = {}
     for model, group in pdf.groupby("model"):
         group = group.sort_values("entity_id", kind="mergesort")
@@ -42,58 +41,102 @@ def _candidates(entities: DataFrame) -> dict:
     return out
 
 
-def nearest_neighbours(entities: DataFrame, queries: DataFrame | None = None,
-                       k: int = 10) -> DataFrame:
+def nearest_neighbours(entities: DataFrame, queries: DataFrame | None = None, k: int = 10,
+                       max_broadcast: int = MAX_BROADCAST_ENTITIES,
+                       block_size: int = BLOCK_ENTITIES) -> DataFrame:
     """Top-k cosine neighbours of each query among all entities of its model, itself included.
 
     ``entities`` has (model, entity_id, vector); all-zero vectors are left
     out. ``queries`` (model, entity_id) defaults to every entity. Returns
     (model, entity_id, rank, neighbour_id, cosine).
     """
-    usable = entities.where(~is_zero_vector(F.col("vector")))
-    cands = _candidates(usable)
-    ship_package()
-    bc = entities.sparkSession.sparkContext.broadcast(cands)
+    usable = entities.where(~is_zero_vector(F.col("vector"))).select("model", "entity_id", "vector")
     q = usable if queries is None else usable.join(queries.select("model", "entity_id"),
                                                    ["model", "entity_id"], "left_semi")
+    ship_package()
+    if usable.limit(max_broadcast + 1).count() > max_broadcast:
+        return _blocked_neighbours(usable, q, k, block_size)
+    bc = entities.sparkSession.sparkContext.broadcast(_candidates(usable.toPandas()))
 
     def kernel(batches):
         c = bc.value
         for pdf in batches:
-            out = []
-            for model, group in pdf.groupby("model"):
-                ids, mat = c[model]
-                vecs = np.stack(group["vector"].to_list()).astype(float)
-                vecs = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
-                sims = vecs @ mat.T
-                kk = min(k, len(ids))
-                for qid, row in zip(group["entity_id"], sims):
-                    # Candidates are sorted by id, so a stable sort on -cosine
-                    # breaks ties by id.
-                    order = np.argsort(-row, kind="stable")[:kk]
-                    out.append(pd.DataFrame({"model": model, "entity_id": qid,
-                                             "rank": np.arange(1, kk + 1, dtype=np.int32),
-                                             "neighbour_id": ids[order], "cosine": row[order]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return q.select("model", "entity_id", "vector").mapInPandas(kernel, NEIGHBOUR_SCHEMA)
-
-
-def similar_contexts(vectors: DataFrame, k: int = 10, queries: DataFrame | None = None) -> DataFrame:
+            out = _top_k_against(pdf, c, k)
+            if out is not None:
+                yield out
+
+    return q.mapInPandas(kernel, NEIGHBOUR_SCHEMA)
+
+
+def _top_k_against(queries: pd.DataFrame, cands: dict, k: int) -> pd.DataFrame | None:
+    """Top-k cosine rows of each query against the candidates of its model."""
+    out = []
+    for model, group in queries.groupby("model"):
+        if model not in cands:
+            continue
+        ids, mat = cands[model]
+        vecs = np.stack(group["vector"].to_list()).astype(float)
+        vecs = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+        sims = vecs @ mat.T
+        kk = min(k, len(ids))
+        for qid, row in zip(group["entity_id"], sims):
+            # Candidates are sorted by id, so a stable sort on -cosine breaks
+            # ties by id.
+            order = np.argsort(-row, kind="stable")[:kk]
+            out.append(pd.DataFrame({"model": model, "entity_id": qid,
+                                     "rank": np.arange(1, kk + 1, dtype=np.int32),
+                                     "neighbour_id": ids[order], "cosine": row[order]}))
+    return pd.concat(out, ignore_index=True) if out else None
+
+
+def _blocked_neighbours(cands: DataFrame, queries: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Neighbours when the candidates are too many to broadcast.
+
+    Candidates go to hash blocks and queries to batches; each (query batch,
+    candidate block) pair is one cogrouped task keeping its k best per
+    query; a window over at most (blocks x k) rows per query merges them.
+    """
+    n_cands, n_queries = cands.count(), queries.count()
+    blocks = max(1, -(-n_cands // block_size))
+    batches = max(1, -(-n_queries // QUERY_BATCH))
+    # Distinct column names on the two sides of the cogroup.
+    c = cands.select(F.col("model").alias("c_model"), F.col("entity_id").alias("c_id"),
+                     F.col("vector").alias("c_vector")) \
+        .withColumn("_cb", F.pmod(F.xxhash64("c_id"), F.lit(blocks))) \
+        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    q = queries.withColumn("_qb", F.pmod(F.xxhash64("entity_id"), F.lit(batches))) \
+        .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def kernel(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        out = None
+        if not qpdf.empty and not cpdf.empty:
+            cpdf = cpdf.rename(columns={"c_model": "model", "c_id": "entity_id", "c_vector": "vector"})
+            out = _top_k_against(qpdf, _candidates(cpdf), k)
+        if out is None:
+            return pd.DataFrame({f.name: [] for f in NEIGHBOUR_SCHEMA.fields})
+        return out
+
+    partial = q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(kernel, NEIGHBOUR_SCHEMA)
+    w = Window.partitionBy("model", "entity_id").orderBy(F.col("cosine").desc(), F.col("neighbour_id"))
+    return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
+        .select("model", "entity_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "cosine")
+
+
+def similar_contexts(vectors: DataFrame, k: int = 10, queries: DataFrame | None = None,
+                     **limits) -> DataFrame:
     """Each context's k most similar contexts of the same model by post-facing vector."""
     entities = vectors.where(F.col("kind") == "context").select(
         "model", "entity_id", F.col("to_post").alias("vector"))
-    return nearest_neighbours(entities, queries, k).select(
+    return nearest_neighbours(entities, queries, k, **limits).select(
         "model", F.col("entity_id").alias("context"), "rank",
         F.col("neighbour_id").alias("similar_context"), "cosine")
 
 
-def similar_posts(vectors: DataFrame, k: int = 10) -> DataFrame:
+def similar_posts(vectors: DataFrame, k: int = 10, **limits) -> DataFrame:
     """Each post's k most similar posts by user-facing vector, as ordered arrays."""
     entities = vectors.where(F.col("kind") == "post").select(
         "model", "entity_id", F.col("to_user").alias("vector"))
-    pairs = nearest_neighbours(entities, None, k)
+    pairs = nearest_neighbours(entities, None, k, **limits)
     grouped = pairs.groupBy("model", "entity_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "cosine"))).alias("_n"))
     return grouped.select("model", F.col("entity_id").alias("post_id"),

@@ -192,3 +192,18 @@ def test_blocked_path_equals_broadcast_path(spark):
     assert rows(rk.score_catalog(req, v, "video_like", **small)) == rows(rk.score_catalog(req, v, "video_like"))
     assert rows(rk.rank_feed(req, v, models, k_each=4, k=6, **small)) == \
         rows(rk.rank_feed(req, v, models, k_each=4, k=6))
+
+
+def test_blocked_similarity_equals_broadcast(spark):
+    v = make_vectors(spark, ["video_like", "video_fav"])
+
+    def fix(x):
+        if isinstance(x, float):
+            return round(x, 9)
+        return tuple(fix(y) for y in x) if isinstance(x, list) else x
+
+    def rows(df):
+        return sorted((tuple(fix(x) for x in r) for r in df.collect()), key=repr)
+
+    assert rows(similar_posts(v, k=4, max_broadcast=5, block_size=7)) == rows(similar_posts(v, k=4))
+    assert rows(similar_contexts(v, max_broadcast=1, block_size=2)) == rows(similar_contexts(v))
