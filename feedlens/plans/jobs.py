@@ -704,3 +704,36 @@ def rank_feed_with_signals(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("c_click", F.col("c_vplay"))
     return rank_feed(requests, model_vectors(spark, root), objectives, with_context=False,
                      blended=("like", "share", "fav", "vplay", "click"))
+
+
+# Post minimum (rows, positives) for tables far smaller than production:
+# 1% of the production minimum of 5,000 rows and 100 positives.
+SCALED_POST_MINIMUM = (50, 5)
+
+
+def trained_model_report(spark: SparkSession, root: str,
+                         post_minimum: tuple[int, int] = SCALED_POST_MINIMUM) -> DataFrame:
+    """Train an FFM on the video is_like / price dataset and report its own predictions.
+
+    The dataset keeps posts with at least ``post_minimum`` rows and
+    positives (users and contexts keep the production minima), so the
+    whole chain (filter, vocabulary, encoding, distributed training with
+    validation, prediction keyed by (user, post), exact metrics) runs on
+    tables much smaller than production. One row: the offline report
+    columns (user-level means over users with a positive and a negative),
+    the validation AUC of the trained model and the number of passes.
+    """
+    from feedlens.plans.datasets import build_datasets
+    from feedlens.plans.evaluation import offline_report as report
+    from feedlens.plans.experiments import train_on
+
+    rows = labelled(spark, root, "video", "is_like", "price_bucket")
+    folder = os.path.join(stage_root(spark, root), "scaled", "video", LANGUAGE, "is_like",
+                          "price_bucket", f"{post_minimum[0]}_{post_minimum[1]}")
+    data = build_datasets(rows, "price_bucket", ds.SupportMinima(post=post_minimum),
+                          os.path.join(folder, "datasets"))
+    model = train_on(data, os.path.join(folder, "model"))
+    scored = model.scored.select("user_id", "post_id", "score", "predicted_score")
+    row = report(scored, "is_like", LANGUAGE, "price", "video", min_pos=1, min_rows=1)
+    return row.select("*", F.lit(model.validation_auc).cast("double").alias("validation_auc"),
+                      F.lit(len(model.history)).alias("passes"))
