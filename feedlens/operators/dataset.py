@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.expressions import as_label
 from feedlens.functions.hashing import DEFAULT_SEED, seeded_md5, unit_fraction
+from feedlens.operators.joins import small_side
 from feedlens.operators.ordering import global_rank
 
 # Vocabulary name of each context column.
@@ -134,7 +135,9 @@ def encode_features(rows: DataFrame, vocab: DataFrame, context: str | None) -> D
                        .withColumnRenamed("mapping", "post_mapping"), "_post_name")
     if context is not None:
         prefix = context_prefix(context)
-        contexts = v.where(F.col("feature_name").startswith(prefix))
+        # Few context values, each on a large share of the rows: broadcast
+        # the (checked) context slice instead of shuffling rows by it.
+        contexts = small_side(v.where(F.col("feature_name").startswith(prefix)))
         keyed = keyed.withColumn("_ctx_name", F.concat(F.lit(prefix), F.col("context"))) \
             .join(contexts.withColumnRenamed("feature_name", "_ctx_name")
                   .withColumnRenamed("mapping", "context_mapping"), "_ctx_name")

@@ -95,18 +95,36 @@ def _side(params: DataFrame, key: str, prefix: str) -> DataFrame:
         F.col("v2").alias(f"{prefix}2"))
 
 
-def attach_parameters(rows: DataFrame, params: DataFrame, fields: int) -> DataFrame:
+def attach_parameters(rows: DataFrame, params: DataFrame, fields: int,
+                      context_ids: list[int] | None = None) -> DataFrame:
+    """Join rows to the parameters of their user, post and (optionally) context.
+
+    ``context_ids`` lists the context mappings when they are few: every row
+    carries one of them, so their parameters are broadcast rather than
+    shuffled by a key with a handful of values.
+    """
     out = rows.join(_side(params, "user_mapping", "u"), "user_mapping") \
         .join(_side(params, "post_mapping", "p"), "post_mapping")
     if fields == 3:
-        out = out.join(_side(params, "context_mapping", "c"), "context_mapping")
+        ctx = _side(params, "context_mapping", "c")
+        if context_ids is not None:
+            ctx = F.broadcast(ctx.where(F.col("context_mapping").isin(context_ids)))
+        out = out.join(ctx, "context_mapping")
     return out
 
 
+def context_mappings(rows: DataFrame, limit: int = 100_000) -> list[int] | None:
+    """The distinct context mappings of the rows when there are at most ``limit``."""
+    if "context_mapping" not in rows.columns:
+        return None
+    ids = [r[0] for r in rows.select("context_mapping").distinct().limit(limit + 1).collect()]
+    return ids if len(ids) <= limit else None
+
+
 def predict(rows: DataFrame, params: DataFrame, fields: int = 3, k: int = FACTORS) -> DataFrame:
     """Rows with ``predicted_score`` under instance scaling (1/n and 1/sqrt(n))."""
     a, b = scaling_factors("instance", fields)
-    joined = attach_parameters(rows, params, fields)
+    joined = attach_parameters(rows, params, fields, context_mappings(rows) if fields == 3 else None)
     # The global bias is the single row of mapping 0, attached by key.
     g = params.where(F.col("mapping") == 0).select(F.lit(0).alias("_bias_key"), F.col("w").alias("_g"))
     joined = joined.withColumn("_bias_key", F.lit(0)).join(F.broadcast(g), "_bias_key") \
@@ -187,10 +205,11 @@ def _adagrad(theta: str, acc: str, grad: str, cfg: FfmConfig):
     return g, new_acc
 
 
-def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig) -> tuple[DataFrame, float]:
+def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig,
+               context_ids: list[int] | None = None) -> tuple[DataFrame, float]:
     """One AdaGrad step on ``rows``; returns the new (materialised) parameters and the batch loss."""
     a, b = scaling_factors("instance", fields)
-    joined = attach_parameters(rows, params, fields)
+    joined = attach_parameters(rows, params, fields, context_ids)
     gb = params.where(F.col("mapping") == 0).select(F.lit(0).alias("_bias_key"), F.col("w").alias("_g"))
     joined = joined.withColumn("_bias_key", F.lit(0)).join(F.broadcast(gb), "_bias_key")
     keep = ["score", "user_mapping", "post_mapping", "_g", "uw", "u1", "u2", "pw", "p0", "p2"]
@@ -242,11 +261,13 @@ def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
     if rows.isEmpty():
         log.info("ffm: no training rows; returning an empty model")
         return params.select("mapping", "w", "v0", "v1", "v2"), history
+    context_ids = context_mappings(rows) if fields == 3 else None
     best, best_auc, stale = params, None, 0
     for epoch in range(1, cfg.epochs + 1):
         losses = []
         for batch in range(cfg.batches):
-            params, loss = train_step(rows.where(F.col("_batch") == batch), params, fields, cfg)
+            params, loss = train_step(rows.where(F.col("_batch") == batch), params, fields, cfg,
+                                      context_ids)
             losses.append(loss)
         auc = None
         if validation is not None:
