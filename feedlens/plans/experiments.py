@@ -33,6 +33,7 @@ def train_on(data: Datasets, folder: str | None, cfg: FfmConfig = FfmConfig(),
              overwrite: bool = False) -> TrainedModel:
     """Train on ``data``'s training rows, validate on its test rows, write the model."""
     fields = 3 if data.context is not None else 2
+    _ = data.text_dir
     train = data.encoded.where(F.col("split") == "train")
     test = data.encoded.where(F.col("split") == "test")
     history: list[dict] = []

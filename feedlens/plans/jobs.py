@@ -269,16 +269,25 @@ def encode_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ffm_text_lines(spark: SparkSession, root: str) -> DataFrame:
-    return datasets(spark, root).encoded.select("split", "user_id", "post_id", "line")
+    """Trainer text lines of both splits; the text files are written as a stage."""
+    data = datasets(spark, root)
+    _ = data.text_dir
+    return data.encoded.select("split", "user_id", "post_id", "line")
 
 
 def video_ffm_datasets(spark: SparkSession, root: str, label: str = "is_like",
                        context: str = "price_bucket") -> DataFrame:
-    return datasets(spark, root, "video", label, context).encoded
+    """Encoded rows of both splits; vocabulary, encoding and text files are written."""
+    data = datasets(spark, root, "video", label, context)
+    _ = data.text_dir
+    return data.encoded
 
 
 def image_ffm_datasets(spark: SparkSession, root: str, label: str = "is_like") -> DataFrame:
-    return datasets(spark, root, "image", label, "referrer").encoded
+    """Encoded referrer rows of both splits; vocabulary, encoding and text files are written."""
+    data = datasets(spark, root, "image", label, "referrer")
+    _ = data.text_dir
+    return data.encoded
 
 
 def vocabulary_diff(spark: SparkSession, root: str) -> DataFrame:
