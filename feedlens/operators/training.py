@@ -59,10 +59,17 @@ class FfmConfig:
     l2: float = 0.001
     rate: float = 0.5
     epochs: int = 10
-    batches: int = 4
+    batches: int | None = None
+    batch_rows: int = 1_000_000
     patience: int = 2
     seed: int = 9745
 
+    def batch_count(self, n_rows: int) -> int:
+        """Mini-batches per pass: as given, else about ``batch_rows`` rows each."""
+        if self.batches is not None:
+            return self.batches
+        return max(1, -(-n_rows // self.batch_rows))
+
 
 def init_parameters(rows: DataFrame, fields: int, cfg: FfmConfig) -> DataFrame:
     """Every mapping of the rows, vectors uniform in [0, 1/sqrt(k)] from a seeded hash."""
@@ -121,10 +128,13 @@ def context_mappings(rows: DataFrame, limit: int = 100_000) -> list[int] | None:
     return ids if len(ids) <= limit else None
 
 
-def predict(rows: DataFrame, params: DataFrame, fields: int = 3, k: int = FACTORS) -> DataFrame:
+def predict(rows: DataFrame, params: DataFrame, fields: int = 3, k: int = FACTORS,
+            context_ids: list[int] | None = None) -> DataFrame:
     """Rows with ``predicted_score`` under instance scaling (1/n and 1/sqrt(n))."""
     a, b = scaling_factors("instance", fields)
-    joined = attach_parameters(rows, params, fields, context_mappings(rows) if fields == 3 else None)
+    if fields == 3 and context_ids is None:
+        context_ids = context_mappings(rows)
+    joined = attach_parameters(rows, params, fields, context_ids)
     # The global bias is the single row of mapping 0, attached by key.
     g = params.where(F.col("mapping") == 0).select(F.lit(0).alias("_bias_key"), F.col("w").alias("_g"))
     joined = joined.withColumn("_bias_key", F.lit(0)).join(F.broadcast(g), "_bias_key") \
@@ -253,25 +263,29 @@ def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
     and the best pass is returned.
     """
     cols = ["score", "user_mapping", "post_mapping"] + (["context_mapping"] if fields == 3 else [])
+    batches = cfg.batch_count(train.count())
     rows = materialize(train.select(*cols).withColumn(
         "_batch", F.pmod(F.xxhash64(F.lit(cfg.seed), *[F.col(c) for c in cols[1:]]),
-                         F.lit(cfg.batches))), "ffm-rows")
+                         F.lit(batches))), "ffm-rows")
     params = materialize(init_parameters(rows, fields, cfg), "ffm-params")
     history: list[dict] = []
     if rows.isEmpty():
         log.info("ffm: no training rows; returning an empty model")
         return params.select("mapping", "w", "v0", "v1", "v2"), history
     context_ids = context_mappings(rows) if fields == 3 else None
+    if validation is not None:
+        validation = materialize(validation.select(*cols), "ffm-validation")
+        valid_ids = context_mappings(validation) if fields == 3 else None
     best, best_auc, stale = params, None, 0
     for epoch in range(1, cfg.epochs + 1):
         losses = []
-        for batch in range(cfg.batches):
+        for batch in range(batches):
             params, loss = train_step(rows.where(F.col("_batch") == batch), params, fields, cfg,
                                       context_ids)
             losses.append(loss)
         auc = None
         if validation is not None:
-            scored = predict(validation.select(*cols), params, fields, cfg.k)
+            scored = predict(validation, params, fields, cfg.k, valid_ids)
             auc = roc_auc(scored).first()["auc"]
         history.append({"epoch": epoch, "train_loss": float(np.nanmean(losses)), "validation_auc": auc})
         log.info("ffm pass %d: train loss %.6f, validation AUC %s", epoch, history[-1]["train_loss"], auc)
