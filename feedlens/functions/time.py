@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The end of the reference's data window and its split lengths in days.
+# Default end of the event data and the split lengths in days.
 DEFAULT_END = datetime(2024, 5, 1, tzinfo=timezone.utc)
 TRAIN_DAYS = 30
 TEST_DAYS = 3

@@ -91,9 +91,9 @@ def approx_modal_tag(posts: DataFrame, window: TimeWindow, language: str = "Hind
                      content_type: str = "video") -> DataFrame:
     """The post catalogue with its row count and a most-frequent tag.
 
-    The warehouse version uses an approximate top count to stay cheap on very
-    hot posts. On Spark the exact count is just as cheap: the first aggregate
-    is combined on the map side, so a hot post contributes one row per
+    An approximate top count is the usual way to keep this cheap on very hot
+    posts. On Spark the exact count is just as cheap: the first aggregate is
+    combined on the map side, so a hot post contributes one row per
     (partition, tag) to the shuffle. Exact counts meet any error bound.
     """
     rows = scan_event_window(posts, window, language=language, compose_type=content_type)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+"""Expected results in SQL (DuckDB dialect) for the jobs plain SQL can state.
 
 Each entry reads the raw tables, registered as views under their names, and
 returns the same columns as the job of that name with the default
@@ -298,7 +298,7 @@ SELECT model, context, rank, similar_context, cosine FROM (
   FROM ctx q JOIN ctx c ON q.model = c.model) WHERE rank <= 10"""
 
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "scan_event_window": f"SELECT * FROM plays WHERE {LAST_30}",
     "temporal_split": f"SELECT 'train' AS split, * FROM plays WHERE {TRAIN} UNION ALL SELECT 'test', * FROM plays WHERE {TEST}",
     "clean_plays": "WITH " + clean(TRAIN, "c") + " SELECT * FROM c",

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns."""
+"""Every job with an expected-result SQL statement returns exactly what the SQL returns."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from compare import compare, duck
 from feedlens.plans import jobs
-from feedlens.plans.reference_sql import REFERENCE_SQL
+from feedlens.plans.expected_sql import EXPECTED_SQL
 
 # Jobs whose inputs include the logs with repeated rows, NULLs and repeated keys.
 ODD_CHECKED = ["clean_plays", "post_catalog", "modal_duration", "play_labels", "engagement_flags",
@@ -14,15 +14,15 @@ ODD_CHECKED = ["clean_plays", "post_catalog", "modal_duration", "play_labels", "
                "video_base_table", "image_base_table", "parse_model_vectors", "referrer_classes"]
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, sf_dir, name):
-    ok, msg = compare(getattr(jobs, name)(spark, sf_dir), duck(sf_dir), REFERENCE_SQL[name])
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_job_matches_expected_sql(spark, sf_dir, name):
+    ok, msg = compare(getattr(jobs, name)(spark, sf_dir), duck(sf_dir), EXPECTED_SQL[name])
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", ODD_CHECKED)
-def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+def test_job_matches_expected_sql_on_odd_tables(spark, odd_dir, name):
     if not os.path.isdir(odd_dir):
         pytest.skip("no odd tables")
-    ok, msg = compare(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), REFERENCE_SQL[name])
+    ok, msg = compare(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), EXPECTED_SQL[name])
     assert ok, msg

@@ -61,7 +61,7 @@ def random_users(seed, n_users=12):
     return users
 
 
-def test_contract_examples(spark):
+def test_worked_examples(spark):
     df = scored_frame(spark, {"a": EXAMPLE})
     assert mt.roc_auc(df).first()["auc"] == pytest.approx(0.777778, abs=1e-6)
     nd = mt.ndcg_at_k(df, ks=(5, 3)).first()
