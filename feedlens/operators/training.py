@@ -35,7 +35,7 @@ from feedlens.functions.vectors import FACTORS, dot, sigmoid
 from feedlens.operators.ffm import scaling_factors
 from feedlens.operators.metrics import roc_auc
 from feedlens.session import ship_package
-from feedlens.sources.stages import materialize
+from feedlens.sources.stages import drop_stage, materialize, materialize_with_path
 
 log = logging.getLogger(__name__)
 
@@ -216,8 +216,12 @@ def _adagrad(theta: str, acc: str, grad: str, cfg: FfmConfig):
 
 
 def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig,
-               context_ids: list[int] | None = None) -> tuple[DataFrame, float]:
-    """One AdaGrad step on ``rows``; returns the new (materialised) parameters and the batch loss."""
+               context_ids: list[int] | None = None) -> tuple[DataFrame, str, float]:
+    """One AdaGrad step on ``rows``.
+
+    Returns the new parameter table, the folder it was written to and the
+    mean log loss of the batch.
+    """
     a, b = scaling_factors("instance", fields)
     joined = attach_parameters(rows, params, fields, context_ids)
     gb = params.where(F.col("mapping") == 0).select(F.lit(0).alias("_bias_key"), F.col("w").alias("_g"))
@@ -230,7 +234,7 @@ def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig,
     grads = partial.groupBy("mapping").agg(
         F.sum("n").alias("n"), F.sum("dw").alias("dw"),
         *[_sum_arrays(f"d{f}", cfg.k).alias(f"d{f}") for f in range(3)])
-    grads = materialize(grads, "ffm-grads")
+    grads, grads_path = materialize_with_path(grads, "ffm-grads")
     loss_row = grads.where(F.col("mapping") == LOSS_MAPPING).select("dw", "n").first()
     loss = float(loss_row["dw"]) / max(int(loss_row["n"]), 1) if loss_row else float("nan")
     merged = params.join(grads.where(F.col("mapping") >= 0), "mapping", "left")
@@ -250,7 +254,10 @@ def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig,
         cols.append(F.when(is_vec, step.cast("array<float>")).otherwise(F.col(f"v{f}")).alias(f"v{f}"))
         accs.append(F.when(is_vec, new_acc).otherwise(F.col(f"g{f}")).alias(f"g{f}"))
     updated = merged.select(*cols, *accs)
-    return materialize(updated, "ffm-params"), loss
+    new_params, path = materialize_with_path(updated, "ffm-params")
+    # The gradient sums are folded into the new table; this step wrote them.
+    drop_stage(rows.sparkSession, grads_path)
+    return new_params, path, loss
 
 
 def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
@@ -267,7 +274,8 @@ def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
     rows = materialize(train.select(*cols).withColumn(
         "_batch", F.pmod(F.xxhash64(F.lit(cfg.seed), *[F.col(c) for c in cols[1:]]),
                          F.lit(batches))), "ffm-rows")
-    params = materialize(init_parameters(rows, fields, cfg), "ffm-params")
+    params, params_path = materialize_with_path(init_parameters(rows, fields, cfg), "ffm-params")
+    spark = train.sparkSession
     history: list[dict] = []
     if rows.isEmpty():
         log.info("ffm: no training rows; returning an empty model")
@@ -276,12 +284,16 @@ def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
     if validation is not None:
         validation = materialize(validation.select(*cols), "ffm-validation")
         valid_ids = context_mappings(validation) if fields == 3 else None
-    best, best_auc, stale = params, None, 0
+    best, best_path, best_auc, stale = params, params_path, None, 0
     for epoch in range(1, cfg.epochs + 1):
         losses = []
         for batch in range(batches):
-            params, loss = train_step(rows.where(F.col("_batch") == batch), params, fields, cfg,
-                                      context_ids)
+            new_params, new_path, loss = train_step(rows.where(F.col("_batch") == batch), params,
+                                                    fields, cfg, context_ids)
+            if params_path != best_path:
+                # Tables written by earlier steps of this run and no longer needed.
+                drop_stage(spark, params_path)
+            params, params_path = new_params, new_path
             losses.append(loss)
         auc = None
         if validation is not None:
@@ -290,10 +302,14 @@ def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
         history.append({"epoch": epoch, "train_loss": float(np.nanmean(losses)), "validation_auc": auc})
         log.info("ffm pass %d: train loss %.6f, validation AUC %s", epoch, history[-1]["train_loss"], auc)
         if validation is None or auc is None:
-            best = params
+            if best_path != params_path:
+                drop_stage(spark, best_path)
+            best, best_path = params, params_path
             continue
         if best_auc is None or auc > best_auc:
-            best, best_auc, stale = params, auc, 0
+            if best_path != params_path:
+                drop_stage(spark, best_path)
+            best, best_path, best_auc, stale = params, params_path, auc, 0
         else:
             stale += 1
             if stale >= cfg.patience:

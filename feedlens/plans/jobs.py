@@ -28,10 +28,17 @@ WINDOWS = SplitWindows()
 LANGUAGE = "Hindi"
 
 
+# Session setting naming a stable stage folder. With it, a stopped job run
+# again (in a new application) resumes from the stages already committed;
+# without it stages are shared only within one application.
+STAGE_DIR_CONF = "spark.feedlens.stageDir"
+
+
 def stage_root(spark: SparkSession, root: str) -> str:
-    """Stage folder of this run for one input folder."""
+    """Stage folder for one input folder: stable when configured, else per run."""
     digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(run_dir(spark), digest)
+    base = spark.conf.get(STAGE_DIR_CONF, None) or run_dir(spark)
+    return os.path.join(base, digest)
 
 
 def _src(spark: SparkSession, root: str) -> Sources:

@@ -54,10 +54,15 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     example a sampled range partitioning whose bounds would change if the plan
     ran again.
     """
+    return materialize_with_path(df, purpose)[0]
+
+
+def materialize_with_path(df: DataFrame, purpose: str = "stage") -> tuple[DataFrame, str]:
+    """``materialize`` that also returns the folder, so its writer can drop it later."""
     spark = df.sparkSession
     path = work_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
 
 
 def drop_stage(spark: SparkSession, path: str) -> None:
