@@ -65,10 +65,12 @@ def clean_plays(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ catalogue
 
 def post_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Training-window Hindi video posts, one row each, with the most frequent tag."""
     return ia.post_catalog(_src(spark, root).posts, WINDOWS.train, LANGUAGE, "video")
 
 
 def approx_modal_tag(spark: SparkSession, root: str) -> DataFrame:
+    """The video catalogue with each post's row count and its (exact) most frequent tag."""
     return ia.approx_modal_tag(_src(spark, root).posts, WINDOWS.train, LANGUAGE, "video")
 
 
@@ -79,42 +81,50 @@ def _video_train_parts(src: Sources):
 
 
 def modal_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequently reported duration per catalogue video over cleaned training plays."""
     cat, cleaned = _video_train_parts(_src(spark, root))
     return ia.modal_duration(cleaned, cat)
 
 
 def play_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Watched seconds, replay, qualifying-watch and skip tests per cleaned training play."""
     cat, cleaned = _video_train_parts(_src(spark, root))
     return ia.play_outcomes(cleaned, ia.modal_duration(cleaned, cat))
 
 
 def play_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per (user, video) training pair: first play time and the three play labels."""
     cat, cleaned = _video_train_parts(_src(spark, root))
     return ia.play_labels(ia.play_outcomes(cleaned, ia.modal_duration(cleaned, cat)), cat)
 
 
 def action_time_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Local hour band and weekday of each training pair's first play."""
     return ctx.action_time_buckets(play_labels(spark, root))
 
 
 def engagement_flags(spark: SparkSession, root: str, content_type: str = "video") -> DataFrame:
+    """Per (user, post) training pair: like, share and favourite flags and first referrer class."""
     src = _src(spark, root)
     cat = ia.post_catalog(src.posts, WINDOWS.train, LANGUAGE, content_type)
     return ia.engagement_flags(ia.scan_event_window(src.engagements, WINDOWS.train), cat)
 
 
 def referrer_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of every distinct raw referrer across engagements, views and popups."""
     src = _src(spark, root)
     return ia.referrer_classes(src.engagements, src.post_views, src.popup_opens)
 
 
 def dedupe_views(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (user, image) viewed in Hindi in the training window, with its first referrer class."""
     src = _src(spark, root)
     cat = ia.post_catalog(src.posts, WINDOWS.train, LANGUAGE, "image")
     return ia.dedupe_views(ia.scan_event_window(src.post_views, WINDOWS.train), cat, LANGUAGE)
 
 
 def popup_flags(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (user, image) whose likers popup opened in the training window."""
     src = _src(spark, root)
     cat = ia.post_catalog(src.posts, WINDOWS.train, LANGUAGE, "image")
     return ia.popup_flags(ia.scan_event_window(src.popup_opens, WINDOWS.train), cat)
@@ -123,11 +133,13 @@ def popup_flags(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- contexts
 
 def user_price_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's mean device price and price bucket."""
     src = _src(spark, root)
     return ctx.user_price_buckets(src.users, src.phone_prices)
 
 
 def user_location_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's location bucket: city, else state, else 'others'."""
     src = _src(spark, root)
     return ctx.user_location_buckets(src.users, src.city_buckets, src.state_buckets)
 
@@ -135,16 +147,19 @@ def user_location_buckets(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------- base tables
 
 def video_base_table(spark: SparkSession, root: str, overwrite: bool = False) -> DataFrame:
+    """Video interaction table of both splits (labels, engagement, three contexts), staged."""
     return bt.video_base_table(_src(spark, root), WINDOWS, LANGUAGE,
                                stage_root(spark, root), overwrite)
 
 
 def image_base_table(spark: SparkSession, root: str, overwrite: bool = False) -> DataFrame:
+    """Image interaction table of both splits with the referrer context, staged."""
     return bt.image_base_table(_src(spark, root), WINDOWS, LANGUAGE,
                                stage_root(spark, root), overwrite)
 
 
 def base_for(spark: SparkSession, root: str, content_type: str) -> DataFrame:
+    """The staged base table of one content type."""
     if content_type == "image":
         return image_base_table(spark, root)
     return video_base_table(spark, root)
@@ -152,10 +167,12 @@ def base_for(spark: SparkSession, root: str, content_type: str) -> DataFrame:
 
 def labelled(spark: SparkSession, root: str, content_type: str = "video", label: str = "is_like",
              context: str = "price_bucket") -> DataFrame:
+    """Labelled rows of one content type, label and context."""
     return ds.labelled_rows(base_for(spark, root, content_type), label, context)
 
 
 def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Video is_like rows with the price context, both splits."""
     return labelled(spark, root)
 
 
@@ -212,6 +229,7 @@ def _minima(content_type: str) -> ds.SupportMinima:
 
 
 def entity_support(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and positives per post, user and context value of the training rows, with the keep flag."""
     train, _ = _train_test(spark, root)
     m = ds.SupportMinima()
     parts = [ds.entity_support(train, "post", *m.post), ds.entity_support(train, "user", *m.user),
@@ -220,30 +238,36 @@ def entity_support(spark: SparkSession, root: str) -> DataFrame:
 
 
 def support_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows left after the ordered post, user and context support filter."""
     train, _ = _train_test(spark, root)
     return ds.support_filter(train, ds.SupportMinima())
 
 
 def restrict_to_train(spark: SparkSession, root: str) -> DataFrame:
+    """Test rows whose post, user and context all occur in the filtered training rows."""
     train, test = _train_test(spark, root)
     return ds.restrict_to_train(test, ds.support_filter(train, ds.SupportMinima()))
 
 
 def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Dense 1-based index of the filtered training features in binary string order."""
     train, _ = _train_test(spark, root)
     return ds.build_vocabulary(ds.support_filter(train, ds.SupportMinima()), "price_bucket")
 
 
 def decode_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The vocabulary split back into feature kind and raw value."""
     return ds.decode_vocabulary(build_vocabulary(spark, root))
 
 
 def random_split(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows split 80/20 by a seeded hash of (user, post)."""
     train, _ = _train_test(spark, root)
     return ds.random_split(train)
 
 
 def top_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The five posts with the most positive training labels."""
     train, _ = _train_test(spark, root)
     return ds.top_posts(train)
 
@@ -272,6 +296,7 @@ def datasets(spark: SparkSession, root: str, content_type: str = "video", label:
 
 
 def encode_features(spark: SparkSession, root: str) -> DataFrame:
+    """Training and test rows with their vocabulary indices."""
     return datasets(spark, root).encoded.drop("line")
 
 
@@ -298,6 +323,7 @@ def image_ffm_datasets(spark: SparkSession, root: str, label: str = "is_like") -
 
 
 def vocabulary_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Post and user features whose index differs between the price and location vocabularies."""
     from feedlens.plans.evaluation import vocabulary_diff as diff
 
     return diff(datasets(spark, root, context="price_bucket").vocabulary,
@@ -305,6 +331,7 @@ def vocabulary_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Users and pairs in one context's restricted test rows but not the other's."""
     from feedlens.plans.evaluation import coverage_diff as diff
 
     return diff(datasets(spark, root, context="price_bucket").test,
@@ -325,11 +352,13 @@ def model_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_model_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Valid, typed and de-duplicated model vectors (invalid rows quarantined)."""
     return model_vectors(spark, root)
 
 
 def scored_test(spark: SparkSession, root: str, content_type: str = "video",
                 label: str = "is_like", context: str = "price_bucket") -> DataFrame:
+    """Restricted test rows scored with the exported model of their label."""
     from feedlens.operators.ffm import score_rows
 
     test = datasets(spark, root, content_type, label, context).test
@@ -338,10 +367,12 @@ def scored_test(spark: SparkSession, root: str, content_type: str = "video",
 
 
 def score_test_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Video is_like test rows scored with the exported video_like model."""
     return scored_test(spark, root)
 
 
 def score_scalings(spark: SparkSession, root: str) -> DataFrame:
+    """The scored test rows under instance, serving and no scaling."""
     from feedlens.operators.ffm import score_with_scalings
 
     test = datasets(spark, root).test
@@ -351,48 +382,56 @@ def score_scalings(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- metrics
 
 def eligible_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users with at least 10 positives, 20 rows and one negative among scored rows."""
     from feedlens.operators.metrics import eligible_users as eligible
 
     return eligible(scored_test(spark, root))
 
 
 def sample_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 20,000 eligible users in seeded hash order."""
     from feedlens.operators.metrics import sample_entities as sample
 
     return sample(eligible_users(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact AUC over all scored test rows."""
     from feedlens.operators.metrics import roc_auc as auc
 
     return auc(scored_test(spark, root))
 
 
 def grouped_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact AUC and counts per user of the scored test rows."""
     from feedlens.operators.metrics import roc_auc as auc
 
     return auc(scored_test(spark, root), by=["user_id"])
 
 
 def ndcg_at_k(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user NDCG@5 and NDCG@10 of the scored test rows."""
     from feedlens.operators.metrics import ndcg_at_k as ndcg
 
     return ndcg(scored_test(spark, root))
 
 
 def average_precision_at_k(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user AP@5 and AP@10 of the scored test rows."""
     from feedlens.operators.metrics import average_precision_at_k as ap
 
     return ap(scored_test(spark, root))
 
 
 def user_metric_means(spark: SparkSession, root: str) -> DataFrame:
+    """Means of the five user-level metrics over sampled eligible users."""
     from feedlens.operators.metrics import user_metric_means as means
 
     return means(scored_test(spark, root))
 
 
 def user_ranked_list(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's scored test rows in ranked order."""
     from feedlens.operators.metrics import user_ranked_list as ranked
 
     return ranked(scored_test(spark, root))
@@ -415,6 +454,7 @@ def offline_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_offline_report(spark: SparkSession, root: str) -> DataFrame:
+    """Image is_like report row, also appended to this run's metrics table."""
     from feedlens.sources.delimited import append_report
 
     row = _offline(spark, root, "image", "is_like", "referrer")
@@ -424,6 +464,7 @@ def image_offline_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multi_label_report(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows of four video and four image objectives, stacked and written."""
     from feedlens.plans.evaluation import stack_reports
     from feedlens.sources.stages import materialize_stage
 
@@ -437,12 +478,14 @@ def multi_label_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_activity_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Ten buckets of rising training activity over the filtered users."""
     from feedlens.plans.evaluation import user_activity_buckets as buckets
 
     return buckets(datasets(spark, root).train)
 
 
 def bucket_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per activity bucket: rows, AUC and user-level means; appended to the bucket report."""
     from feedlens.plans.evaluation import bucket_report as report
     from feedlens.sources.delimited import append_report
 
@@ -453,6 +496,7 @@ def bucket_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def context_ablation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per referrer class, image AUC with and without referrer terms; appended to a report."""
     from feedlens.plans.evaluation import context_ablation
     from feedlens.plans.evaluation import vocabulary_diff as diff
     from feedlens.sources.delimited import append_report
@@ -474,30 +518,35 @@ def _requests(spark: SparkSession, root: str, content_type: str) -> DataFrame:
 
 
 def score_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every video_like post scored for each warm video request."""
     from feedlens.operators.ranking import score_catalog as catalog
 
     return catalog(_requests(spark, root, "video"), model_vectors(spark, root), "video_like")
 
 
 def recommend(spark: SparkSession, root: str) -> DataFrame:
+    """Top 5,500 unseen video_like posts per warm video request."""
     from feedlens.operators.ranking import recommend as rec
 
     return rec(_requests(spark, root, "video"), model_vectors(spark, root), "video_like")
 
 
 def rank_feed_video(spark: SparkSession, root: str) -> DataFrame:
+    """Blended top 6,000 video feed per request over four objectives."""
     from feedlens.operators.ranking import VIDEO_OBJECTIVES, rank_feed
 
     return rank_feed(_requests(spark, root, "video"), model_vectors(spark, root), VIDEO_OBJECTIVES)
 
 
 def rank_feed_image(spark: SparkSession, root: str) -> DataFrame:
+    """Blended top 6,000 image feed per request over four objectives."""
     from feedlens.operators.ranking import IMAGE_OBJECTIVES, rank_feed
 
     return rank_feed(_requests(spark, root, "image"), model_vectors(spark, root), IMAGE_OBJECTIVES)
 
 
 def blend_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Blended score of every video candidate before the final cut."""
     from feedlens.operators.ranking import VIDEO_OBJECTIVES, rank_feed
 
     rows = rank_feed(_requests(spark, root, "video"), model_vectors(spark, root), VIDEO_OBJECTIVES,
@@ -506,12 +555,14 @@ def blend_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_contexts(spark: SparkSession, root: str) -> DataFrame:
+    """Ten most similar contexts of every context per model."""
     from feedlens.operators.similarity import similar_contexts as similar
 
     return similar(model_vectors(spark, root))
 
 
 def similar_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Ten most similar posts of every post per model, as arrays."""
     from feedlens.operators.similarity import similar_posts as similar
 
     return similar(model_vectors(spark, root))
@@ -603,6 +654,7 @@ def write_model_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_model_text(spark: SparkSession, root: str) -> DataFrame:
+    """The written video_like model text parsed back into a parameter table."""
     from feedlens.sources.text_formats import read_model_text as read
 
     write_model_text(spark, root)
