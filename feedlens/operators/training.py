@@ -149,59 +149,100 @@ def predict(rows: DataFrame, params: DataFrame, fields: int = 3, k: int = FACTOR
     return joined.withColumn("predicted_score", sigmoid(logit)).drop("_g", *drop)
 
 
+# Distinct features a task accumulates before it emits its partial sums.
+FLUSH_FEATURES = 200_000
+
+
+def _reduce(keys: np.ndarray, n: np.ndarray, dw: np.ndarray, vecs: list[np.ndarray]):
+    """Sum rows that share a key: (unique keys, n, dw, [summed vectors])."""
+    uniq, inv = np.unique(keys, return_inverse=True)
+    inv = inv.reshape(-1)
+    m = len(uniq)
+    n_out = np.bincount(inv, weights=n, minlength=m).astype(np.int64)
+    dw_out = np.bincount(inv, weights=dw, minlength=m)
+    vec_out = [np.stack([np.bincount(inv, weights=v[:, j], minlength=m) for j in range(v.shape[1])],
+                        axis=1) if len(v) else np.zeros((m, v.shape[1])) for v in vecs]
+    return uniq, n_out, dw_out, vec_out
+
+
 def _gradient_kernel(a: float, b: float, fields: int, k: int):
-    """Per task: row gradients of the log loss, summed per feature."""
+    """Per task: row gradients of the log loss, summed per feature across the task's batches.
+
+    Runs on Arrow record batches: the vector columns are read as (rows, k)
+    matrices straight from the flattened list values.
+    """
+    import pyarrow as pa
 
-    def stack(col: pd.Series) -> np.ndarray:
-        return np.stack(col.to_numpy()).astype(float) if len(col) else np.zeros((0, k))
+    def matrix(batch, name: str) -> np.ndarray:
+        col = batch.column(name)
+        return np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, k)
+
+    def vector(batch, name: str) -> np.ndarray:
+        return np.asarray(batch.column(name).to_numpy(zero_copy_only=False), dtype=float)
+
+    def lists(mat: np.ndarray) -> pa.Array:
+        offsets = pa.array(np.arange(0, (len(mat) + 1) * k, k, dtype=np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(mat.reshape(-1), type=pa.float64()))
+
+    def record(keys, n, dw, vecs):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.asarray(keys, dtype=np.int64)), pa.array(np.asarray(n, dtype=np.int64)),
+             pa.array(np.asarray(dw, dtype=float)), lists(vecs[0]), lists(vecs[1]), lists(vecs[2])],
+            names=["mapping", "n", "dw", "d0", "d1", "d2"])
 
     def kernel(batches):
-        for pdf in batches:
-            if pdf.empty:
+        pending: list[tuple] = []
+        pending_keys = 0
+        rows, loss_sum, bias_grad = 0, 0.0, 0.0
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            y = pdf["score"].to_numpy(dtype=float)
-            g = pdf["_g"].to_numpy(dtype=float)
-            u1, u2 = stack(pdf["u1"]), stack(pdf["u2"])
-            p0, p2 = stack(pdf["p0"]), stack(pdf["p2"])
-            linear = pdf["uw"].to_numpy(dtype=float) + pdf["pw"].to_numpy(dtype=float)
+            y, g = vector(batch, "score"), vector(batch, "_g")
+            u1, u2, p0, p2 = (matrix(batch, c) for c in ("u1", "u2", "p0", "p2"))
+            linear = vector(batch, "uw") + vector(batch, "pw")
             pairs = np.einsum("ij,ij->i", u1, p0)
             if fields == 3:
-                c0, c1 = stack(pdf["c0"]), stack(pdf["c1"])
-                linear = linear + pdf["cw"].to_numpy(dtype=float)
+                c0, c1 = matrix(batch, "c0"), matrix(batch, "c1")
+                linear = linear + vector(batch, "cw")
                 pairs = pairs + np.einsum("ij,ij->i", u2, c0) + np.einsum("ij,ij->i", p2, c1)
             z = g + b * linear + a * pairs
             prob = 1.0 / (1.0 + np.exp(-z))
             e = prob - y
             ae = (a * e)[:, None]
             zero = np.zeros_like(u1)
-            parts = [(pdf["user_mapping"].to_numpy(), zero, ae * p0,
-                      ae * c0 if fields == 3 else zero),
-                     (pdf["post_mapping"].to_numpy(), ae * u1, zero,
-                      ae * c1 if fields == 3 else zero)]
+            parts = [(vector(batch, "user_mapping"), zero, ae * p0, ae * c0 if fields == 3 else zero),
+                     (vector(batch, "post_mapping"), ae * u1, zero, ae * c1 if fields == 3 else zero)]
             if fields == 3:
-                parts.append((pdf["context_mapping"].to_numpy(), ae * u2, ae * p2, zero))
-            maps = np.concatenate([m for m, _, _, _ in parts]).astype(np.int64)
-            keys, inv = np.unique(maps, return_inverse=True)
-            n = np.bincount(inv, minlength=len(keys))
-            dw = np.bincount(inv, weights=np.tile(e * b, len(parts)), minlength=len(keys))
-            sums = []
-            for slot in (1, 2, 3):
-                acc = np.zeros((len(keys), k))
-                np.add.at(acc, inv, np.concatenate([p[slot] for p in parts]))
-                sums.append(acc)
-            out = pd.DataFrame({"mapping": keys, "n": n, "dw": dw,
-                                "d0": list(sums[0]), "d1": list(sums[1]), "d2": list(sums[2])})
+                parts.append((vector(batch, "context_mapping"), ae * u2, ae * p2, zero))
+            keys = np.concatenate([p[0] for p in parts]).astype(np.int64)
+            dws = np.tile(e * b, len(parts))
+            vecs = [np.concatenate([p[slot] for p in parts]) for slot in (1, 2, 3)]
+            pending.append(_reduce(keys, np.ones(len(keys)), dws, vecs))
+            pending_keys += len(pending[-1][0])
             eps = 1e-15
-            loss = -np.sum(y * np.log(prob + eps) + (1 - y) * np.log(1 - prob + eps))
-            empty = [np.zeros(k)]
-            extra = pd.DataFrame({"mapping": [0, LOSS_MAPPING], "n": [len(y), len(y)],
-                                  "dw": [float(e.sum()), float(loss)],
-                                  "d0": empty * 2, "d1": empty * 2, "d2": empty * 2})
-            yield pd.concat([out, extra], ignore_index=True)
+            loss_sum -= float(np.sum(y * np.log(prob + eps) + (1 - y) * np.log(1 - prob + eps)))
+            bias_grad += float(e.sum())
+            rows += len(y)
+            if pending_keys > FLUSH_FEATURES:
+                yield record(*_merge(pending, k))
+                pending, pending_keys = [], 0
+        if pending:
+            yield record(*_merge(pending, k))
+        if rows:
+            zeros = np.zeros((2, k))
+            yield record([0, LOSS_MAPPING], [rows, rows], [bias_grad, loss_sum], [zeros, zeros, zeros])
 
     return kernel
 
 
+def _merge(pending: list[tuple], k: int):
+    keys = np.concatenate([p[0] for p in pending])
+    n = np.concatenate([p[1] for p in pending]).astype(float)
+    dw = np.concatenate([p[2] for p in pending])
+    vecs = [np.concatenate([p[3][i] for p in pending]) for i in range(3)]
+    return _reduce(keys, n, dw, vecs)
+
+
 def _sum_arrays(col: str, k: int):
     """Element-wise sum of the arrays of a group (at most one per task)."""
     return F.aggregate(F.collect_list(col), F.array_repeat(F.lit(0.0), k),
@@ -230,7 +271,7 @@ def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig,
     if fields == 3:
         keep += ["context_mapping", "cw", "c0", "c1"]
     ship_package()
-    partial = joined.select(*keep).mapInPandas(_gradient_kernel(a, b, fields, cfg.k), GRAD_SCHEMA)
+    partial = joined.select(*keep).mapInArrow(_gradient_kernel(a, b, fields, cfg.k), GRAD_SCHEMA)
     grads = partial.groupBy("mapping").agg(
         F.sum("n").alias("n"), F.sum("dw").alias("dw"),
         *[_sum_arrays(f"d{f}", cfg.k).alias(f"d{f}") for f in range(3)])

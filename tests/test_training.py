@@ -40,7 +40,10 @@ def test_gradients_match_finite_differences():
         "p2": [params["v"][r[2]][2] for r in rows],
         "cw": [params["w"][r[3]] for r in rows], "c0": [params["v"][r[3]][0] for r in rows],
         "c1": [params["v"][r[3]][1] for r in rows]})
-    out = pd.concat(list(_gradient_kernel(a, b, 3, K)(iter([pdf]))))
+    import pyarrow as pa
+
+    batch = pa.RecordBatch.from_pandas(pdf, preserve_index=False)
+    out = pd.concat([rb.to_pandas() for rb in _gradient_kernel(a, b, 3, K)(iter([batch]))])
     grads = {int(r.mapping): r for r in out.itertuples()}
     eps = 1e-6
     for f in feats:
