@@ -358,12 +358,21 @@ def parse_model_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_test(spark: SparkSession, root: str, content_type: str = "video",
                 label: str = "is_like", context: str = "price_bucket") -> DataFrame:
-    """Restricted test rows scored with the exported model of their label."""
+    """Restricted test rows scored with the exported model of their label, staged.
+
+    Reports read the scored rows several times (overall AUC, eligibility,
+    per-user metrics); staging them scores every row once.
+    """
     from feedlens.operators.ffm import score_rows
+    from feedlens.sources.stages import materialize_stage
 
+    model = MODEL_OF[(content_type, label)]
     test = datasets(spark, root, content_type, label, context).test
-    scored = score_rows(test, model_vectors(spark, root), MODEL_OF[(content_type, label)])
-    return scored.select("user_id", "post_id", "context", "score", "predicted_score")
+    scored = score_rows(test, model_vectors(spark, root), model)
+    folder = os.path.join(stage_root(spark, root), "scored", content_type, LANGUAGE, label,
+                          context, model)
+    return materialize_stage(scored.select("user_id", "post_id", "context", "score", "predicted_score"),
+                             folder)
 
 
 def score_test_rows(spark: SparkSession, root: str) -> DataFrame:
