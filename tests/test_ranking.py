@@ -207,3 +207,31 @@ def test_blocked_similarity_equals_broadcast(spark):
 
     assert rows(similar_posts(v, k=4, max_broadcast=5, block_size=7)) == rows(similar_posts(v, k=4))
     assert rows(similar_contexts(v, max_broadcast=1, block_size=2)) == rows(similar_contexts(v))
+
+
+def test_report_only_objective_supplies_candidates_but_is_not_blended(spark):
+    models = {"like": "video_like", "skip": "video_skip"}
+    v = make_vectors(spark, list(models.values()))
+    req = requests(spark).withColumn("m_skip", F.lit(5.0)).withColumn("c_skip", F.lit(7.0))
+    got = rk.rank_feed(req, v, models, k_each=3, k=None, with_context=False, blended=("like",)).collect()
+    assert got
+    for g in got:
+        assert g["combined_score"] == pytest.approx(g["like_score"] ** 0.1 + 0.1, abs=1e-12)
+    rows = v.collect()
+
+    def top3(model, r):
+        ents = [x for x in rows if x["model"] == model]
+        users = {x["entity_id"]: x for x in ents if x["kind"] == "user"}
+        u = users.get(r["user_id"])
+        if u is None or u["bias"] == -10000:
+            return set()
+        a, b = (0.5, 0.7071067811865475) if r["normalize"] else (1.0, 1.0)
+        logits = {x["entity_id"]: 0.1 + b * (u["bias"] + x["bias"])
+                  + a * sum(float(i) * float(j) for i, j in zip(u["to_post"], x["to_user"]))
+                  for x in ents if x["kind"] == "post" and x["entity_id"] not in set(r["seen_posts"])}
+        return {p for _, p in sorted((-l, p) for p, l in logits.items())[:3]}
+
+    for r in req.collect():
+        want = top3("video_like", r) | top3("video_skip", r)
+        mine = {g["post_id"] for g in got if g["request_id"] == r["request_id"]}
+        assert mine == want
