@@ -165,7 +165,7 @@ def _reduce(keys: np.ndarray, n: np.ndarray, dw: np.ndarray, vecs: list[np.ndarr
     return uniq, n_out, dw_out, vec_out
 
 
-def _gradient_kernel(a: float, b: float, fields: int, k: int):
+def _gradient_kernel(a: float, b: float, fields: int, k: int, loss_acc=None, rows_acc=None):
     """Per task: row gradients of the log loss, summed per feature across the task's batches.
 
     Runs on Arrow record batches: the vector columns are read as (rows, k)
@@ -231,6 +231,9 @@ def _gradient_kernel(a: float, b: float, fields: int, k: int):
         if rows:
             zeros = np.zeros((2, k))
             yield record([0, LOSS_MAPPING], [rows, rows], [bias_grad, loss_sum], [zeros, zeros, zeros])
+            if loss_acc is not None:
+                loss_acc.add(loss_sum)
+                rows_acc.add(rows)
 
     return kernel
 
@@ -271,13 +274,15 @@ def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig,
     if fields == 3:
         keep += ["context_mapping", "cw", "c0", "c1"]
     ship_package()
-    partial = joined.select(*keep).mapInArrow(_gradient_kernel(a, b, fields, cfg.k), GRAD_SCHEMA)
+    sc = rows.sparkSession.sparkContext
+    # The batch loss is only logged: accumulators carry it out of the
+    # gradient tasks, so the gradient sums are never written separately.
+    loss_acc, rows_acc = sc.accumulator(0.0), sc.accumulator(0)
+    partial = joined.select(*keep).mapInArrow(
+        _gradient_kernel(a, b, fields, cfg.k, loss_acc, rows_acc), GRAD_SCHEMA)
     grads = partial.groupBy("mapping").agg(
         F.sum("n").alias("n"), F.sum("dw").alias("dw"),
         *[_sum_arrays(f"d{f}", cfg.k).alias(f"d{f}") for f in range(3)])
-    grads, grads_path = materialize_with_path(grads, "ffm-grads")
-    loss_row = grads.where(F.col("mapping") == LOSS_MAPPING).select("dw", "n").first()
-    loss = float(loss_row["dw"]) / max(int(loss_row["n"]), 1) if loss_row else float("nan")
     merged = params.join(grads.where(F.col("mapping") >= 0), "mapping", "left")
     touched = F.col("n").isNotNull()
     rate = F.lit(cfg.rate)
@@ -296,8 +301,7 @@ def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig,
         accs.append(F.when(is_vec, new_acc).otherwise(F.col(f"g{f}")).alias(f"g{f}"))
     updated = merged.select(*cols, *accs)
     new_params, path = materialize_with_path(updated, "ffm-params")
-    # The gradient sums are folded into the new table; this step wrote them.
-    drop_stage(rows.sparkSession, grads_path)
+    loss = loss_acc.value / rows_acc.value if rows_acc.value else float("nan")
     return new_params, path, loss
 
 
