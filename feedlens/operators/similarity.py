@@ -20,8 +20,8 @@ from feedlens.functions.vectors import is_zero_vector
 
 # Largest candidate set held as one broadcast matrix; beyond it candidates
 # are searched in blocks of BLOCK_ENTITIES against batches of QUERY_BATCH.
-MAX_BROADCAST_ENTITIES = 2_000_000
-BLOCK_ENTITIES = 500_000
+MAX_BROADCAST_ENTITIES = 500_000
+BLOCK_ENTITIES = 250_000
 QUERY_BATCH = 20_000
 
 NEIGHBOUR_SCHEMA = StructType([
