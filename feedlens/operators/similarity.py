@@ -16,6 +16,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, S
                                StructType)
 
 from feedlens.session import ship_package
+from feedlens.operators.ranking import spread
 from feedlens.functions.vectors import is_zero_vector
 
 # Largest candidate set held as one broadcast matrix; beyond it candidates
@@ -23,6 +24,8 @@ from feedlens.functions.vectors import is_zero_vector
 MAX_BROADCAST_ENTITIES = 500_000
 BLOCK_ENTITIES = 250_000
 QUERY_BATCH = 20_000
+# Queries per task of the broadcast search (CPU-heavy per row).
+QUERIES_PER_TASK = 5_000
 
 NEIGHBOUR_SCHEMA = StructType([
     StructField("model", StringType()), StructField("entity_id", StringType()),
@@ -57,6 +60,7 @@ def nearest_neighbours(entities: DataFrame, queries: DataFrame | None = None, k:
     if usable.limit(max_broadcast + 1).count() > max_broadcast:
         return _blocked_neighbours(usable, q, k, block_size)
     bc = entities.sparkSession.sparkContext.broadcast(_candidates(usable.toPandas()))
+    q = spread(q, "entity_id", QUERIES_PER_TASK)
 
     def kernel(batches):
         c = bc.value
