@@ -359,3 +359,31 @@ EXPECTED_SQL: dict[str, str] = {
     "blend_scores": rank_feed_sql(VIDEO_OBJECTIVES, "video", None),
     "similar_contexts": SIMILAR_CONTEXTS,
 }
+
+
+def label_rates_sql() -> str:
+    """Positive rates per label and context value, plus an 'all' row per label."""
+    video_labels = ("is_vp_succ", "is_vp_succ2", "is_vp_skip", "is_like", "is_share", "is_fav")
+    image_labels = ("is_like", "is_share", "is_fav", "is_lpo")
+    parts = []
+    for ct, base, labels_, contexts in (("video", "video_base", video_labels,
+                                          ("price_bucket", "location_bucket", "action_time_bucket")),
+                                         ("image", "image_base", image_labels, ("referrer",))):
+        for lb in labels_:
+            y = f"CASE WHEN {lb} THEN 1 ELSE 0 END"
+            parts.append(f"SELECT '{ct}' AS content_type, '{lb}' AS label, 'all' AS context_name, "
+                         f"NULL::VARCHAR AS context_value, count(*) AS n_rows, CAST(sum({y}) AS BIGINT) AS n_pos "
+                         f"FROM {base} WHERE split = 'train'")
+            for c in contexts:
+                parts.append(f"SELECT '{ct}', '{lb}', '{c}', {c}, count(*), CAST(sum({y}) AS BIGINT) "
+                             f"FROM {base} WHERE split = 'train' GROUP BY {c}")
+    body = "\n  UNION ALL ".join(parts)
+    return ("WITH " + video_base() + ",\n" + image_base()
+            + f"\nSELECT *, n_pos / n_rows AS positive_rate FROM (\n  {body})")
+
+
+EXPECTED_SQL["approx_modal_tag"] = "WITH " + catalog("video") + """,
+counts AS (SELECT post_id, count(*) AS n_rows FROM posts
+           WHERE """ + TRAIN + """ AND language = 'Hindi' AND compose_type = 'video' GROUP BY post_id)
+SELECT c.post_id, c.tag_id, n.n_rows FROM cat_video c JOIN counts n ON c.post_id = n.post_id"""
+EXPECTED_SQL["label_rates_by_context"] = label_rates_sql()
