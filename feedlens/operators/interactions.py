@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from feedlens.functions.expressions import mode_key, referrer_class, watch_threshold
 from feedlens.functions.time import SplitWindows, TimeWindow
 
-PLAY_COLUMNS = ["user_id", "post_id", "ts", "duration", "percentage", "repeat_count", "tag_id"]
 ENGAGEMENT_NAMES = {"is_like": "Post Like", "is_share": "Post Shared-V2", "is_fav": "Favourites"}
 MAX_PERCENTAGE = 100.0
 MAX_COUNTER = 100_000

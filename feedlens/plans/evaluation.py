@@ -12,8 +12,6 @@ from feedlens.functions.vectors import sigmoid
 
 REPORT_COLUMNS = ["label", "language", "overall_auc", "user_auc", "ndcg_5", "ndcg_10",
                   "map_5", "map_10", "context", "content_type"]
-BUCKET_COLUMNS = ["context", "content_type", "language", "label", "bucket", "n_rows", "auc",
-                  "user_auc", "ndcg_5", "ndcg_10", "map_5", "map_10"]
 
 
 def offline_report(scored: DataFrame, label: str, language: str, context_name: str,
