@@ -153,3 +153,21 @@ def test_grouped_sample_matches_brute_force(spark):
         mine = sorted((hashlib.md5(f"9745:{k}".encode()).hexdigest(), k) for gg, k in rows if gg == g)[:25]
         assert [got[(g, i + 1)] for i in range(len(mine))] == [k for _, k in mine]
         assert (g, len(mine) + 1) not in got
+
+
+@pytest.mark.parametrize("n_users", [1, 3, 10, 23])
+def test_activity_buckets_follow_ntile(spark, n_users):
+    from feedlens.plans.evaluation import user_activity_buckets
+
+    rows = [(f"u{i:02d}", "p", None, 1) for i in range(n_users) for _ in range(1 + i % 4)]
+    train = spark.createDataFrame(rows, "user_id string, post_id string, context string, score int")
+    got = {r["user_id"]: r["bucket"] for r in user_activity_buckets(train).collect()}
+    order = sorted(got, key=lambda u: (1 + int(u[1:]) % 4, u))
+    q, r = divmod(n_users, 10)
+    want, pos = {}, 0
+    for b in range(10):
+        size = q + (1 if b < r else 0)
+        for u in order[pos:pos + size]:
+            want[u] = b + 1
+        pos += size
+    assert got == want
