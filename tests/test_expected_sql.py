@@ -1,4 +1,5 @@
-"""Every job with an expected-result SQL statement returns exactly what the SQL returns."""
+"""Every job with an expected-result SQL statement returns exactly what the SQL returns,
+on the sf0.01 tables and on the odd tables (NULLs, repeated rows, repeated keys)."""
 
 import os
 
@@ -8,11 +9,6 @@ from compare import compare, duck
 from feedlens.plans import jobs
 from feedlens.plans.expected_sql import EXPECTED_SQL
 
-# Jobs whose inputs include the logs with repeated rows, NULLs and repeated keys.
-ODD_CHECKED = ["clean_plays", "post_catalog", "modal_duration", "play_labels", "engagement_flags",
-               "dedupe_views", "popup_flags", "user_price_buckets", "user_location_buckets",
-               "video_base_table", "image_base_table", "parse_model_vectors", "referrer_classes"]
-
 
 @pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_job_matches_expected_sql(spark, sf_dir, name):
@@ -20,7 +16,7 @@ def test_job_matches_expected_sql(spark, sf_dir, name):
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", ODD_CHECKED)
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_job_matches_expected_sql_on_odd_tables(spark, odd_dir, name):
     if not os.path.isdir(odd_dir):
         pytest.skip("no odd tables")
