@@ -253,7 +253,10 @@ def _sum_arrays(col: str, k: int):
 
 def _adagrad(theta: str, acc: str, grad: str, cfg: FfmConfig):
     """New (theta, accumulator) arrays: g = grad + l2 theta; G += g^2; theta -= rate g / sqrt(G)."""
-    g = F.zip_with(F.col(grad), F.col(theta), lambda d, t: d + F.lit(cfg.l2) * t)
+    # L2 once per occurrence of the feature in the batch, as per-example
+    # updates would apply it.
+    l2 = F.lit(cfg.l2) * F.col("n")
+    g = F.zip_with(F.col(grad), F.col(theta), lambda d, t: d + l2 * t)
     new_acc = F.zip_with(F.col(acc), g, lambda s, x: s + x * x)
     return g, new_acc
 
@@ -285,7 +288,7 @@ def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig,
     merged = params.join(grads.where(F.col("mapping") >= 0), "mapping", "left")
     touched = F.col("n").isNotNull()
     rate = F.lit(cfg.rate)
-    gw = F.col("dw") + F.when(F.col("mapping") != 0, F.lit(cfg.l2) * F.col("w")).otherwise(0.0)
+    gw = F.col("dw") + F.when(F.col("mapping") != 0, F.lit(cfg.l2) * F.col("n") * F.col("w")).otherwise(0.0)
     new_gw = F.col("gw") + gw * gw
     cols = [F.col("mapping"),
             F.when(touched, F.col("w") - rate * gw / F.sqrt(new_gw)).otherwise(F.col("w")).alias("w")]
