@@ -326,7 +326,7 @@ def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
     history: list[dict] = []
     if rows.isEmpty():
         log.info("ffm: no training rows; returning an empty model")
-        return params.select("mapping", "w", "v0", "v1", "v2"), history
+        return _finalize(params, cfg.k), history
     context_ids = context_mappings(rows) if fields == 3 else None
     if validation is not None:
         validation = materialize(validation.select(*cols), "ffm-validation")
@@ -361,4 +361,11 @@ def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
             stale += 1
             if stale >= cfg.patience:
                 break
-    return best.select("mapping", "w", "v0", "v1", "v2"), history
+    return _finalize(best, cfg.k), history
+
+
+def _finalize(params: DataFrame, k: int) -> DataFrame:
+    """The model table: the global bias row (mapping 0) gets zero vectors."""
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), k)
+    return params.select("mapping", "w", *[F.coalesce(F.col(f"v{f}"), zeros).alias(f"v{f}")
+                                            for f in range(3)])

@@ -83,3 +83,13 @@ def test_planted_signal_is_learned(spark):
     assert auc > 0.75
     row = params.where("mapping = 100").first()
     assert len(row["v0"]) == 8 and all(np.isfinite(row["v1"]))
+
+
+def test_model_rows_all_have_finite_vectors(spark):
+    train, valid = planted(spark, 3, 300), planted(spark, 4, 100)
+    params, _ = train_ffm(train, valid, 3, FfmConfig(k=4, epochs=1, batches=1))
+    rows = params.collect()
+    assert any(r["mapping"] == 0 for r in rows)
+    for r in rows:
+        for f in ("v0", "v1", "v2"):
+            assert len(r[f]) == 4 and all(np.isfinite(r[f]))
