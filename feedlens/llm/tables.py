@@ -16,6 +16,9 @@ from pyspark.sql.types import StructField, StructType
 # Largest number of labelled rows that any classifier here is fitted on.
 MAX_LABELLED_ROWS = 20_000
 
+# Rows whose texts a kernel holds as Python objects at once.
+SLICE_ROWS = 500
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -71,7 +74,7 @@ def add_columns(df: DataFrame, text: str, fields: list[StructField],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = kernel()
-        for batch in batches:
+        for batch in (b.slice(a, SLICE_ROWS) for b in batches for a in range(0, len(b), SLICE_ROWS)):
             columns = compute(batch.column(position).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 batch.columns[:position] + [pa.array(c, t) for c, t in zip(columns, arrow)],
