@@ -10,6 +10,7 @@ seam make the joined encoding exact.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 
@@ -23,6 +24,7 @@ from feedlens.llm.tables import add_columns, read_table, share
 LEAF_CHARACTERS = 2048      # longest piece of a run that is encoded at once
 REMEMBERED_RUNS = 600_000
 CLOSING_MARKS = ".,;:!?"
+LAST_LATIN = "\xff"         # lower case maps letters up to here one to one
 # control characters that Python takes for white space and the tokenizer does not
 SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
 SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -94,6 +96,10 @@ class RunEncoder(dict):
         self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self.tree = TreeEncoder(self.tokenizer)
         self.words: dict[str, tuple[bytes, str]] = {}
+        # how the model spells the letters beyond ASCII
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else None
+        self.letters = {c: spell(chr(c))[0][0] for c in range(128, ord(LAST_LATIN) + 1)
+                        if chr(c).isalpha()} if spell else {}
         # true of tokenizers that ignore case, split marks from letters and decode by joining tokens
         parts = [self.tokenizer.encode(t, add_special_tokens=False).tokens for t in ("Marks.,", ".,")]
         self.separable = (self.tokenizer.decoder is None
@@ -116,13 +122,13 @@ class RunEncoder(dict):
         return np.array(ids, "<u4").tobytes(), decoded
 
     def _word(self, word: str) -> tuple[bytes, str]:
-        """A run without closing marks; ASCII letters go straight to the model in lower case."""
-        letters = self.separable and word.isascii() and word.isalpha()
+        """A run without closing marks; Latin letters go straight to the model in lower case."""
+        letters = self.separable and word.isalpha() and max(word) <= LAST_LATIN
         key = word.lower() if letters else word
         found = self.words.get(key)
         if found is None:
             if letters:
-                tokens = self.tokenizer.model.tokenize(key)
+                tokens = self.tokenizer.model.tokenize(key.translate(self.letters))
                 found = self._result([t.id for t in tokens], [t.value for t in tokens])
             else:
                 e = self.tokenizer.encode(word, add_special_tokens=False)
@@ -134,7 +140,7 @@ class RunEncoder(dict):
         if len(run) > LEAF_CHARACTERS:
             return self._result(self._long(run))
         word = run.rstrip(CLOSING_MARKS)
-        if self.separable and word and len(word) < len(run) and word[-1].isalpha():
+        if self.separable and word and len(word) < len(run) and word[-1].lower().isalpha():
             (ids, text), (more, marks) = self._word(word), self._word(run[len(word):])
             result = (ids + more, f"{text} {marks}")
         else:
@@ -163,6 +169,7 @@ def with_tokens(df: DataFrame, definition: str, text: str = "text") -> DataFrame
     shared = share(df.sparkSession, definition)
 
     def kernel():
+        gc.disable()  # millions of remembered runs hold no cycles, and looking for some takes long
         encoder = RunEncoder(shared())
 
         def encode(texts: list) -> list:
