@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.tables import id_remainder, read_table
 from feedlens.sources.stages import materialize
 
-BLOCK_BYTES = 16_000_000   # text in a block, on average
+BLOCK_BYTES = 8_000_000    # text in a block, on average
 PRIOR = 0.1                # added to every word's count
 PAIR_WEIGHT = 0.4          # share of a frequent state's probability that its own arcs carry
 RARE_STATE = 2.0           # a state needs this many visits for half of that share
