@@ -32,7 +32,7 @@ DIMENSIONS = 32
 NONZERO = 2           # entries of an index vector that are not zero
 WINDOW = 2            # neighbours on either side
 SLICE_ROWS = 1024     # rows of the table that are summed as one piece
-FLUSH_WORDS = 1_000_000
+FLUSH_WORDS = 500_000
 POOL_WORDS = 100_000  # words whose vectors are held at once
 
 
@@ -40,7 +40,7 @@ class WordRows(dict):
     """Word to row of the hashed table, remembering a bounded number of words."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 300_000:
             self.clear()
         row = self[word] = zlib.crc32(word.encode()) & ((1 << TABLE_BITS) - 1)
         return row

@@ -19,8 +19,15 @@ MAX_LABELLED_ROWS = 20_000
 # Rows whose texts a kernel holds as Python objects at once.
 SLICE_ROWS = 500
 
+# Rows in an Arrow batch. Spark's own 10,000 rows of long texts would fill a worker's memory.
+BATCH_ROWS = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Lowers the session's rows per Arrow batch if it is larger than texts allow."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField
 from feedlens.llm.tables import add_columns, read_table, share
 
 LEAF_CHARACTERS = 2048      # longest piece of a run that is encoded at once
-REMEMBERED_RUNS = 600_000
+REMEMBERED_RUNS = 400_000
 CLOSING_MARKS = ".,;:!?"
 LAST_LATIN = "\xff"         # lower case maps letters up to here one to one
 # control characters that Python takes for white space and the tokenizer does not
