@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
@@ -74,22 +74,44 @@ def error_patterns() -> np.ndarray:
     return table
 
 
-def fuzzy_keys(prints: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(position in ``prints``, key) pairs: codeword indices of every two segments."""
+def fuzzy_keys(prints: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position in ``prints``, key and place for the codeword indices of every two segments.
+
+    ``place`` has bit 1 for the first segment's nearest codeword and bit 2 for the second's.
+    """
     each = []
     for first, length in SEGMENTS:
         word = (prints >> first) & ((1 << length) - 1)
         errors = table[syndromes(word)]
         # any 12 neighbouring bits tell a codeword of this cyclic code from all others
         each.append(np.where(errors < 0, -1, (word[:, None] ^ errors) >> 11))
-    owners, keys = [], []
+    owners, keys, places = [], [], []
     for k, (i, j) in enumerate(combinations(range(len(SEGMENTS)), 2)):
         left, right = each[i][:, :, None], each[j][:, None, :]
         key = np.where((left < 0) | (right < 0), -1, k << 24 | left << 12 | right).reshape(len(prints), -1)
         owner, place = np.nonzero(key >= 0)
         owners.append(owner)
         keys.append(key[owner, place])
-    return np.concatenate(owners), np.concatenate(keys)
+        width = table.shape[1]
+        places.append((place // width == 0) + 2 * (place % width == 0))
+    return np.concatenate(owners), np.concatenate(keys), np.concatenate(places)
+
+
+def found_once(key: Column, place: Column, difference: Column) -> Column:
+    """True for one or few of the keys that two fingerprints share, so that a pair is not made for each.
+
+    Only the first two segments with at most two differences count, and equal segments, which
+    share all their codewords, only by the nearest one.
+    """
+    masks = [((1 << length) - 1) << first for first, length in SEGMENTS]
+    differing = [F.bit_count(difference.bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m))) for m in masks]
+    once, earlier = F.lit(False), F.lit(False)
+    for k, (i, j) in enumerate(combinations(range(len(SEGMENTS)), 2)):
+        nearest = (((differing[i] > 0) | (place.bitwiseAND(F.lit(1)) > 0))
+                   & ((differing[j] > 0) | (place.bitwiseAND(F.lit(2)) > 0)))
+        once = once | (F.shiftright(key, 24) == k) & ~earlier & nearest
+        earlier = earlier | (differing[i] + differing[j] <= 2)
+    return once
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -102,12 +124,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         for batch in batches:
             for a in range(0, len(batch), 2000):
                 part = batch["fingerprint"].to_numpy(np.int64)[a:a + 2000]
-                owner, key = fuzzy_keys(part, table)
-                yield pd.DataFrame({"key": key.astype(np.int32), "print": part[owner]})
+                owner, key, place = fuzzy_keys(part, table)
+                yield pd.DataFrame({"key": key.astype(np.int32), "place": place.astype(np.int32),
+                                    "print": part[owner]})
 
-    keyed = prints.select("fingerprint").distinct().mapInPandas(keys, "key int, print long")
+    keyed = prints.select("fingerprint").distinct().mapInPandas(keys, "key int, place int, print long")
     a, b = keyed.alias("a"), keyed.alias("b")
-    near = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= max_bits
+    difference = F.col("a.print").bitwiseXOR(F.col("b.print"))
+    near = ((F.bit_count(difference) <= max_bits)
+            & found_once(F.col("a.key"), F.col("a.place"), difference))
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.print") > F.col("b.print")) & near)
             .select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct())
 
