@@ -12,7 +12,6 @@ each job as a whole. Sub-packages:
 - ``functions``: column expressions (referrer classes, buckets, hashing, vectors).
 - ``operators``: the relational building blocks of every job.
 - ``plans``: end-to-end jobs and their entry points over a folder of tables.
-- ``streaming``: intentionally empty; the workflow is batch only.
 """
 
 __version__ = "0.1.0"

@@ -133,6 +133,24 @@ def ndcg_at_k(scored: DataFrame, ks: Sequence[int] = (5, 10), user: str = "user_
     return joined.select(*keys, *cols)
 
 
+def ndcg_whole_list(scored: DataFrame, user: str = "user_id", by: Sequence[str] = ()) -> DataFrame:
+    """Linear-gain NDCG over each user's whole list, tied predictions averaged.
+
+    Rows without a finite prediction are left out. NDCG is 0 when no row of
+    the list has a positive label. Returns the keys, ``n_rows`` and ``ndcg``.
+    """
+    keys = [*by, user]
+    finite = F.col(SCORE).isNotNull() & ~F.isnan(SCORE) & (F.abs(SCORE) < float("inf"))
+    whole = Window.partitionBy(*keys)
+    discount = F.log2(F.row_number().over(whole.orderBy(F.col(SCORE).desc())) + 1)
+    ideal = F.log2(F.row_number().over(whole.orderBy(F.col(LABEL).desc())) + 1)
+    gain = F.avg(LABEL).over(Window.partitionBy(*keys, SCORE))
+    sums = scored.where(finite).select(*keys, (gain / discount).alias("_dcg"), (F.col(LABEL) / ideal).alias("_idcg")) \
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("_dcg").alias("_dcg"), F.sum("_idcg").alias("_idcg"))
+    ndcg = F.when(F.col("_idcg") > 0, F.col("_dcg") / F.col("_idcg")).otherwise(0.0)
+    return sums.select(*keys, "n_rows", ndcg.alias("ndcg"))
+
+
 def average_precision_at_k(scored: DataFrame, ks: Sequence[int] = (5, 10), user: str = "user_id",
                            by: Sequence[str] = ()) -> DataFrame:
     """AP@k per user, ranks by prediction descending then post id; ties not averaged.

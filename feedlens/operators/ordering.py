@@ -80,8 +80,11 @@ def grouped_auc(scored: DataFrame, group_cols: Sequence[str] = (), score: str =
     below = Window.partitionBy("_part", *groups).orderBy(score) \
         .rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_below", F.coalesce(F.sum("_n").over(below), F.lit(0)))
-    # Twice the numerator, in exact integer arithmetic.
-    twice = F.lit(2) * F.col("_p") * F.col("_below") + F.col("_p") * F.col("_n")
+    # Twice the numerator, exact: products of counts outgrow 64 bits at a few billion rows.
+    def times(a: str, b: str):
+        return F.col(a).cast("decimal(18,0)") * F.col(b).cast("decimal(19,0)")
+
+    twice = times("_p", "_below") + times("_p", "_below") + times("_p", "_n")
     per_part = local.groupBy("_part", *groups).agg(
         F.sum(twice).alias("_twice"), F.sum("_p").alias("_pp"), F.sum("_n").alias("_pn"))
     earlier = Window.partitionBy(*groups).orderBy("_part") \
@@ -90,7 +93,7 @@ def grouped_auc(scored: DataFrame, group_cols: Sequence[str] = (), score: str =
     per_part = per_part.withColumn("_neg_before",
                                    F.coalesce(F.sum("_pn").over(earlier), F.lit(0)))
     total = per_part.groupBy(*groups).agg(
-        F.sum(F.col("_twice") + F.lit(2) * F.col("_pp") * F.col("_neg_before")).alias("_num2"),
+        F.sum(F.col("_twice") + times("_pp", "_neg_before") + times("_pp", "_neg_before")).alias("_num2"),
         F.sum("_pp").alias("n_pos"), F.sum("_pn").alias("_neg"))
     p, q = F.col("n_pos"), F.col("_neg")
     auc = F.when((p > 0) & (q > 0),

@@ -8,6 +8,7 @@ stopped halfway resumes from the stages already committed.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame
@@ -32,11 +33,16 @@ def _stage(df: DataFrame, stage_dir: str | None, name: str, overwrite: bool) ->
     return materialize_stage(df, os.path.join(stage_dir, name), overwrite)
 
 
+def _range(windows: SplitWindows) -> str:
+    """Short name of a date range, so that stages of different ranges never mix."""
+    return hashlib.sha1(repr(windows).encode("utf-8")).hexdigest()[:10]
+
+
 def catalog(src: Sources, windows: SplitWindows, language: str, content_type: str,
             stage_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """The training-window post catalogue, staged when a folder is given."""
     cat = ia.post_catalog(src.posts, windows.train, language, content_type)
-    return _stage(cat, stage_dir, f"{content_type}/{language}/catalog", overwrite)
+    return _stage(cat, stage_dir, f"{content_type}/{language}/{_range(windows)}/catalog", overwrite)
 
 
 def video_base_split(src: Sources, windows: SplitWindows, split: str, cat: DataFrame,
@@ -69,7 +75,7 @@ def video_base_table(src: Sources, windows: SplitWindows = SplitWindows(),
     parts = []
     for split in SPLITS:
         base = video_base_split(src, windows, split, cat, contexts)
-        parts.append(_stage(base, stage_dir, f"video/{language}/base_{split}", overwrite))
+        parts.append(_stage(base, stage_dir, f"video/{language}/{_range(windows)}/base_{split}", overwrite))
     return parts[0].unionByName(parts[1])
 
 
@@ -121,5 +127,5 @@ def image_base_table(src: Sources, windows: SplitWindows = SplitWindows(),
     parts = []
     for split in SPLITS:
         base = image_base_split(src, windows, split, cat, language)
-        parts.append(_stage(base, stage_dir, f"image/{language}/base_{split}", overwrite))
+        parts.append(_stage(base, stage_dir, f"image/{language}/{_range(windows)}/base_{split}", overwrite))
     return parts[0].unionByName(parts[1])

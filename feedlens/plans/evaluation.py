@@ -68,14 +68,17 @@ def context_ablation(test: DataFrame, vectors: DataFrame, model: str, vocabulary
                          "no_referrer_auc", "number_of_samples")
 
 
-def pair_predictions(a: DataFrame, b: DataFrame, keys: tuple[str, ...] = ("user_id", "post_id")) -> DataFrame:
+def pair_predictions(a: DataFrame, b: DataFrame, keys: tuple[str, ...] = ("user_id", "post_id"),
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Align two models' scored rows on their keys, keeping both labels and scores.
 
-    The number of paired rows is recorded through a named observation
-    (``paired_rows``) when the result is computed, without an extra job.
+    ``carry`` names further columns of ``a`` to keep. The numbers of rows before
+    and after pairing are recorded through named observations (``rows_a``,
+    ``rows_b``, ``paired_rows``) when the result is computed, without extra jobs.
     """
-    left = a.select(*keys, F.col("score").alias("score_a"), F.col("predicted_score").alias("predicted_a"))
-    right = b.select(*keys, F.col("score").alias("score_b"), F.col("predicted_score").alias("predicted_b"))
+    n = F.count(F.lit(1)).alias("n")
+    left = a.observe("rows_a", n).select(*keys, *carry, F.col("score").alias("score_a"), F.col("predicted_score").alias("predicted_a"))
+    right = b.observe("rows_b", n).select(*keys, F.col("score").alias("score_b"), F.col("predicted_score").alias("predicted_b"))
     paired = left.join(right, list(keys))
     return paired.observe("paired_rows", F.count(F.lit(1)).alias("n_paired"))
 

@@ -22,6 +22,7 @@ from feedlens.operators import dataset as ds
 from feedlens.operators import interactions as ia
 from feedlens.plans import base_tables as bt
 from feedlens.session import run_dir
+from feedlens.sources.stages import materialize
 from feedlens.sources.tables import Sources
 
 WINDOWS = SplitWindows()
@@ -36,7 +37,8 @@ STAGE_DIR_CONF = "spark.feedlens.stageDir"
 
 def stage_root(spark: SparkSession, root: str) -> str:
     """Stage folder for one input folder: stable when configured, else per run."""
-    digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    place = root if "://" in root else os.path.abspath(root)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     base = spark.conf.get(STAGE_DIR_CONF, None) or run_dir(spark)
     return os.path.join(base, digest)
 
@@ -250,9 +252,8 @@ def restrict_to_train(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    """Dense 1-based index of the filtered training features in binary string order."""
-    train, _ = _train_test(spark, root)
-    return ds.build_vocabulary(ds.support_filter(train, ds.SupportMinima()), "price_bucket")
+    """Dense 1-based index of the filtered training features in binary string order, written as a table."""
+    return datasets(spark, root).vocabulary
 
 
 def decode_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -457,7 +458,7 @@ def offline_report(spark: SparkSession, root: str) -> DataFrame:
     """Video is_like report row, also appended to this run's metrics table."""
     from feedlens.sources.delimited import append_report
 
-    row = _offline(spark, root, "video", "is_like", "price_bucket")
+    row = materialize(_offline(spark, root, "video", "is_like", "price_bucket"), "report")
     append_report(row, os.path.join(stage_root(spark, root), "reports", "offline"), new_file=False)
     return row
 
@@ -466,7 +467,7 @@ def image_offline_report(spark: SparkSession, root: str) -> DataFrame:
     """Image is_like report row, also appended to this run's metrics table."""
     from feedlens.sources.delimited import append_report
 
-    row = _offline(spark, root, "image", "is_like", "referrer")
+    row = materialize(_offline(spark, root, "image", "is_like", "referrer"), "report")
     append_report(row, os.path.join(stage_root(spark, root), "reports", "image_offline"),
                   new_file=False)
     return row
@@ -486,6 +487,36 @@ def multi_label_report(spark: SparkSession, root: str) -> DataFrame:
                              overwrite=True)
 
 
+def _trainer_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The trainer's scored test rows, identical rows counted once."""
+    return _src(spark, root).trainer_scores.distinct()
+
+
+def ndcg_whole_list(spark: SparkSession, root: str) -> DataFrame:
+    """NDCG of each user's whole list of test rows, for every model the trainer scored."""
+    from feedlens.operators.metrics import ndcg_whole_list as ndcg
+
+    return ndcg(_trainer_scores(spark, root), by=("model",))
+
+
+def pair_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of each model beside those of its twin without the context field, per (user, post).
+
+    The row counts before and after pairing are recorded by named observations.
+    """
+    from feedlens.plans.evaluation import pair_predictions as pair
+
+    scores = _trainer_scores(spark, root)
+    suffix = "_no_context"
+    twins = scores.where(F.col("model").endswith(suffix)) \
+        .withColumn("model", F.expr(f"left(model, length(model) - {len(suffix)})"))
+    paired = pair(scores, twins, ("model", "user_id", "post_id"), carry=("context",))
+    return paired.select("model", "user_id", "post_id", "context", F.col("score_a").alias("ref_score"),
+                         F.col("predicted_a").alias("ref_predicted_score"),
+                         F.col("score_b").alias("no_ref_score"),
+                         F.col("predicted_b").alias("no_ref_predicted_score"))
+
+
 def user_activity_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Ten buckets of rising training activity over the filtered users."""
     from feedlens.plans.evaluation import user_activity_buckets as buckets
@@ -498,8 +529,8 @@ def bucket_report(spark: SparkSession, root: str) -> DataFrame:
     from feedlens.plans.evaluation import bucket_report as report
     from feedlens.sources.delimited import append_report
 
-    rows = report(scored_test(spark, root), user_activity_buckets(spark, root), "price", "video",
-                  LANGUAGE, "like")
+    rows = materialize(report(scored_test(spark, root), user_activity_buckets(spark, root), "price", "video",
+                              LANGUAGE, "like"), "report")
     append_report(rows, os.path.join(stage_root(spark, root), "reports", "buckets"), new_file=False)
     return rows
 
@@ -514,8 +545,8 @@ def context_ablation_report(spark: SparkSession, root: str) -> DataFrame:
     without = datasets(spark, root, "image", "is_like", None)
     if not diff(with_ctx.vocabulary, without.vocabulary).isEmpty():
         raise ValueError("vocabularies with and without the referrer context disagree")
-    rows = context_ablation(with_ctx.test, model_vectors(spark, root), "image_like",
-                            with_ctx.vocabulary, "3_referrer_", LANGUAGE, "is_like")
+    rows = materialize(context_ablation(with_ctx.test, model_vectors(spark, root), "image_like",
+                                        with_ctx.vocabulary, "3_referrer_", LANGUAGE, "is_like"), "report")
     append_report(rows, os.path.join(stage_root(spark, root), "reports", "ablation"), new_file=False)
     return rows
 
@@ -590,8 +621,8 @@ def neighbour_report(spark: SparkSession, root: str, model: str = "video_vplay",
         .select("entity_id")
     chosen = sample(contexts, "entity_id", n).select(F.lit(model).alias("model"), "entity_id")
     pairs = similar(vectors, k, chosen)
-    report = pairs.select(F.lit(label).alias("label"), F.lit(LANGUAGE).alias("language"),
-                          "context", "similar_context", "cosine")
+    report = materialize(pairs.select(F.lit(label).alias("label"), F.lit(LANGUAGE).alias("language"),
+                                      "context", "similar_context", "cosine"), "report")
     export_delimited(report, os.path.join(stage_root(spark, root), "reports", "neighbours",
                                           model), single_file=True)
     return report
@@ -599,7 +630,7 @@ def neighbour_report(spark: SparkSession, root: str, model: str = "video_vplay",
 
 # ------------------------------------------------------------ interchange
 
-def export_delimited(spark: SparkSession, root: str, single_file: bool = True) -> DataFrame:
+def export_delimited(spark: SparkSession, root: str, single_file: bool = False) -> DataFrame:
     """Export the vocabulary as CSV with a header and read it back with its schema."""
     from feedlens.session import work_dir
     from feedlens.sources.delimited import export_delimited as export

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 
@@ -31,6 +31,8 @@ SCHEMAS: dict[str, StructType] = {
     "state_buckets": _schema(("state", S), ("country", S), ("location_bucket", S)),
     "ffm_vectors": _schema(("model", S), ("kind", S), ("entity_id", S), ("bias", D),
                            ("to_user", S), ("to_post", S), ("to_context", S)),
+    "trainer_scores": _schema(("model", S), ("user_id", S), ("post_id", S), ("context", S),
+                              ("score", IntegerType()), ("predicted_score", D)),
     "feed_requests": _schema(
         ("request_id", L), ("user_id", S), ("content_type", S), ("context", S),
         ("seen_posts", ArrayType(S, True)), ("op", S), ("normalize", B), ("ts", T),

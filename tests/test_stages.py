@@ -21,6 +21,27 @@ def test_committed_stage_is_reused_and_unfinished_rebuilt(spark):
     assert sorted(r.x for r in materialize_stage(first, folder, overwrite=True).collect()) == [1, 2]
 
 
+def _range_folder(stage):
+    """The folder of the only date range that has been staged."""
+    (name,) = os.listdir(os.path.join(stage, "video", "Hindi"))
+    return os.path.join(stage, "video", "Hindi", name)
+
+
+def test_date_ranges_in_one_folder_stay_apart(spark, sf_dir):
+    import datetime as dt
+
+    from feedlens.functions.time import SplitWindows
+    from feedlens.plans.base_tables import video_base_table
+    from feedlens.sources.tables import Sources
+
+    stage = tempfile.mkdtemp(prefix="feedlens-ranges-")
+    source = Sources(spark, sf_dir)
+    late = video_base_table(source, stage_dir=stage).count()
+    earlier = SplitWindows(end=SplitWindows().end - dt.timedelta(days=11))
+    alone = video_base_table(source, earlier).count()
+    assert video_base_table(source, earlier, stage_dir=stage).count() == alone != late
+
+
 def test_base_tables_resume_from_a_stable_folder(spark, sf_dir):
     from feedlens.functions.time import SplitWindows
     from feedlens.plans.base_tables import video_base_table
@@ -29,9 +50,9 @@ def test_base_tables_resume_from_a_stable_folder(spark, sf_dir):
     stage = tempfile.mkdtemp(prefix="feedlens-resume-")
     src = Sources(spark, sf_dir)
     full = video_base_table(src, SplitWindows(), "Hindi", stage).count()
-    test_stage = os.path.join(stage, "video", "Hindi", "base_test")
+    test_stage = os.path.join(_range_folder(stage), "base_test")
     os.remove(os.path.join(test_stage, "_SUCCESS"))
-    train_files = sorted(os.listdir(os.path.join(stage, "video", "Hindi", "base_train")))
+    train_files = sorted(os.listdir(os.path.join(_range_folder(stage), "base_train")))
     assert video_base_table(src, SplitWindows(), "Hindi", stage).count() == full
     assert is_complete(spark, test_stage)
-    assert sorted(os.listdir(os.path.join(stage, "video", "Hindi", "base_train"))) == train_files
+    assert sorted(os.listdir(os.path.join(_range_folder(stage), "base_train"))) == train_files
