@@ -1,9 +1,9 @@
 """Exact cosine neighbours between embeddings of one model.
 
-Vectors are L2-normalised once, then each task takes a block of query rows
-and multiplies it by the broadcast matrix of all candidates of the same
-model, keeping the k best per query (ties by id). Only k rows per query
-leave the task; the all-pairs product is never materialised as rows.
+Candidates are cut into blocks that fit in a task and queries are streamed past them
+a few hundred at a time (``blocks.py``). Each block gives its k best candidates per
+query (ties by id) and a window merges them, so the all-pairs product is never
+materialised as rows.
 """
 
 from __future__ import annotations
@@ -15,17 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField,
                                StructType)
 
-from feedlens.session import ship_package
-from feedlens.operators.ranking import spread
 from feedlens.functions.vectors import is_zero_vector
+from feedlens.operators.blocks import stream_past_blocks
+from feedlens.operators.ranking import top_indices
 
-# Largest candidate set held as one broadcast matrix; beyond it candidates
-# are searched in blocks of BLOCK_ENTITIES against batches of QUERY_BATCH.
-MAX_BROADCAST_ENTITIES = 500_000
-BLOCK_ENTITIES = 250_000
+# Candidates held by one task, and queries streamed past one copy of a block.
+BLOCK_ENTITIES = 50_000
 QUERY_BATCH = 20_000
-# Queries per task of the broadcast search (CPU-heavy per row).
-QUERIES_PER_TASK = 5_000
+# Queries multiplied at once: 200 x 50,000 cosines are 80 MB.
+QUERIES_AT_ONCE = 200
 
 NEIGHBOUR_SCHEMA = StructType([
     StructField("model", StringType()), StructField("entity_id", StringType()),
@@ -45,7 +43,6 @@ def _candidates(pdf: pd.DataFrame) -> dict:
 
 
 def nearest_neighbours(entities: DataFrame, queries: DataFrame | None = None, k: int = 10,
-                       max_broadcast: int = MAX_BROADCAST_ENTITIES,
                        block_size: int = BLOCK_ENTITIES) -> DataFrame:
     """Top-k cosine neighbours of each query among all entities of its model, itself included.
 
@@ -56,20 +53,17 @@ def nearest_neighbours(entities: DataFrame, queries: DataFrame | None = None, k:
     usable = entities.where(~is_zero_vector(F.col("vector"))).select("model", "entity_id", "vector")
     q = usable if queries is None else usable.join(queries.select("model", "entity_id"),
                                                    ["model", "entity_id"], "left_semi")
-    ship_package()
-    if usable.limit(max_broadcast + 1).count() > max_broadcast:
-        return _blocked_neighbours(usable, q, k, block_size)
-    bc = entities.sparkSession.sparkContext.broadcast(_candidates(usable.toPandas()))
-    q = spread(q, "entity_id", QUERIES_PER_TASK)
 
-    def kernel(batches):
-        c = bc.value
-        for pdf in batches:
-            out = _top_k_against(pdf, c, k)
-            if out is not None:
-                yield out
+    def score(batch: pd.DataFrame, candidates: dict):
+        for start in range(0, len(batch), QUERIES_AT_ONCE):
+            found = _top_k_against(batch.iloc[start:start + QUERIES_AT_ONCE], candidates, k)
+            if found is not None:
+                yield found
 
-    return q.mapInPandas(kernel, NEIGHBOUR_SCHEMA)
+    best = stream_past_blocks(usable, "entity_id", block_size, q, "entity_id", QUERY_BATCH, _candidates, score,
+                              NEIGHBOUR_SCHEMA)
+    w = Window.partitionBy("model", "entity_id").orderBy(F.col("cosine").desc(), F.col("neighbour_id"))
+    return best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def _top_k_against(queries: pd.DataFrame, cands: dict, k: int) -> pd.DataFrame | None:
@@ -81,51 +75,14 @@ def _top_k_against(queries: pd.DataFrame, cands: dict, k: int) -> pd.DataFrame |
         ids, mat = cands[model]
         vecs = np.stack(group["vector"].to_list()).astype(float)
         vecs = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
-        sims = vecs @ mat.T
-        kk = min(k, len(ids))
-        for qid, row in zip(group["entity_id"], sims):
-            # Candidates are sorted by id, so a stable sort on -cosine breaks
-            # ties by id.
-            order = np.argsort(-row, kind="stable")[:kk]
+        for qid, row in zip(group["entity_id"], vecs @ mat.T):
+            best = top_indices(row, k)
             out.append(pd.DataFrame({"model": model, "entity_id": qid,
-                                     "rank": np.arange(1, kk + 1, dtype=np.int32),
-                                     "neighbour_id": ids[order], "cosine": row[order]}))
+                                     "rank": np.arange(1, len(best) + 1, dtype=np.int32),
+                                     "neighbour_id": ids[best], "cosine": row[best]}))
     return pd.concat(out, ignore_index=True) if out else None
 
 
-def _blocked_neighbours(cands: DataFrame, queries: DataFrame, k: int, block_size: int) -> DataFrame:
-    """Neighbours when the candidates are too many to broadcast.
-
-    Candidates go to hash blocks and queries to batches; each (query batch,
-    candidate block) pair is one cogrouped task keeping its k best per
-    query; a window over at most (blocks x k) rows per query merges them.
-    """
-    n_cands, n_queries = cands.count(), queries.count()
-    blocks = max(1, -(-n_cands // block_size))
-    batches = max(1, -(-n_queries // QUERY_BATCH))
-    # Distinct column names on the two sides of the cogroup.
-    c = cands.select(F.col("model").alias("c_model"), F.col("entity_id").alias("c_id"),
-                     F.col("vector").alias("c_vector")) \
-        .withColumn("_cb", F.pmod(F.xxhash64("c_id"), F.lit(blocks))) \
-        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-    q = queries.withColumn("_qb", F.pmod(F.xxhash64("entity_id"), F.lit(batches))) \
-        .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def kernel(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        out = None
-        if not qpdf.empty and not cpdf.empty:
-            cpdf = cpdf.rename(columns={"c_model": "model", "c_id": "entity_id", "c_vector": "vector"})
-            out = _top_k_against(qpdf, _candidates(cpdf), k)
-        if out is None:
-            return pd.DataFrame({f.name: [] for f in NEIGHBOUR_SCHEMA.fields})
-        return out
-
-    partial = q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(kernel, NEIGHBOUR_SCHEMA)
-    w = Window.partitionBy("model", "entity_id").orderBy(F.col("cosine").desc(), F.col("neighbour_id"))
-    return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
-        .select("model", "entity_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "cosine")
-
-
 def similar_contexts(vectors: DataFrame, k: int = 10, queries: DataFrame | None = None,
                      **limits) -> DataFrame:
     """Each context's k most similar contexts of the same model by post-facing vector."""

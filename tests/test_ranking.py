@@ -178,7 +178,7 @@ def test_similarity_includes_self_first(spark):
     assert all(r["neighbour_ids"][0] == r["post_id"] and len(r["similarities"]) == 3 for r in posts)
 
 
-def test_blocked_path_equals_broadcast_path(spark):
+def test_several_blocks_give_the_rows_of_one(spark):
     models = rk.VIDEO_OBJECTIVES
     v = make_vectors(spark, list(models.values()))
     req = requests(spark)
@@ -187,14 +187,14 @@ def test_blocked_path_equals_broadcast_path(spark):
         return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect()),
                       key=repr)
 
-    small = dict(max_broadcast_posts=5, block_posts=7)
+    small = dict(block_posts=7)
     assert rows(rk.recommend(req, v, "video_like", k=5, **small)) == rows(rk.recommend(req, v, "video_like", k=5))
     assert rows(rk.score_catalog(req, v, "video_like", **small)) == rows(rk.score_catalog(req, v, "video_like"))
     assert rows(rk.rank_feed(req, v, models, k_each=4, k=6, **small)) == \
         rows(rk.rank_feed(req, v, models, k_each=4, k=6))
 
 
-def test_blocked_similarity_equals_broadcast(spark):
+def test_similarity_over_several_blocks_gives_the_rows_of_one(spark):
     v = make_vectors(spark, ["video_like", "video_fav"])
 
     def fix(x):
@@ -205,8 +205,8 @@ def test_blocked_similarity_equals_broadcast(spark):
     def rows(df):
         return sorted((tuple(fix(x) for x in r) for r in df.collect()), key=repr)
 
-    assert rows(similar_posts(v, k=4, max_broadcast=5, block_size=7)) == rows(similar_posts(v, k=4))
-    assert rows(similar_contexts(v, max_broadcast=1, block_size=2)) == rows(similar_contexts(v))
+    assert rows(similar_posts(v, k=4, block_size=7)) == rows(similar_posts(v, k=4))
+    assert rows(similar_contexts(v, block_size=2)) == rows(similar_contexts(v))
 
 
 def test_report_only_objective_supplies_candidates_but_is_not_blended(spark):
