@@ -112,3 +112,54 @@ def stack_reports(*reports: DataFrame) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+def score_parity(scores: DataFrame, vectors: DataFrame, tolerance: float) -> DataFrame:
+    """Per exported model, how far its recomputed scores are from the given ones.
+
+    ``scores`` has (model, user_id, post_id, context, predicted_score); models without
+    exported vectors are left out.
+    """
+    def entities(kind: str, key: str, names: dict[str, str]) -> DataFrame:
+        return vectors.where(F.col("kind") == kind).select(
+            "model", F.col("entity_id").alias(key), *[F.col(c).alias(name) for name, c in names.items()])
+
+    biases = vectors.where(F.col("kind") == "global").groupBy("model").agg(F.min("bias").alias("g"))
+    rows = scores.join(biases, "model") \
+        .join(entities("user", "user_id", {"w_user": "bias", "u_post": "to_post", "u_ctx": "to_context"}),
+              ["model", "user_id"], "left") \
+        .join(entities("post", "post_id", {"w_post": "bias", "p_user": "to_user", "p_ctx": "to_context"}),
+              ["model", "post_id"], "left") \
+        .join(entities("context", "context", {"w_ctx": "bias", "c_user": "to_user", "c_post": "to_post"}),
+              ["model", "context"], "left")
+    gap = F.abs(sigmoid(logit("instance")) - F.col("predicted_score"))
+    return rows.select("model", gap.alias("gap")).groupBy("model").agg(
+        F.count("gap").alias("n_compared"), F.count_if(F.col("gap").isNull()).alias("n_unmatched"),
+        F.max("gap").alias("max_abs_gap"), F.count_if(F.col("gap") > tolerance).alias("n_mismatch"))
+
+
+ENGAGED = ("Post Like", "Post Shared-V2", "Favourites")
+
+
+def feed_replay_report(requests: DataFrame, feed: DataFrame, engagements: DataFrame, posts: DataFrame) -> DataFrame:
+    """What a feed would have been worth: later engagements of each request's user that it holds.
+
+    A later post is one that the user liked, shared or saved after the request, had not
+    seen by then, and that has the request's content type. One row per request.
+    """
+    # A user engaged with a post after a request if the last time was after it.
+    last = engagements.where(F.col("name").isin(*ENGAGED)).groupBy("user_id", "post_id").agg(F.max("ts").alias("last"))
+    kinds = posts.select("post_id", F.col("compose_type").alias("content_type"))
+    later = requests.select("request_id", "user_id", "content_type", "seen_posts", "ts").join(last, "user_id") \
+        .where((F.col("last") > F.col("ts"))
+               & ~F.coalesce(F.array_contains("seen_posts", F.col("post_id")), F.lit(False))) \
+        .join(kinds, ["post_id", "content_type"], "left_semi") \
+        .select("request_id", "post_id", F.lit(None).cast("int").alias("rank"), F.lit(True).alias("later"))
+    both = feed.select("request_id", "post_id", "rank", F.lit(False).alias("later")).unionByName(later) \
+        .groupBy("request_id", "post_id").agg(F.min("rank").alias("rank"), F.max("later").alias("later"))
+    found = F.col("later") & F.col("rank").isNotNull()
+    counts = both.groupBy("request_id").agg(
+        F.count("rank").alias("feed_posts"), F.count_if("later").alias("later_posts"),
+        F.count_if(found).alias("found_posts"), F.min(F.when(found, F.col("rank"))).alias("best_rank"))
+    return requests.select("request_id", "content_type").join(counts, "request_id", "left") \
+        .fillna(0, ["feed_posts", "later_posts", "found_posts"])

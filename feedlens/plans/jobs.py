@@ -343,11 +343,15 @@ def coverage_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def model_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Valid parsed model vectors; invalid rows go to a quarantine table of this run."""
+    return _parsed_vectors(spark, root, "ffm_vectors", "model_vectors")
+
+
+def _parsed_vectors(spark: SparkSession, root: str, table: str, stage: str) -> DataFrame:
     from feedlens.operators.ffm import parse_model_vectors as parse
     from feedlens.sources.stages import materialize_stage
 
-    folder = os.path.join(stage_root(spark, root), "model_vectors")
-    valid, quarantine = parse(_src(spark, root).ffm_vectors)
+    folder = os.path.join(stage_root(spark, root), stage)
+    valid, quarantine = parse(getattr(_src(spark, root), table))
     materialize_stage(quarantine, os.path.join(folder, "quarantine"))
     return materialize_stage(valid, os.path.join(folder, "valid"))
 
@@ -767,53 +771,51 @@ def image_experiment(spark: SparkSession, root: str,
     return stack_reports(*parts)
 
 
-def score_parity(spark: SparkSession, root: str, tolerance: float = 1e-6) -> DataFrame:
-    """Trainer scores against scores recomputed from the written model text.
+def score_parity(spark: SparkSession, root: str, tolerance: float = 1e-5) -> DataFrame:
+    """The trainer's own scores against scores recomputed from each exported model.
 
-    One row: rows compared, rows present on one side only, the largest
-    absolute gap and the number of rows whose gap exceeds the tolerance.
+    One row per model: rows compared, rows without a score on either side, the largest
+    gap and the number of gaps beyond the tolerance (scores are printed to six decimals).
     """
-    from feedlens.operators.training import predict
-    from feedlens.sources.text_formats import read_model_text as read
-
-    data, model = trained(spark, root)
-    text = os.path.join(_run_folder(spark, root, "video", "is_like", "price_bucket"), "model_text")
-    params = read(spark, text) if _has_output(spark, text) else model.params
-    test = data.encoded.where(F.col("split") == "test")
-    ours = predict(test, params.select("mapping", "w", "v0", "v1", "v2"), 3) \
-        .select("user_id", "post_id", F.col("predicted_score").alias("recomputed"))
-    theirs = model.scored.select("user_id", "post_id", F.col("predicted_score").alias("trainer"))
-    both = ours.join(theirs, ["user_id", "post_id"], "full")
-    gap = F.abs(F.col("recomputed") - F.col("trainer"))
-    return both.agg(
-        F.count(gap).alias("n_compared"),
-        F.count_if(gap.isNull()).alias("n_unmatched"),
-        F.max(gap).alias("max_abs_gap"),
-        F.count_if(gap > F.lit(tolerance)).alias("n_mismatch"))
+    from feedlens.plans.evaluation import score_parity as parity
 
-
-def _has_output(spark: SparkSession, path: str) -> bool:
-    from feedlens.sources.stages import is_complete
-
-    return is_complete(spark, path)
+    return parity(_trainer_scores(spark, root), model_vectors(spark, root), tolerance)
 
 
 def rank_feed_with_signals(spark: SparkSession, root: str) -> DataFrame:
     """Six video objectives without context: like, share, fav, vplay, click and skip.
 
-    Skip supplies candidates and is reported but is not blended. Objectives
-    whose model is absent from the vectors are cold for every request.
+    Skip supplies candidates and is reported but is not blended.
     """
-    from feedlens.operators.ranking import rank_feed
+    from feedlens.operators.ranking import VIDEO_OBJECTIVES, rank_feed
 
-    objectives = {"like": "video_like", "share": "video_share", "fav": "video_fav",
-                  "vplay": "video_vplay", "click": "video_click", "skip": "video_skip"}
-    requests = _requests(spark, root, "video").withColumn("m_click", F.col("m_vplay")) \
-        .withColumn("c_click", F.col("c_vplay"))
-    return rank_feed(requests, model_vectors(spark, root), objectives, with_context=False,
+    vectors = model_vectors(spark, root).unionByName(
+        _parsed_vectors(spark, root, "signal_vectors", "signal_vectors"))
+    objectives = VIDEO_OBJECTIVES | {"click": "video_click", "skip": "video_skip"}
+    return rank_feed(_src(spark, root).signal_requests, vectors, objectives, with_context=False,
                      blended=("like", "share", "fav", "vplay", "click"))
 
 
+def feed_replay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per past request: size of its feed, posts engaged with afterwards, how many the feed holds and the best rank."""
+    from feedlens.plans.evaluation import feed_replay_report as replay
+
+    feeds = [f(spark, root).select("request_id", "post_id", "rank") for f in (rank_feed_video, rank_feed_image)]
+    source = _src(spark, root)
+    requests = source.feed_requests.where(F.col("content_type").isin("video", "image"))
+    return replay(requests, feeds[0].unionByName(feeds[1]), source.engagements, source.posts)
+
+
+def embedding_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every model's post and context embeddings, published as CSV files and read back."""
+    from feedlens.session import work_dir
+    from feedlens.sources.embedding_files import publish_embeddings, read_embeddings
+
+    folder = work_dir(spark, "embeddings")
+    publish_embeddings(model_vectors(spark, root), folder)
+    return read_embeddings(spark, folder)
+
+
 # Post minimum (rows, positives) for tables far smaller than production:
 # 1% of the production minimum of 5,000 rows and 100 positives.
 SCALED_POST_MINIMUM = (50, 5)

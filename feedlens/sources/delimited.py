@@ -9,8 +9,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feedlens.sources.stages import materialize
 
 # RFC 4180 style: quote only fields holding the separator, a quote or a line
-# break, and double embedded quotes.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
+# break, and double embedded quotes. Blanks around a value belong to it.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # On read, an unquoted empty field is NULL and a quoted one ("") the empty
 # string: the parser reports unquoted empties as the null marker, so the
 # marker must differ from the empty string.

@@ -38,7 +38,13 @@ SCHEMAS: dict[str, StructType] = {
         ("seen_posts", ArrayType(S, True)), ("op", S), ("normalize", B), ("ts", T),
         ("m_like", D), ("c_like", D), ("m_share", D), ("c_share", D), ("m_fav", D),
         ("c_fav", D), ("m_vplay", D), ("c_vplay", D), ("m_lpo", D), ("c_lpo", D)),
+    "signal_requests": _schema(
+        ("request_id", L), ("user_id", S), ("seen_posts", ArrayType(S, True)), ("op", S),
+        ("normalize", B), ("ts", T),
+        *[(f"{weight}_{objective}", D) for objective in ("like", "share", "fav", "vplay", "click", "skip")
+          for weight in ("m", "c")]),
 }
+SCHEMAS["signal_vectors"] = SCHEMAS["ffm_vectors"]
 
 
 def table_path(root: str, name: str) -> str:
