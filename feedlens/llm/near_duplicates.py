@@ -133,7 +133,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     difference = F.col("a.print").bitwiseXOR(F.col("b.print"))
     near = ((F.bit_count(difference) <= max_bits)
             & found_once(F.col("a.key"), F.col("a.place"), difference))
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.print") > F.col("b.print")) & near)
+    # each fingerprint has hundreds of keys, which size estimates miss: without the hint the keys may be broadcast
+    return (a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & (F.col("a.print") > F.col("b.print")) & near)
             .select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct())
 
 
