@@ -1,7 +1,6 @@
 """From raw logs to per-(user, post) interaction signals.
 
-Every log is reduced to one row per (user, post) before it is joined to
-anything else, and every pick of "the most frequent" or "the first" value is
+Logs meet tables of posts in joins that split hot posts, and every pick of "the most frequent" or "the first" value is
 an aggregate over an ordering key, so Spark combines partial results on the
 map side and a hot post or heavy user never lands whole in one task.
 """
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.expressions import mode_key, referrer_class, watch_threshold
 from feedlens.functions.time import SplitWindows, TimeWindow
+from feedlens.operators.joins import join_hot_key
 
 ENGAGEMENT_NAMES = {"is_like": "Post Like", "is_share": "Post Shared-V2", "is_fav": "Favourites"}
 MAX_PERCENTAGE = 100.0
@@ -62,13 +62,18 @@ def clean_plays(plays: DataFrame) -> DataFrame:
     )
 
 
-def _modal_value(df: DataFrame, key: str, value: str, keep_counts: bool = False) -> DataFrame:
+def _modal_value(df: DataFrame, key: str, value: str, keep_counts: bool = False,
+                 keys: DataFrame | None = None) -> DataFrame:
     """Most frequent ``value`` per ``key``; NULL counts as a value.
 
     Ties go to the smallest non-NULL value. Two partial aggregates: counts per
-    (key, value), then the minimum ordering key per key.
+    (key, value), then the minimum ordering key per key. With ``keys``, only keys
+    of that table stay; they are looked up for the counts, not for the rows, so
+    a hot key is small by then.
     """
     counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    if keys is not None:
+        counts = counts.join(keys.select(key), key, "left_semi")
     aggs = [F.min(mode_key(F.col("_n"), F.col(value))).alias("_best")]
     if keep_counts:
         aggs.append(F.sum("_n").alias("n_rows"))
@@ -104,8 +109,7 @@ def modal_duration(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``kept`` marks posts whose modal duration is at least 5 seconds.
     """
-    plays = cleaned.join(catalog.select("post_id"), "post_id", "left_semi")
-    modal = _modal_value(plays.select("post_id", "duration"), "post_id", "duration")
+    modal = _modal_value(cleaned.select("post_id", "duration"), "post_id", "duration", keys=catalog)
     kept = F.col("duration").isNotNull() & (F.col("duration") >= F.lit(MIN_DURATION))
     return modal.withColumn("kept", F.coalesce(kept, F.lit(False)))
 
@@ -113,7 +117,7 @@ def modal_duration(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
 def play_outcomes(cleaned: DataFrame, durations: DataFrame) -> DataFrame:
     """Per cleaned play of a kept post: watched seconds, replay, qualifying watch, skip."""
     kept = durations.where("kept").select("post_id", F.col("duration").alias("_d"))
-    plays = cleaned.drop("duration").join(kept, "post_id")
+    plays = join_hot_key(cleaned.drop("duration"), kept, "post_id", "user_id")
     d, r, p = F.col("_d"), F.col("repeat_count"), F.col("percentage")
     watched = d * (r + p / F.lit(100.0))
     replay = (r > 1) | ((r > 0) & (d * (p / F.lit(100.0)) > F.lit(1.0)))
@@ -136,7 +140,7 @@ def play_labels(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.sum(F.col("qualifies").cast("long")) == 1).alias("is_vp_succ2"),
         F.bool_or("skip").alias("is_vp_skip"),
     )
-    return pairs.join(catalog, "post_id").select(
+    return join_hot_key(pairs, catalog, "post_id", "user_id").select(
         "user_id", "post_id", "tag_id", "first_ts", "is_vp_succ", "is_vp_succ2", "is_vp_skip")
 
 
@@ -150,7 +154,7 @@ def engagement_flags(engagements: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A flag is NULL when every engagement name of the pair is NULL.
     """
-    rows = engagements.join(catalog, "post_id")
+    rows = join_hot_key(engagements, catalog, "post_id", "user_id")
     aggs = [F.bool_or(F.col("name") == F.lit(name)).alias(flag)
             for flag, name in ENGAGEMENT_NAMES.items()]
     pairs = rows.groupBy("user_id", "post_id", "tag_id").agg(*aggs, _first_referrer().alias("_first"))
@@ -161,7 +165,7 @@ def engagement_flags(engagements: DataFrame, catalog: DataFrame) -> DataFrame:
 def dedupe_views(views: DataFrame, catalog: DataFrame, language: str = "Hindi") -> DataFrame:
     """One row per (user, post) viewed in the language, with the first view's referrer class."""
     rows = views.where((F.col("lang") == F.lit(language)) & F.col("referrer").isNotNull())
-    pairs = rows.join(catalog, "post_id").groupBy("user_id", "post_id", "tag_id").agg(
+    pairs = join_hot_key(rows, catalog, "post_id", "user_id").groupBy("user_id", "post_id", "tag_id").agg(
         _first_referrer().alias("_first"))
     return pairs.select("user_id", "post_id", "tag_id",
                         referrer_class(F.col("_first.r")).alias("referrer"))
@@ -171,7 +175,7 @@ def popup_flags(popups: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per (user, post) whose likers popup opened, with the first referrer's class."""
     rows = popups.select(F.col("distinct_id").cast("string").alias("user_id"),
                          F.col("post_id").cast("string").alias("post_id"), "ts", "referrer")
-    pairs = rows.join(catalog, "post_id").groupBy("user_id", "post_id", "tag_id").agg(
+    pairs = join_hot_key(rows, catalog, "post_id", "user_id").groupBy("user_id", "post_id", "tag_id").agg(
         _first_referrer().alias("_first"))
     return pairs.select("user_id", "post_id", "tag_id",
                         referrer_class(F.col("_first.r")).alias("referrer"),
