@@ -63,7 +63,9 @@ def largest_share(df) -> float:
 
 
 def test_events_of_one_hot_post_are_split_between_tasks(spark, without_broadcasts):
-    users = spark.range(4000).select(F.concat(F.lit("u"), "id").alias("user_id"), F.lit("hot").alias("post_id"),
+    # the optimiser must not see that the post is a constant, or it drops the key from the join
+    hot = F.when(F.col("id") >= 0, "hot").alias("post_id")
+    users = spark.range(4000).select(F.concat(F.lit("u"), "id").alias("user_id"), hot,
                                      F.lit(dt.datetime(2024, 4, 1)).alias("ts"))
     catalog = spark.createDataFrame([("hot", "t"), ("other", "t")], "post_id string, tag_id string")
     durations = spark.createDataFrame([("hot", 20.0, True)], "post_id string, duration double, kept boolean")
