@@ -1,13 +1,11 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over the words that
-tell toxic from other examples apart (a chi-squared test on a bounded labelled
-sample; document frequencies come from the whole corpus). The examples stand in an
-inverted index whose postings are cut into blocks, each with its largest weight for
-every word. A search visits blocks in the order of the score they could reach and
-stops when no block left can enter the nearest ones, so it is exact. The neighbours'
-labels, weighted by closeness, are calibrated on the examples themselves, each
-searched without its own entry.
+Texts are compared by the exact cosine of their TF-IDF vectors over all words of a bounded
+labelled sample (document frequencies come from the whole corpus). Words that tell toxic from
+other examples apart, by a chi-squared test, weigh more. The examples stand in an inverted index,
+in which the most common words have a dense row each, so a group of texts meets them in one matrix
+product. The neighbours' labels, weighted by closeness, are calibrated on the examples themselves,
+each searched without its own entry.
 """
 
 from __future__ import annotations
@@ -17,120 +15,118 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
 from feedlens.llm.tables import (MAX_LABELLED_ROWS, add_columns, free_name, id_remainder,
-                                 labelled_sample, read_table, share)
+                                 labelled_sample, read_table)
 from feedlens.sources.stages import materialize
 
 WORD = re.compile(r"\w+")
-MAX_WORDS = 1024       # largest vocabulary of the index
-MIN_CHI_SQUARED = 25.0
-MIN_EXAMPLES = 3       # examples that a word of the vocabulary occurs in, at least
+CHANCE = 8.0           # chi-squared up to which a word has its plain weight; above, it grows in proportion
 NEIGHBOURS = 15
-BLOCK = 512            # examples in a block of postings
+COMMON = 512           # words with a dense row in the index
+GROUP = 64             # texts in a matrix product
 CLOSE = 0.05           # added to a distance before it weighs a vote
 
 
-def word_counts(text: str | None, vocabulary: dict[str, int]) -> Counter:
-    words = WORD.findall(text.lower()) if text else ()
-    return Counter([vocabulary[w] for w in words if w in vocabulary])
+def split_words(text: str | None) -> list[str]:
+    return WORD.findall(text.lower()) if text else []
 
 
-def telling_words(sample: DataFrame, max_words: int = MAX_WORDS) -> list[str]:
-    """Words whose presence depends most on the label, by a chi-squared test."""
+def example_words(sample: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All words of the examples, most common first, with their numbers of other and toxic examples."""
     def presence(batches):
         counts = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
-                counts[int(label)].update(set(WORD.findall(text.lower())))
+                counts[int(label)].update(set(split_words(text)))
         words = list(counts[0] | counts[1])
         yield pd.DataFrame({"word": words, "other": [counts[0][w] for w in words],
                             "toxic": [counts[1][w] for w in words]})
 
-    sizes = {r["label"]: float(r["count"]) for r in sample.groupBy("label").count().collect()}
-    n1, n0 = sizes.get(1, 0.0), sizes.get(0, 0.0)
-    if not n1 or not n0:
-        return []
-    counts = (sample.select("text", "label").mapInPandas(presence, "word string, other long, toxic long")
-              .groupBy("word").agg(F.sum("other").cast("double").alias("b"),
-                                   F.sum("toxic").cast("double").alias("a")))
-    a, b = F.col("a"), F.col("b")
-    chi = (n1 + n0) * F.pow(a * (n0 - b) - b * (n1 - a), 2) / (n1 * n0 * (a + b) * (n1 + n0 - a - b))
-    rows = (counts.filter((a + b >= MIN_EXAMPLES) & (a + b < n1 + n0))
-            .withColumn("chi", chi).filter(F.col("chi") >= MIN_CHI_SQUARED)
-            .orderBy(F.desc("chi"), "word").limit(max_words).collect())
-    return sorted(r["word"] for r in rows)
-
-
-def inverse_frequencies(documents: DataFrame, words: list[str]) -> np.ndarray:
-    """Smoothed inverse document frequency of each word over all documents."""
-    shared = share(documents.sparkSession, {w: i for i, w in enumerate(words)})
+    found = (sample.select("text", "label").mapInPandas(presence, "word string, other long, toxic long")
+             .groupBy("word").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
+             .withColumn("examples", F.col("other") + F.col("toxic"))
+             .toArrow().sort_by([("examples", "descending"), ("word", "ascending")]))
+    return found["word"].to_pylist(), found["other"].to_numpy().astype(float), found["toxic"].to_numpy().astype(float)
+
+
+def telling_factors(other: np.ndarray, toxic: np.ndarray, others: int, toxics: int) -> np.ndarray:
+    """What multiplies each word's weight: 1, or more if its presence depends on the label beyond chance."""
+    rows, having = others + toxics, other + toxic
+    surplus = np.maximum(np.abs(toxic * (others - other) - other * (toxics - toxic)) - rows / 2, 0)
+    chi = rows * surplus ** 2 / np.maximum(float(others) * toxics * having * (rows - having), 1)
+    return np.maximum(chi / CHANCE, 1)
 
+
+def inverse_frequencies(documents: DataFrame, vocabulary: Broadcast, words: int) -> np.ndarray:
+    """Smoothed inverse document frequency of each word over all documents."""
     def count(batches):
-        vocabulary, found = shared(), Counter()
+        number, found, rows = vocabulary.value.get, Counter(), 0
         for batch in batches:
-            found[-1] += len(batch)
+            rows += len(batch)
             for text in batch["text"]:
-                found.update(word_counts(text, vocabulary).keys())
-        yield pd.DataFrame({"word": list(found), "documents": list(found.values())})
+                found.update(set(map(number, split_words(text))))
+        found[None] = rows
+        yield pd.DataFrame({"word": [-1 if w is None else w for w in found], "documents": list(found.values())})
 
     rows = (documents.select("text").mapInPandas(count, "word int, documents long")
-            .groupBy("word").agg(F.sum("documents").alias("documents")).collect())
-    counts = {r["word"]: r["documents"] for r in rows}
-    return np.array([np.log((1 + counts.get(-1, 0)) / (1 + counts.get(i, 0))) + 1
-                     for i in range(len(words))])
-
-
-def weigh(counts: Counter, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words and weights of a unit TF-IDF vector with dampened term counts."""
-    words = np.array(sorted(counts), np.int64)
-    weights = idf[words] * (1 + np.log([counts[w] for w in words]))
-    return words, weights / np.linalg.norm(weights)
-
-
-class BlockMaxIndex:
-    """Postings of the examples' vectors, cut into blocks of examples with their largest weights.
-
-    Examples that share their heaviest word should stand together, which keeps the
-    blocks' bounds tight.
-    """
-
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], words: int):
-        self.words, self.blocks = words, -(-len(vectors) // BLOCK)
-        owner = np.repeat(np.arange(len(vectors)), [len(w) for w, _ in vectors])
-        self.word = np.concatenate([w for w, _ in vectors])
-        self.weight = np.concatenate([v for _, v in vectors])
-        self.place = owner % BLOCK
-        self.starts = np.searchsorted(owner, np.arange(self.blocks + 1) * BLOCK)
-        self.largest = np.zeros((words, self.blocks))
-        np.maximum.at(self.largest, (self.word, owner // BLOCK), self.weight)
-
-    def nearest(self, words: np.ndarray, weights: np.ndarray, k: int,
-                without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples with the highest cosines above 0 (ties: first examples) and the cosines."""
-        query = np.zeros(self.words)
-        query[words] = weights
-        bounds = weights @ self.largest[words]
-        order = np.argsort(-bounds, kind="stable")
-        ids, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in order:
-            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
-                break
-            s, e = self.starts[block:block + 2]
-            scores = np.bincount(self.place[s:e], query[self.word[s:e]] * self.weight[s:e], BLOCK)
-            if 0 <= without - block * BLOCK < BLOCK:
-                scores[without - block * BLOCK] = 0
-            found = np.flatnonzero((scores > 0) & (scores >= least - 1e-9))
-            if len(found):
-                ids = np.r_[ids, found + block * BLOCK]
-                cosines = np.r_[cosines, np.round(scores[found], 9)]
-                best = np.lexsort((ids, -cosines))[:k]
-                ids, cosines = ids[best], cosines[best]
-                least = cosines[-1] if len(ids) == k else 0.0
-        return ids, cosines
+            .groupBy("word").agg(F.sum("documents").alias("documents")).toArrow())
+    counts = np.zeros(words + 1)  # the last place, -1, has the number of documents
+    counts[rows["word"].to_numpy()] = rows["documents"].to_numpy()
+    return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
+
+
+def weigh(text: str | None, vocabulary: dict[str, int], factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words and weights of a text's unit TF-IDF vector with dampened term counts."""
+    counts = Counter(map(vocabulary.get, split_words(text)))
+    counts.pop(None, None)
+    words = np.fromiter(counts, np.int64, len(counts))
+    times = np.fromiter(counts.values(), float, len(counts))
+    order = np.argsort(words)
+    words, weights = words[order], factors[words[order]] * (1 + np.log(times[order]))
+    return words, weights / np.linalg.norm(weights) if len(words) else weights
+
+
+class ExampleIndex:
+    """Postings of the examples' vectors by word; word w has those from starts[w] to starts[w + 1]."""
+
+    def __init__(self, starts: np.ndarray, places: np.ndarray, weights: np.ndarray, examples: int):
+        self.examples, self.common = examples, np.zeros((min(COMMON, len(starts) - 1), examples), np.float32)
+        cut = starts[len(self.common)]
+        self.common[np.repeat(np.arange(len(self.common)), np.diff(starts[:len(self.common) + 1])), places[:cut]] = weights[:cut]
+        self.starts, self.places, self.weights = starts, places, weights
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int,
+                without: list[slice] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the k examples with the highest cosines above 0 (ties: first examples) and the cosines.
+
+        ``without`` names the examples that each vector must not find.
+        """
+        found = []
+        for a in range(0, len(vectors), GROUP):
+            group = vectors[a:a + GROUP]
+            cuts = [np.searchsorted(words, len(self.common)) for words, _ in group]
+            query = np.zeros((len(group), len(self.common)), np.float32)
+            for row, (words, weights), cut in zip(query, group, cuts):
+                row[words[:cut]] = weights[:cut]
+            for i, (row, (words, weights), cut) in enumerate(zip(query @ self.common, group, cuts), a):
+                first, size = self.starts[words[cut:]], self.starts[words[cut:] + 1] - self.starts[words[cut:]]
+                at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                rare = np.bincount(self.places[at], np.repeat(weights[cut:], size) * self.weights[at], self.examples)
+                rough = row + rare
+                if without:
+                    rough[without[i]] = 0
+                least = np.partition(rough, -k)[-k] if k < self.examples else 0
+                near = np.flatnonzero((rough > 0) & (rough >= least - 1e-5))
+                # the product has single precision; what may be among the nearest is summed again in double
+                cosines = np.round(rare[near] + weights[:cut] @ self.common[words[:cut, None], near].astype(float), 9)
+                best = np.lexsort((near, -cosines))[:k]
+                found.append((near[best], cosines[best]))
+        return found
 
 
 def vote(labels: np.ndarray, cosines: np.ndarray, base: float) -> float:
@@ -146,55 +142,72 @@ def log_odds(share_: np.ndarray) -> np.ndarray:
 
 
 def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from vote to probability (Newton's method)."""
+    """Slope and offset of the logistic curve from vote to probability (Newton's method, damped)."""
     x = np.stack([log_odds(votes), np.ones(len(votes))], axis=1)
-    beta = np.array([1.0, 0.0])
-    for _ in range(25):
+    start = np.array([1.0, 0.0])
+
+    def loss(beta: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * labels) * (x @ beta)).sum() + 0.05 * ((beta - start) ** 2).sum()
+
+    beta = start
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        pull = x.T @ (labels - p) - 0.1 * (beta - [1, 0])
-        beta = beta + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), pull)
+        pull = x.T @ (labels - p) - 0.1 * (beta - start)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), pull)
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        beta = beta + step
     return max(float(beta[0]), 1e-3), float(beta[1])
 
 
 def train(documents: DataFrame, sample: DataFrame) -> dict:
     """The index over the labelled ``sample`` and the calibration of its votes.
 
-    The sample is bounded, and so are the vectors that reach the driver: they hold
-    words of the vocabulary only. Without examples of both classes every text gets
-    the share of toxic examples (0 without any).
+    The sample is bounded, and so are its words and vectors, which reach the driver.
+    Without examples of both classes every text gets the share of toxic examples (0
+    without any).
     """
-    sample = materialize(sample.filter(F.col("text").isNotNull()), "examples")
-    words = telling_words(sample)
-    idf = inverse_frequencies(documents, words) if words else np.zeros(0)
-    vocabulary = {w: i for i, w in enumerate(words)}
-    shared = share(documents.sparkSession, vocabulary)
+    context = documents.sparkSession.sparkContext
+    sample = materialize(sample.filter(F.col("text").isNotNull())
+                         .select(F.col("doc_id").cast("string").alias("doc_id"), "text", "label").repartition(32), "examples")
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    others, toxics = sizes.get(0, 0), sizes.get(1, 0)
+    model = {"base": toxics / max(others + toxics, 1), "index": None}
+    words, other, toxic = example_words(sample) if others and toxics else ([], None, None)
+    if not words:
+        return model
+    vocabulary = context.broadcast({w: i for i, w in enumerate(words)})
+    factors = inverse_frequencies(documents, vocabulary, len(words)) * telling_factors(other, toxic, others, toxics)
+    weights_of = context.broadcast(factors)
 
     def vectors(batches):
-        own = shared()
         for batch in batches:
-            counts = [word_counts(t, own) for t in batch["text"]]
+            found = [weigh(t, vocabulary.value, weights_of.value) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
-                                "words": [list(c) for c in counts],
-                                "counts": [list(c.values()) for c in counts]})
-
-    rows = (sample.select(F.col("doc_id").cast("string").alias("doc_id"), "text", "label")
-            .mapInPandas(vectors, "doc_id string, label int, words array<int>, counts array<int>")
-            .collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["label"]))
-    filled, bare = [r for r in rows if r["words"]], [r["label"] for r in rows if not r["words"]]
-    base = float(np.mean(bare)) if bare else float(np.mean([r["label"] for r in rows] or [0]))
-    model = {"vocabulary": vocabulary, "idf": idf, "base": base, "index": None, "curve": None}
-    if filled:
-        pairs = [(weigh(Counter(dict(zip(r["words"], r["counts"]))), idf), r) for r in filled]
-        pairs.sort(key=lambda p: (p[0][0][p[0][1].argmax()], -p[0][1].max()))
-        each, filled = [p[0] for p in pairs], [p[1] for p in pairs]
-        labels = np.array([r["label"] for r in filled], float)
-        index = BlockMaxIndex(each, len(words))
-        found = [index.nearest(w, v, NEIGHBOURS, without=i) for i, (w, v) in enumerate(each)]
-        votes = np.array([vote(labels[i], c, base) for i, c in found])
-        model |= {"index": index, "labels": labels, "ids": [r["doc_id"] for r in filled],
-                  "curve": calibrate(votes, labels)}
-    return model
+                                "words": [w.astype("<i4").tobytes() for w, _ in found],
+                                "weights": [v.astype("<f4").tobytes() for _, v in found]})
+
+    rows = (sample.mapInPandas(vectors, "doc_id string, label int, words binary, weights binary").toArrow()
+            .sort_by([(c, "ascending") for c in ("doc_id", "label", "words")]))
+    ids, labels = np.array(rows["doc_id"].to_pylist()), rows["label"].to_numpy().astype(float)
+    word = np.frombuffer(b"".join(rows["words"].to_pylist()), "<i4")
+    weight = np.frombuffer(b"".join(rows["weights"].to_pylist()), "<f4")
+    place = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), [len(w) // 4 for w in rows["words"].to_pylist()])
+    order = np.argsort(word, kind="stable")
+    starts = np.r_[0, np.cumsum(np.bincount(word, minlength=len(words)))]
+    index = context.broadcast((starts, place[order], weight[order], ids, labels))
+    model |= {"vocabulary": vocabulary, "factors": weights_of, "index": index}
+
+    def votes(batches):
+        *postings, ids, labels = index.value
+        search = ExampleIndex(*postings, len(ids))
+        for batch in batches:
+            own = [slice(*(np.searchsorted(ids, i, side) for side in ("left", "right"))) for i in batch["doc_id"]]
+            found = search.nearest([weigh(t, vocabulary.value, weights_of.value) for t in batch["text"]], NEIGHBOURS, own)
+            yield pd.DataFrame({"vote": [vote(labels[i], c, model["base"]) for i, c in found], "label": batch["label"]})
+
+    rows = sample.mapInPandas(votes, "vote double, label int").toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
+    return model | {"curve": calibrate(rows["vote"].to_numpy(), rows["label"].to_numpy().astype(float))}
 
 
 def with_toxicity(df: DataFrame, model: dict, text: str = "text", output: str = "score",
@@ -202,25 +215,22 @@ def with_toxicity(df: DataFrame, model: dict, text: str = "text", output: str =
     """``df`` with the probability that each whole text is toxic and its nearest examples.
 
     ``evidence`` holds up to three ids of examples, nearest first. Null and empty
-    texts, like all texts without a word of the vocabulary, get the share of toxic
-    examples among those that have none either. Columns of these names are replaced.
+    texts, like all texts without a word of any example, get the share of toxic
+    examples. Columns of these names are replaced.
     """
-    shared = share(df.sparkSession, model)
-
     def kernel():
-        own = shared()
+        if model["index"] is None:
+            return lambda texts: [np.full(len(texts), model["base"]), [[] for _ in texts]]
+        *postings, ids, labels = model["index"].value
+        search, vocabulary, factors = ExampleIndex(*postings, len(ids)), model["vocabulary"].value, model["factors"].value
+        slope, offset = model["curve"]
 
         def scores(texts: list) -> list:
-            out, near = np.full(len(texts), own["base"]), [[] for _ in texts]
-            for i, t in enumerate(texts):
-                counts = word_counts(t, own["vocabulary"]) if own["index"] else None
-                if counts:
-                    ids, cosines = own["index"].nearest(*weigh(counts, own["idf"]), NEIGHBOURS)
-                    slope, offset = own["curve"]
-                    z = slope * log_odds(vote(own["labels"][ids], cosines, own["base"])) + offset
-                    out[i] = 1 / (1 + np.exp(-z))
-                    near[i] = [own["ids"][k] for k in ids[:3]]
-            return [out, near]
+            found = search.nearest([weigh(t, vocabulary, factors) for t in texts], NEIGHBOURS)
+            votes = np.array([vote(labels[i], c, model["base"]) for i, c in found])
+            out = 1 / (1 + np.exp(-(slope * log_odds(votes) + offset)))
+            out[[len(i) == 0 for i, _ in found]] = model["base"]
+            return [out, [ids[i[:3]].tolist() for i, _ in found]]
         return scores
 
     return add_columns(df, text, [StructField(output, DoubleType()),

@@ -182,6 +182,39 @@ def test_held_out_labels_are_predicted(spark, sf_dir, job, label, fold):
     assert len(rows) > 50 and sum(r[0] == r[1] for r in rows) / len(rows) >= fold
 
 
+def test_toxicity_compares_all_words_of_the_examples(spark):
+    # made up: 60 labelled texts of which two toxic ones share no word with any other
+    rows = [(i, sentence(20) + (" vile filth" if i % 6 == 0 else ""), int(i % 6 == 0)) for i in range(58)]
+    rows += [(58, "zorg blat quix", 1), (59, "wumm fnord yelp", 1)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.train(examples.select("doc_id", "text"), examples)
+    texts = [(0, rows[58][1]), (1, "Yelp! fnord, wumm"), (2, rows[1][1]), (3, "unheard"), (4, None)]
+    got = sorted(toxicity.with_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model).collect())
+    assert [r["evidence"][:1] for r in got] == [["58"], ["59"], ["1"], [], []]
+    assert min(got[0]["score"], got[1]["score"]) > 0.3 > got[2]["score"]
+    assert got[3]["score"] == got[4]["score"] == pytest.approx(12 / 60)
+
+
+def test_nearest_examples_match_brute_force():
+    rng = np.random.default_rng(2)
+    table = np.where(rng.random((300, 900)) < 0.05, rng.random((300, 900)), 0).astype(np.float32)
+    table[7] = table[5]  # a tie
+    word, place = np.nonzero(table.T)
+    index = toxicity.ExampleIndex(np.searchsorted(word, np.arange(901)), place, table.T[word, place], 300)
+    vectors = [(np.flatnonzero(row), row[row > 0].astype(float)) for row in table[:100]]
+    cosines = np.round(table[:100].astype(float) @ table.T.astype(float), 9)
+    cosines[np.arange(100), np.arange(100)] = 0
+    for row, (ids, found) in zip(cosines, index.nearest(vectors, 15, [slice(i, i + 1) for i in range(100)]), strict=True):
+        best = np.lexsort((np.arange(300), -row))[:15]
+        assert ids.tolist() == best.tolist() and np.allclose(found, row[best])
+
+
+def test_separable_votes_are_calibrated():
+    votes, labels = np.repeat([0.001, 0.9], [250, 40]), np.repeat([0.0, 1.0], [250, 40])
+    slope, offset = toxicity.calibrate(votes, labels)
+    assert ((slope * toxicity.log_odds(votes) + offset > 0) == (labels > 0)).all()
+
+
 def test_held_out_languages_are_predicted(spark, sf_dir):
     found = language.document_languages(spark, sf_dir).filter("held_out")
     rows = found.join(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang"), "doc_id").collect()
