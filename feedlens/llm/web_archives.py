@@ -25,7 +25,7 @@ from feedlens.sources.stages import materialize
 
 ROLL_BYTES = 64_000_000   # an archive that has reached this size is closed
 CHUNK = 1 << 16
-START = re.compile(rb"\x1f\x8b\x08|(?:(?<=\n)|\A)WARC/\d")
+START = re.compile(rb"\x1f\x8b\x08|WARC/\d")
 HEAD_END = b"\r\n\r\n"
 LONGEST_HEAD = 1 << 20
 
@@ -166,12 +166,11 @@ class Archive:
     def next_start(self, offset: int) -> int:
         """The next place from ``offset`` on that looks like the start of a record, or the end."""
         while offset < self.size:
-            before = max(offset - 1, 0)  # a version line follows a line end
-            chunk = self.read(before, CHUNK + 8)
-            for found in START.finditer(chunk):
-                if before + found.start() >= offset:
-                    return before + found.start()
-            offset = max(before + len(chunk) - 6, offset + 1)
+            chunk = self.read(offset, CHUNK)
+            found = START.search(chunk)
+            if found:
+                return offset + found.start()
+            offset = max(offset + len(chunk) - 5, offset + 1)  # a start may lie across the chunk's end
         return self.size
 
     def records(self) -> Iterator[tuple[int, int, dict | None, bytes | str]]:

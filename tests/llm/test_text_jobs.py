@@ -175,6 +175,19 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert gaps == [(0, 4), (starts[2], starts[3]), (starts[4], starts[5])]
 
 
+def test_uncompressed_archives_lose_only_the_damaged_records(spark, tmp_path):
+    # an archive that is damaged on purpose: one record cut in the middle of a line, one with a wrong last byte
+    records = [web_archives.record(str(i), "u", b"page %d " % i * 40, None) for i in range(6)]
+    records[1] = records[1][:-30]
+    records[3] = records[3][:-1] + b"?"
+    path = tmp_path / "damaged.warc"
+    path.write_bytes(b"".join(records))
+    rows = web_archives.read_archives(spark.createDataFrame([(str(path),)], "path string")).collect()
+    assert [r["record_id"] for r in rows if r["problem"] is None] == [f"<urn:page:{i}>" for i in (0, 2, 4, 5)]
+    starts = np.cumsum([0] + [len(r) for r in records])
+    assert [(r["start"], r["end"]) for r in rows if r["problem"]] == [(starts[1], starts[2]), (starts[3], starts[4])]
+
+
 @pytest.mark.parametrize("job, label, fold", [(quality.quality_scores, "quality", 0.95), (toxicity.toxicity_scores, "toxic", 0.9)])
 def test_held_out_labels_are_predicted(spark, sf_dir, job, label, fold):
     scores = job(spark, sf_dir).filter("held_out").join(spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id")
