@@ -17,23 +17,28 @@ from feedlens.sources.stages import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep documents of good quality, as the folder's labels mark it; without labels, all."""
     return quality.keep_good_texts(docs, read_table(spark, folder, "labels"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep harmless documents, as the folder's labels mark them."""
     return toxicity.keep_harmless_texts(docs, read_table(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
     return near_duplicates.keep_one_of_each_group(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep documents without any passage of the folder's benchmark."""
     return decontamination.keep_uncontaminated(docs, read_table(spark, folder, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return tokenization.token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token ids of every document: doc_id, n_tokens, token_ids and digests of the ids and the decoded text."""
+    return tokenization.document_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

@@ -115,18 +115,25 @@ def _is_fit(data: bytes, at: int) -> bool:
     return _is_character(data, at) and b"'" not in data[max(at - LONGEST_CONTRACTION + 1, 0):at + 1]
 
 
-def with_byte_tokens(df: DataFrame, ranks: dict[bytes, int], text: str = "text", output: str = "token_ids") -> DataFrame:
+def with_byte_tokens(df: DataFrame, ranks: dict[bytes, int], text: str = "text", output: str = "token_ids",
+                     decoded: str | None = None) -> DataFrame:
     """``df`` with the token ids of each whole text as an array of integers.
 
-    Null and empty texts have no tokens. A column of that name is replaced.
+    ``decoded`` names a further column for the bytes that these ids give back, as a check of the round trip.
+    Null and empty texts have no tokens. Columns of these names are replaced.
     """
     shared = share(df.sparkSession, ranks)
 
     def kernel():
         tokenizer = TreeTokenizer(shared())
-        return lambda texts: [[tokenizer.encode(t) for t in texts]]
 
-    return add_columns(df, text, [StructField(output, ArrayType(IntegerType()))], kernel)
+        def encode(texts: list) -> list:
+            ids = [tokenizer.encode(t) for t in texts]
+            return [ids, [tokenizer.decode(i) for i in ids]] if decoded else [ids]
+        return encode
+
+    fields = [StructField(output, ArrayType(IntegerType()))] + ([StructField(decoded, BinaryType())] if decoded else [])
+    return add_columns(df, text, fields, kernel)
 
 
 def with_decoded_bytes(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -152,9 +159,8 @@ def byte_tokenized_documents(spark: SparkSession, folder: str, ranks_path: str |
     """
     with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = read_ranks(file.read())
-    encoded = with_byte_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    digests = encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                             F.sha2(listed.cast("binary"), 256).alias("ids_sha256"))
-    return with_decoded_bytes(digests, ranks).select("doc_id", "n_tokens", "ids_sha256",
-                                                     F.sha2("decoded", 256).alias("decoded_sha256"))
+    return with_byte_tokens(documents, ranks, decoded="decoded").select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import free_name, read_table
+from feedlens.llm.tables import free_name, read_table, with_place
 from feedlens.sources.stages import materialize
 
 WINDOW_WORDS = 10
@@ -33,8 +33,11 @@ def words_of(text: Column) -> Column:
 
 
 def item_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Distinct (item_id, window) with ``size`` consecutive words; a shorter item is one window."""
-    words = benchmark.filter(F.col("item_id").isNotNull()).select("item_id", words_of(F.col("text")).alias("words"))
+    """Distinct (item_id, window) with ``size`` consecutive words; a shorter item is one window.
+
+    An item without an id has windows like any other.
+    """
+    words = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
     return (words.filter(F.size("words") > 0)
             .select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, size))).alias("window"))
@@ -65,11 +68,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
 
     Returns two tables with a ``row`` number for each row of ``documents`` (repeated
     rows and null ids keep their own): (row, doc_id, n_words, n_hit) for all rows, and the
-    distinct (row, item_id) pairs. A null or empty text has no words. Items without
+    distinct (row, item_id) pairs, which leave out items without an id. A null or empty text has no words. Items without
     words match nothing.
     """
     corpus = materialize(
-        documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
+        with_place(documents.select("doc_id", "text"), "row").select("row", "doc_id", words_of(F.col("text")).alias("words"))
         .withColumn("n_words", F.size("words").cast("long")), "words")
     windows = materialize(item_windows(benchmark), "windows")
     distinct = windows.select("window").distinct()
@@ -88,20 +91,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
                .groupBy("row").agg(F.sum("new").alias("n_hit")))
     counts = (corpus.select("row", "doc_id", "n_words").join(covered, "row", "left")
               .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("long")))
-    items = found.select("row", "window").distinct().join(windows, "window").select("row", "item_id").distinct()
+    items = found.select("row", "window").distinct().join(windows, "window").select("row", "item_id")
+    items = items.filter(F.col("item_id").isNotNull()).distinct()
     return counts, items
 
 
 def keep_uncontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark window, with their columns.
-
-    ``documents`` must be a table whose rows are read in the same order each time.
-    """
+    """The documents that hold no benchmark window, with their columns; null and empty texts stay."""
     row = free_name(documents, "row")
+    documents = with_place(documents, row)
     counts, _ = contamination(documents, benchmark)
     hit = counts.filter("n_hit > 0").select(F.col("row").alias(row))
-    return (documents.withColumn(row, F.monotonically_increasing_id())
-            .join(hit, row, "left_anti").select(*documents.columns))
+    return documents.join(hit, row, "left_anti").drop(row)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,6 @@ labelled sample; a close second codeword marks the text as ambiguous.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,6 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
 from feedlens.llm.tables import (MAX_LABELLED_ROWS, add_columns, id_remainder, read_table, share)
 
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 GRAMS = (2, 3, 4)
 TABLE_BITS = 15
@@ -149,7 +146,7 @@ def with_language(df: DataFrame, model: dict | None, text: str = "text") -> Data
 
         def predict(texts: list) -> list:
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            known = [i for i, t in enumerate(texts) if own and t and LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if own and t and any(map(str.isalpha, t))]
             if known:
                 loss = losses(margins([texts[i] for i in known], own["weights"]), own["code"],
                               own["bit_weights"], own["scale"])

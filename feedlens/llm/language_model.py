@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import id_remainder, read_table
+from feedlens.llm.tables import id_remainder, read_table, with_place
 from feedlens.sources.stages import materialize
 
 BLOCK_BYTES = 8_000_000    # text in a block, on average
@@ -106,13 +106,12 @@ def text_scores(documents: DataFrame, learn: Column) -> DataFrame:
 
     Returns doc_id, learned, n_tokens, n_known, train_tokens, base_score (words' own smoothed
     frequencies) and score (the automaton), both log10. Null and empty texts consist of an end.
-    Repeated rows count as often as they occur. ``documents`` must be read from files.
+    Repeated rows count as often as they occur.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
-    placed = documents.select(
-        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast("int").alias("block"),
-        "doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    placed = with_place(documents.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn")), "block") \
+        .withColumn("block", F.pmod(F.xxhash64("block"), F.lit(blocks)).cast("int"))
     counts = materialize(corpus_counts(placed.select("block", "text", "learn"), blocks), "ngram-counts")
     sizes = np.zeros(2)
     for row in counts.filter("block = -1").select("counts").toLocalIterator():  # 16 bytes an owner

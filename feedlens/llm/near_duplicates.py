@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from feedlens.llm.components import connected_components
-from feedlens.llm.tables import add_columns, free_name, read_table
+from feedlens.llm.tables import add_columns, free_name, read_table, with_place
 from feedlens.sources.stages import materialize
 
 SHINGLE_WORDS = 4
@@ -149,7 +149,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     def kernel():
         return lambda texts: [[fingerprint(t, shingle_words) for t in texts]]
 
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = with_place(documents.select("doc_id", "text"), "row")
     prints = materialize(add_columns(rows, "text", [StructField("fingerprint", LongType())], kernel).drop("text"),
                          "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
@@ -166,13 +166,13 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WO
                            max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate group (its smallest doc_id), with the columns of ``documents``.
 
-    ``documents`` must be a table whose rows are read in the same order each time.
+    Rows that repeat an id are documents of their own. All null, empty and blank texts are one group.
     """
     row = free_name(documents, "row")
+    documents = with_place(documents, row)
     copies = (near_duplicate_groups(documents, shingle_words, max_bits)
               .filter("row <> leader_row").select(F.col("row").alias(row)))
-    return (documents.withColumn(row, F.monotonically_increasing_id())
-            .join(copies, row, "left_anti").select(*documents.columns))
+    return documents.join(copies, row, "left_anti").drop(row)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
@@ -93,7 +94,7 @@ def word_vectors(documents: DataFrame, seed: int = 7) -> np.ndarray:
             total = total + context_sums(np.concatenate(pending), positions, signs)
         if np.ndim(total):
             table = total[:-1].astype(np.float32)
-            salt = int(np.random.default_rng().integers(64))
+            salt = TaskContext.get().partitionId() % 64  # the same if the task runs again
             yield pd.DataFrame([(i, salt, table[i:i + SLICE_ROWS].tobytes())
                                 for i in range(0, len(table), SLICE_ROWS)],
                                columns=["first_row", "salt", "sums"])

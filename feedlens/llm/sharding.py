@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from feedlens.llm.tables import free_name, read_table
+from feedlens.llm.tables import free_name, read_table, with_place
 from feedlens.sources.stages import materialize
 
 BUCKET_BYTES = 32_000_000  # text in a bucket, on average
+ROW_BYTES = 64             # what a row takes beside its text
 
 
 def shuffled_shards(table: DataFrame, shards: int, text: str = "text", seed: int = 7,
@@ -28,14 +29,14 @@ def shuffled_shards(table: DataFrame, shards: int, text: str = "text", seed: int
 
     The same table, seed and bucket size give the same order. Nulls, equal rows and repeated ids
     are ordinary rows; an empty table stays empty. Columns named shard or slot are replaced.
-    ``table`` must be read from files, so that its rows keep their places.
+    A bucket's size counts some bytes for each row, so that many rows without text are split as well.
     """
     table = table.drop("shard", "slot")
-    size = table.agg(F.count("*").alias("rows"), F.sum(F.octet_length(text)).alias("bytes")).first()
+    size = table.agg(F.count("*").alias("rows"), F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).alias("bytes")).first()
     buckets = max(1, math.ceil((size["bytes"] or 0) / bucket_bytes))
     bucket, place = free_name(table, "bucket"), free_name(table, "place")
-    scattered = (table.withColumn(place, F.monotonically_increasing_id())
-                 .withColumn(bucket, F.pmod(F.xxhash64(F.lit(seed), place), F.lit(buckets)).cast("int"))
+    scattered = (with_place(table, place).withColumn(place, F.xxhash64(F.lit(seed), place))
+                 .withColumn(bucket, F.pmod(F.xxhash64(place), F.lit(buckets)).cast("int"))
                  .repartitionById(buckets, F.col(bucket)))
 
     def shuffle(batches):

@@ -8,11 +8,14 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from feedlens.sources.stages import materialize
+
 # Largest number of labelled rows that any classifier here is fitted on.
 MAX_LABELLED_ROWS = 20_000
 
@@ -31,6 +34,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def with_place(table: DataFrame, name: str) -> DataFrame:
+    """``table`` with a column that names each row by its file and its position there.
+
+    The names are the same in every scan, however Spark splits the files, so rows chosen in one scan can
+    be looked up in another. A table that does not come straight from files is written first.
+    """
+    try:
+        table.select("_metadata.row_index")
+    except AnalysisException:
+        table = materialize(table, "table")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position"))
+    return table.select("*", place.alias(name))
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """CRC-32 of an id written as text, modulo ``divisor``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % divisor

@@ -181,12 +181,12 @@ def with_tokens(df: DataFrame, definition: str, text: str = "text") -> DataFrame
                                   StructField("decoded_text", StringType())], kernel)
 
 
-def token_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, n_tokens and the SHA-256 digests of every document's token ids and decoded text."""
+def document_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """doc_id, n_tokens and token_ids of every document, with the SHA-256 digests of its ids and decoded text."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     return with_tokens(documents.select("doc_id", "text"), definition).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        "doc_id", "n_tokens", "token_ids", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))
 
 
@@ -199,4 +199,4 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizer_path: str |
     import os
 
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_digests(read_table(spark, folder, "documents"), path)
+    return document_tokens(read_table(spark, folder, "documents"), path).drop("token_ids")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import read_table
+from feedlens.llm.tables import read_table, with_place
 from feedlens.session import work_dir
 from feedlens.sources.stages import materialize
 
@@ -68,7 +68,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     response and the others revisit it. Null html is an empty payload. Only the returned
     archives count: a task that was repeated may leave another copy.
     """
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("string").alias("name"),
+    rows = with_place(pages.select("page_id", "url", "html"), "row").select("row", F.col("page_id").cast("string").alias("name"),
                         "page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("content", F.sha2("html", 256))
     repeated = (rows.filter(F.octet_length("html") >= min_revisit_bytes).groupBy("content")
