@@ -2,9 +2,9 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors over all words of a bounded
 labelled sample (document frequencies come from the whole corpus). Words that tell toxic from
-other examples apart, by a chi-squared test, weigh more. The examples stand in an inverted index,
-in which the most common words have a dense row each, so a group of texts meets them in one matrix
-product. The neighbours' labels, weighted by closeness, are calibrated on the examples themselves,
+other examples apart, by a chi-squared test, weigh more. The examples stand in a block-max inverted
+index: similar ones share a block, and a block is skipped if the highest weights of its words show that none of
+its examples can be among the nearest. The neighbours' labels, weighted by closeness, are calibrated on the examples themselves,
 each searched without its own entry.
 """
 
@@ -28,6 +28,8 @@ WORD = re.compile(r"\w+")
 CHANCE = 8.0           # chi-squared up to which a word has its plain weight; above, it grows in proportion
 NEIGHBOURS = 15
 COMMON = 512           # words with a dense row in the index
+BLOCK = 128            # examples that are skipped or compared together
+SLACK = 1e-5           # rounding of sums in single precision
 GROUP = 64             # texts in a matrix product
 CLOSE = 0.05           # added to a distance before it weighs a vote
 
@@ -91,14 +93,59 @@ def weigh(text: str | None, vocabulary: dict[str, int], factors: np.ndarray) ->
     return words, weights / np.linalg.norm(weights) if len(words) else weights
 
 
+def common_weights(starts: np.ndarray, places: np.ndarray, weights: np.ndarray, examples: int) -> np.ndarray:
+    """Weights of the common words (rows) in all examples."""
+    words = min(COMMON, len(starts) - 1)
+    table, cut = np.zeros((words, examples), np.float32), starts[words]
+    table[np.repeat(np.arange(words), np.diff(starts[:words + 1])), places[:cut]] = weights[:cut]
+    return table
+
+
+def neighbourly_order(vectors: np.ndarray, size: int = BLOCK) -> np.ndarray:
+    """Columns of ``vectors`` in an order that puts similar ones together: halved along the main axis, again and again."""
+    waiting, order = [np.arange(vectors.shape[1])], []
+    while waiting:
+        part = waiting.pop()
+        if len(part) <= size:
+            order.append(part)
+            continue
+        centred = vectors[:, part] - vectors[:, part].mean(axis=1, keepdims=True)
+        axis = centred[:, 0] + 1e-3
+        for _ in range(4):
+            axis = centred @ (axis @ centred)
+            axis /= np.linalg.norm(axis) + 1e-12
+        ranked = part[np.argsort(axis @ centred, kind="stable")]
+        middle = -(-len(ranked) // (2 * size)) * size  # whole blocks on the left
+        waiting += [ranked[middle:], ranked[:middle]]
+    return np.concatenate(order)
+
+
 class ExampleIndex:
-    """Postings of the examples' vectors by word; word w has those from starts[w] to starts[w + 1]."""
+    """Postings of the examples' vectors by word; word w has those from starts[w] to starts[w + 1].
+
+    Similar examples share a block. For each common word a block knows its highest weight, so the sum of these is more than
+    any of its cosines can be, and blocks below the best cosines found so far are skipped. ``order`` is the
+    ``neighbourly_order`` of the examples.
+    """
 
-    def __init__(self, starts: np.ndarray, places: np.ndarray, weights: np.ndarray, examples: int):
-        self.examples, self.common = examples, np.zeros((min(COMMON, len(starts) - 1), examples), np.float32)
-        cut = starts[len(self.common)]
-        self.common[np.repeat(np.arange(len(self.common)), np.diff(starts[:len(self.common) + 1])), places[:cut]] = weights[:cut]
-        self.starts, self.places, self.weights = starts, places, weights
+    def __init__(self, starts: np.ndarray, places: np.ndarray, weights: np.ndarray, order: np.ndarray):
+        examples, common = len(order), common_weights(starts, places, weights, len(order))
+        self.blocks = -(-examples // BLOCK)
+        self.example = np.full(self.blocks * BLOCK, examples)  # of each place in the blocks; the last may be empty
+        self.example[:examples] = order
+        self.place = np.empty(examples, np.int64)
+        self.place[self.example[:examples]] = np.arange(examples)
+        self.common = np.zeros((self.blocks, len(common), BLOCK), np.float32)
+        for block, members in enumerate(np.split(self.example[:examples], range(BLOCK, examples, BLOCK))):
+            self.common[block, :, :len(members)] = common[:, members]
+        self.highest = self.common.max(axis=2).T.copy()
+        self.starts, self.places, self.weights = starts, self.place[places], weights
+
+    def rare_sums(self, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the words outside the common ones add to the cosine of each place."""
+        first, size = self.starts[words], self.starts[words + 1] - self.starts[words]
+        at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.places[at], np.repeat(weights, size) * self.weights[at], self.blocks * BLOCK)
 
     def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int,
                 without: list[slice] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -106,26 +153,48 @@ class ExampleIndex:
 
         ``without`` names the examples that each vector must not find.
         """
+        return [found for a in range(0, len(vectors), GROUP)
+                for found in self._nearest(vectors[a:a + GROUP], k, without[a:a + GROUP] if without else None)]
+
+    def _nearest(self, group: list, k: int, without: list[slice] | None) -> list[tuple[np.ndarray, np.ndarray]]:
+        cuts = [np.searchsorted(words, self.common.shape[1]) for words, _ in group]
+        query = np.zeros((len(group), self.common.shape[1]), np.float32)
+        rare = np.empty((len(group), self.blocks, BLOCK))
+        for i, ((words, weights), cut) in enumerate(zip(group, cuts)):
+            query[i, words[:cut]] = weights[:cut]
+            rare[i] = self.rare_sums(words[cut:], weights[cut:]).reshape(self.blocks, BLOCK)
+        bounds = query @ self.highest + rare.max(axis=2) + SLACK
+        scores = np.zeros(rare.shape)
+        first = np.zeros(bounds.shape, bool)
+        some = min(-(-2 * k // BLOCK) + 1, self.blocks)
+        np.put_along_axis(first, np.argpartition(-bounds, some - 1, axis=1)[:, :some], True, axis=1)
+        least = np.zeros(len(group))
+        for wanted in (first, None):
+            if wanted is None:  # all blocks that may still hold one of the nearest
+                wanted = ~first & (bounds >= np.maximum(least, 2 * SLACK)[:, None])
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                rows = np.flatnonzero(wanted[:, block])
+                scores[rows, block] = query[rows] @ self.common[block] + rare[rows, block]
+            if wanted is first:
+                for i in range(len(group)):
+                    if without:
+                        scores[i].reshape(-1)[self.place[without[i]]] = 0
+                    seen = scores[i, first[i]].ravel()
+                    least[i] = np.partition(seen, -k)[-k] - SLACK if len(seen) >= k else 0
         found = []
-        for a in range(0, len(vectors), GROUP):
-            group = vectors[a:a + GROUP]
-            cuts = [np.searchsorted(words, len(self.common)) for words, _ in group]
-            query = np.zeros((len(group), len(self.common)), np.float32)
-            for row, (words, weights), cut in zip(query, group, cuts):
-                row[words[:cut]] = weights[:cut]
-            for i, (row, (words, weights), cut) in enumerate(zip(query @ self.common, group, cuts), a):
-                first, size = self.starts[words[cut:]], self.starts[words[cut:] + 1] - self.starts[words[cut:]]
-                at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-                rare = np.bincount(self.places[at], np.repeat(weights[cut:], size) * self.weights[at], self.examples)
-                rough = row + rare
-                if without:
-                    rough[without[i]] = 0
-                least = np.partition(rough, -k)[-k] if k < self.examples else 0
-                near = np.flatnonzero((rough > 0) & (rough >= least - 1e-5))
-                # the product has single precision; what may be among the nearest is summed again in double
-                cosines = np.round(rare[near] + weights[:cut] @ self.common[words[:cut, None], near].astype(float), 9)
-                best = np.lexsort((near, -cosines))[:k]
-                found.append((near[best], cosines[best]))
+        for i, ((words, weights), cut) in enumerate(zip(group, cuts)):
+            row = scores[i].reshape(-1)
+            if without:
+                row[self.place[without[i]]] = 0
+            near = np.flatnonzero(row > max(least[i], 0))
+            if len(near) > k:
+                near = near[row[near] >= np.partition(row[near], -k)[-k] - SLACK]
+            # the products have single precision; what may be among the nearest is summed again in double
+            exact = self.common[near[None, :] // BLOCK, words[:cut, None], near[None, :] % BLOCK].astype(float)
+            cosines = np.round(rare[i].reshape(-1)[near] + weights[:cut] @ exact, 9)
+            examples = self.example[near]
+            best = np.lexsort((examples, -cosines))[:k]
+            found.append((examples[best], cosines[best]))
         return found
 
 
@@ -195,12 +264,13 @@ def train(documents: DataFrame, sample: DataFrame) -> dict:
     place = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), [len(w) // 4 for w in rows["words"].to_pylist()])
     order = np.argsort(word, kind="stable")
     starts = np.r_[0, np.cumsum(np.bincount(word, minlength=len(words)))]
-    index = context.broadcast((starts, place[order], weight[order], ids, labels))
+    postings = starts, place[order], weight[order]
+    index = context.broadcast((*postings, neighbourly_order(common_weights(*postings, len(ids))), ids, labels))
     model |= {"vocabulary": vocabulary, "factors": weights_of, "index": index}
 
     def votes(batches):
         *postings, ids, labels = index.value
-        search = ExampleIndex(*postings, len(ids))
+        search = ExampleIndex(*postings)
         for batch in batches:
             own = [slice(*(np.searchsorted(ids, i, side) for side in ("left", "right"))) for i in batch["doc_id"]]
             found = search.nearest([weigh(t, vocabulary.value, weights_of.value) for t in batch["text"]], NEIGHBOURS, own)
@@ -222,7 +292,7 @@ def with_toxicity(df: DataFrame, model: dict, text: str = "text", output: str =
         if model["index"] is None:
             return lambda texts: [np.full(len(texts), model["base"]), [[] for _ in texts]]
         *postings, ids, labels = model["index"].value
-        search, vocabulary, factors = ExampleIndex(*postings, len(ids)), model["vocabulary"].value, model["factors"].value
+        search, vocabulary, factors = ExampleIndex(*postings), model["vocabulary"].value, model["factors"].value
         slope, offset = model["curve"]
 
         def scores(texts: list) -> list:

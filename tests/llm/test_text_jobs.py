@@ -213,7 +213,10 @@ def test_nearest_examples_match_brute_force():
     table = np.where(rng.random((300, 900)) < 0.05, rng.random((300, 900)), 0).astype(np.float32)
     table[7] = table[5]  # a tie
     word, place = np.nonzero(table.T)
-    index = toxicity.ExampleIndex(np.searchsorted(word, np.arange(901)), place, table.T[word, place], 300)
+    postings = np.searchsorted(word, np.arange(901)), place, table.T[word, place]
+    order = toxicity.neighbourly_order(toxicity.common_weights(*postings, 300))
+    assert sorted(order) == list(range(300))
+    index = toxicity.ExampleIndex(*postings, order)
     vectors = [(np.flatnonzero(row), row[row > 0].astype(float)) for row in table[:100]]
     cosines = np.round(table[:100].astype(float) @ table.T.astype(float), 9)
     cosines[np.arange(100), np.arange(100)] = 0
