@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.expressions import as_label
 from feedlens.functions.hashing import DEFAULT_SEED, seeded_md5, unit_fraction
 from feedlens.operators.joins import small_side
-from feedlens.operators.ordering import global_rank
+from feedlens.operators.ordering import rank_within
 
 # Vocabulary name of each context column.
 CONTEXT_FEATURE = {
@@ -21,6 +22,7 @@ CONTEXT_FEATURE = {
 }
 POST_PREFIX = "1_post_"
 USER_PREFIX = "2_user_"
+CONTEXT_PREFIX = "3_"
 ENTITY_COLUMN = {"post": "post_id", "user": "user_id", "context": "context"}
 
 
@@ -39,72 +41,77 @@ def labelled_rows(base: DataFrame, label: str = "is_like", context: str = "price
                        F.col(context).alias("context"), as_label(F.col(label)).alias("score"))
 
 
-def entity_support(labelled: DataFrame, entity: str, min_rows: int, min_pos: int) -> DataFrame:
-    """Rows and positives per value of one entity, flagged when both minima are met."""
+def entity_support(labelled: DataFrame, entity: str, min_rows: int, min_pos: int, by: Sequence[str] = ()) -> DataFrame:
+    """Rows and positives per value of one entity (and ``by``), flagged when both minima are met."""
     column = ENTITY_COLUMN[entity]
-    counts = labelled.groupBy(F.col(column).alias("value")).agg(
+    counts = labelled.groupBy(*by, F.col(column).alias("value")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("score").cast("long").alias("n_pos"))
     kept = F.col("value").isNotNull() & (F.col("n_rows") >= min_rows) & (F.col("n_pos") >= min_pos)
-    return counts.select(F.lit(entity).alias("entity"), "value", "n_rows", "n_pos",
+    return counts.select(*by, F.lit(entity).alias("entity"), "value", "n_rows", "n_pos",
                          kept.alias("kept"))
 
 
-def _kept_values(labelled: DataFrame, entity: str, minima: tuple[int, int]) -> DataFrame:
+def _kept_values(labelled: DataFrame, entity: str, minima: tuple[int, int], by: Sequence[str] = ()) -> DataFrame:
     column = ENTITY_COLUMN[entity]
-    return entity_support(labelled, entity, *minima).where("kept") \
-        .select(F.col("value").alias(column))
+    return entity_support(labelled, entity, *minima, by).where("kept") \
+        .select(*by, F.col("value").alias(column))
 
 
-def support_filter(labelled: DataFrame, minima: SupportMinima = SupportMinima()) -> DataFrame:
+def support_filter(labelled: DataFrame, minima: SupportMinima = SupportMinima(), by: Sequence[str] = ()) -> DataFrame:
     """Drop rare posts, then rare users, then rare contexts, in one ordered pass.
 
     Posts are counted over all rows, users over rows of kept posts, contexts
     over rows of kept posts and users. It is not a fixed point. With
-    ``minima.context`` set to None the context step is skipped.
+    ``minima.context`` set to None the context step is skipped. Datasets told
+    apart by the columns ``by`` are filtered each on its own.
     """
-    rows = labelled.select("user_id", "post_id", "tag_id", "context", "score")
-    rows = rows.join(_kept_values(rows, "post", minima.post), "post_id", "left_semi")
-    rows = rows.join(_kept_values(rows, "user", minima.user), "user_id", "left_semi")
-    if minima.context is not None:
-        rows = rows.join(_kept_values(rows, "context", minima.context), "context", "left_semi")
-    return rows.select("user_id", "post_id", "tag_id", "context", "score")
+    rows = labelled.select(*by, "user_id", "post_id", "tag_id", "context", "score")
+    for entity in ("post", "user", "context"):
+        least = getattr(minima, entity)
+        if least is not None:
+            rows = rows.join(_kept_values(rows, entity, least, by), [*by, ENTITY_COLUMN[entity]], "left_semi")
+    return rows.select(*by, "user_id", "post_id", "tag_id", "context", "score")
 
 
-def restrict_to_train(test: DataFrame, train: DataFrame, use_context: bool = True) -> DataFrame:
+def restrict_to_train(test: DataFrame, train: DataFrame, use_context: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Keep test rows whose post, user and context each occur in the training rows.
 
     Each is tested on its own; a NULL context never matches.
     """
-    rows = test.select("user_id", "post_id", "tag_id", "context", "score")
-    rows = rows.join(train.select("post_id").distinct(), "post_id", "left_semi")
-    rows = rows.join(train.select("user_id").distinct(), "user_id", "left_semi")
-    if use_context:
-        rows = rows.join(train.select("context").distinct(), "context", "left_semi")
-    return rows.select("user_id", "post_id", "tag_id", "context", "score")
+    rows = test.select(*by, "user_id", "post_id", "tag_id", "context", "score")
+    for column in ("post_id", "user_id") + (("context",) if use_context else ()):
+        rows = rows.join(train.select(*by, column).distinct(), [*by, column], "left_semi")
+    return rows.select(*by, "user_id", "post_id", "tag_id", "context", "score")
 
 
 def context_prefix(context: str) -> str:
-    return f"3_{CONTEXT_FEATURE[context]}_"
+    return f"{CONTEXT_PREFIX}{CONTEXT_FEATURE[context]}_"
 
 
-def feature_names(train: DataFrame, context: str | None) -> DataFrame:
-    """Distinct prefixed post, user and (optional) context feature names."""
+def _prefix(context: str | Column) -> Column:
+    return F.lit(context_prefix(context)) if isinstance(context, str) else context
+
+
+def feature_names(train: DataFrame, context: str | Column | None, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct prefixed post, user and (optional) context feature names.
+
+    ``context`` names the context column that the rows came from, or is the prefix of each row's context.
+    """
     names = [F.concat(F.lit(POST_PREFIX), F.col("post_id")),
              F.concat(F.lit(USER_PREFIX), F.col("user_id"))]
     if context is not None:
-        names.append(F.concat(F.lit(context_prefix(context)), F.col("context")))
-    exploded = train.select(F.explode(F.array(*names)).alias("feature_name"))
+        names.append(F.concat(_prefix(context), F.col("context")))
+    exploded = train.select(*by, F.explode(F.array(*names)).alias("feature_name"))
     return exploded.where(F.col("feature_name").isNotNull()).distinct()
 
 
-def build_vocabulary(train: DataFrame, context: str | None = "price_bucket") -> DataFrame:
-    """Dense 1-based index of every feature name in binary string order."""
-    names = feature_names(train, context)
-    return global_rank(names, ["feature_name"], "mapping").select("feature_name", "mapping")
+def build_vocabulary(train: DataFrame, context: str | Column | None = "price_bucket", by: Sequence[str] = ()) -> DataFrame:
+    """Dense 1-based index of every feature name in binary string order, for each dataset on its own."""
+    return rank_within(feature_names(train, context, by), by, ["feature_name"], "mapping").select(*by, "feature_name", "mapping")
 
 
 def decode_vocabulary(vocab: DataFrame, kind: str | None = None,
-                      pattern: str | None = None) -> DataFrame:
+                      pattern: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Split feature names into kind and raw value, read from the prefix only."""
     name = F.col("feature_name")
     ctx_kind = F.regexp_extract(name, r"^3_([^_]+)_", 1)
@@ -115,7 +122,7 @@ def decode_vocabulary(vocab: DataFrame, kind: str | None = None,
                   .when(name.startswith(USER_PREFIX), F.lit(len(USER_PREFIX)))
                   .otherwise(F.length(ctx_kind) + 3))
     out = vocab.withColumn("_prefix_len", prefix_len).select(
-        "mapping", kind_col.alias("kind"),
+        *by, "mapping", kind_col.alias("kind"),
         F.expr("substring(feature_name, _prefix_len + 1)").alias("value"))
     if kind is not None:
         out = out.where(F.col("kind") == F.lit(kind))
@@ -124,27 +131,30 @@ def decode_vocabulary(vocab: DataFrame, kind: str | None = None,
     return out
 
 
-def encode_features(rows: DataFrame, vocab: DataFrame, context: str | None) -> DataFrame:
-    """Replace user, post and context by vocabulary indices; unknown or NULL parts drop the row."""
+def encode_features(rows: DataFrame, vocab: DataFrame, context: str | Column | None, by: Sequence[str] = (),
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """Replace user, post and context by vocabulary indices; unknown or NULL parts drop the row.
+
+    ``carry`` names further columns to keep.
+    """
     keyed = rows.withColumn("_user_name", F.concat(F.lit(USER_PREFIX), F.col("user_id"))) \
         .withColumn("_post_name", F.concat(F.lit(POST_PREFIX), F.col("post_id")))
-    v = vocab.select("feature_name", "mapping")
+    v = vocab.select(*by, "feature_name", "mapping")
     keyed = keyed.join(v.withColumnRenamed("feature_name", "_user_name")
-                       .withColumnRenamed("mapping", "user_mapping"), "_user_name")
+                       .withColumnRenamed("mapping", "user_mapping"), [*by, "_user_name"])
     keyed = keyed.join(v.withColumnRenamed("feature_name", "_post_name")
-                       .withColumnRenamed("mapping", "post_mapping"), "_post_name")
+                       .withColumnRenamed("mapping", "post_mapping"), [*by, "_post_name"])
     if context is not None:
-        prefix = context_prefix(context)
         # Few context values, each on a large share of the rows: broadcast
         # the (checked) context slice instead of shuffling rows by it.
-        contexts = small_side(v.where(F.col("feature_name").startswith(prefix)))
-        keyed = keyed.withColumn("_ctx_name", F.concat(F.lit(prefix), F.col("context"))) \
+        contexts = small_side(v.where(F.col("feature_name").startswith(CONTEXT_PREFIX)))
+        keyed = keyed.withColumn("_ctx_name", F.concat(_prefix(context), F.col("context"))) \
             .join(contexts.withColumnRenamed("feature_name", "_ctx_name")
-                  .withColumnRenamed("mapping", "context_mapping"), "_ctx_name")
+                  .withColumnRenamed("mapping", "context_mapping"), [*by, "_ctx_name"])
     else:
         keyed = keyed.withColumn("context_mapping", F.lit(None).cast("long"))
     cols = [c for c in ("split",) if c in rows.columns]
-    return keyed.select(*cols, "user_id", "post_id", "score", "user_mapping", "post_mapping",
+    return keyed.select(*by, *cols, "user_id", "post_id", *carry, "score", "user_mapping", "post_mapping",
                         "context_mapping")
 
 
@@ -175,10 +185,3 @@ def top_posts(labelled: DataFrame, n: int = 5) -> DataFrame:
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("n_pos").desc(), F.col("post_id"))))
     return ranked.select("rank", "post_id", "n_pos", "n_rows")
-
-
-def positive_rate(labelled: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Rows, positives and share of positives, overall or per group."""
-    grouped = labelled.groupBy(*(by or []))
-    return grouped.agg(F.count(F.lit(1)).alias("n_rows"), F.sum("score").cast("long").alias("n_pos")) \
-        .withColumn("positive_rate", F.col("n_pos") / F.col("n_rows"))

@@ -7,6 +7,8 @@ map side and a hot post or heavy user never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,22 +65,22 @@ def clean_plays(plays: DataFrame) -> DataFrame:
 
 
 def _modal_value(df: DataFrame, key: str, value: str, keep_counts: bool = False,
-                 keys: DataFrame | None = None) -> DataFrame:
-    """Most frequent ``value`` per ``key``; NULL counts as a value.
+                 keys: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Most frequent ``value`` per ``key`` (and ``by``); NULL counts as a value.
 
     Ties go to the smallest non-NULL value. Two partial aggregates: counts per
     (key, value), then the minimum ordering key per key. With ``keys``, only keys
     of that table stay; they are looked up for the counts, not for the rows, so
     a hot key is small by then.
     """
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*by, key, value).agg(F.count(F.lit(1)).alias("_n"))
     if keys is not None:
         counts = counts.join(keys.select(key), key, "left_semi")
     aggs = [F.min(mode_key(F.col("_n"), F.col(value))).alias("_best")]
     if keep_counts:
         aggs.append(F.sum("_n").alias("n_rows"))
-    best = counts.groupBy(key).agg(*aggs)
-    out = [key, F.col("_best.value").alias(value)]
+    best = counts.groupBy(*by, key).agg(*aggs)
+    out = [*by, key, F.col("_best.value").alias(value)]
     if keep_counts:
         out.append(F.col("n_rows").cast("long").alias("n_rows"))
     return best.select(*out)
@@ -91,6 +93,21 @@ def post_catalog(posts: DataFrame, window: TimeWindow, language: str = "Hindi",
     return _modal_value(rows.select("post_id", "tag_id"), "post_id", "tag_id")
 
 
+def post_catalogs(posts: DataFrame, window: TimeWindow, languages: Sequence[str],
+                  content_type: str = "video") -> DataFrame:
+    """The catalogues of several languages in one table, told apart by ``language``.
+
+    A post logged in two languages is in both catalogues, with its tag in each.
+    """
+    rows = scan_event_window(posts, window, compose_type=content_type).where(F.col("language").isin(*languages))
+    return _modal_value(rows.select("language", "post_id", "tag_id"), "post_id", "tag_id", by=("language",))
+
+
+def catalog_keys(catalog: DataFrame) -> list[str]:
+    """Columns that tell the catalogues of one table apart: none, or the language."""
+    return [c for c in ("language",) if c in catalog.columns]
+
+
 def approx_modal_tag(posts: DataFrame, window: TimeWindow, language: str = "Hindi",
                      content_type: str = "video") -> DataFrame:
     """The post catalogue with its row count and a most-frequent tag.
@@ -141,7 +158,7 @@ def play_labels(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
         F.bool_or("skip").alias("is_vp_skip"),
     )
     return join_hot_key(pairs, catalog, "post_id", "user_id").select(
-        "user_id", "post_id", "tag_id", "first_ts", "is_vp_succ", "is_vp_succ2", "is_vp_skip")
+        *catalog_keys(catalog), "user_id", "post_id", "tag_id", "first_ts", "is_vp_succ", "is_vp_succ2", "is_vp_skip")
 
 
 def _first_referrer(ts: str = "ts", raw: str = "referrer"):
@@ -157,8 +174,9 @@ def engagement_flags(engagements: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = join_hot_key(engagements, catalog, "post_id", "user_id")
     aggs = [F.bool_or(F.col("name") == F.lit(name)).alias(flag)
             for flag, name in ENGAGEMENT_NAMES.items()]
-    pairs = rows.groupBy("user_id", "post_id", "tag_id").agg(*aggs, _first_referrer().alias("_first"))
-    return pairs.select("user_id", "post_id", "tag_id", *ENGAGEMENT_NAMES,
+    pairs = rows.groupBy(*catalog_keys(catalog), "user_id", "post_id", "tag_id").agg(
+        *aggs, _first_referrer().alias("_first"))
+    return pairs.select(*catalog_keys(catalog), "user_id", "post_id", "tag_id", *ENGAGEMENT_NAMES,
                         referrer_class(F.col("_first.r")).alias("referrer"))
 
 

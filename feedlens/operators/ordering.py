@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.joins import small_side
 from feedlens.sources.stages import materialize
 
 
@@ -45,6 +46,19 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "r
         .drop("_part", "_local", "_offset")
 
 
+def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], rank_col: str = "rank",
+                total_col: str | None = None) -> DataFrame:
+    """``global_rank`` that starts anew in each group, of which one may hold most rows.
+
+    The groups (datasets, models) are few. ``total_col`` adds the number of rows in the group.
+    """
+    ranked = global_rank(df, [*by, *order], rank_col)
+    if not by:
+        return ranked if total_col is None else ranked.withColumn(total_col, F.lit(ranked.count()))
+    groups = ranked.groupBy(*by).agg((F.min(rank_col) - 1).alias("_before"), F.count(F.lit(1)).alias(total_col or "_total"))
+    return ranked.join(small_side(groups), list(by)).withColumn(rank_col, F.col(rank_col) - F.col("_before")).drop("_before", "_total")
+
+
 def ntile_from_rank(rank: Column, total: Column, buckets: int) -> Column:
     """Bucket 1..``buckets`` of a 1-based rank, as SQL ``ntile`` assigns it.
 

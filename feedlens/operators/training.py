@@ -1,21 +1,18 @@
-"""Distributed training of a binary field-aware factorization machine.
+"""Distributed training of field-aware factorization machines, any number of models at once.
 
-Parameters live in a table ``(mapping, w, v0, v1, v2, gw, g0, g1, g2)``: the
-linear weight, the latent vectors toward fields 0 (user), 1 (post) and 2
-(context), and their AdaGrad accumulators. Mapping 0 is the global bias.
+Training rows carry the name of their ``model``, and parameters are keyed by model and feature, so ten
+languages with two labels each are one training run. Rows are dealt once into parts that fit in a task: all
+rows of a model's user go to one part, only those of a very active user are spread over several. One pass
+over the data is one job:
 
-One step on a mini-batch (rows chosen by a seeded hash):
+1. every part receives a copy of the parameters of its own features only;
+2. a task runs AdaGrad over the part's rows in small chunks and gives back the changed parameters;
+3. a feature of one part (most users) is done; those of features in several parts (posts,
+   contexts, the global bias) are averaged, weighted by their rows.
 
-1. join the batch rows to the parameters of their user, post and context;
-2. in each task compute every row's log-loss gradient with NumPy and sum it
-   per feature, so a feature present in every row (a context value) sends
-   one row per task, not one per example;
-3. sum those partial gradients per feature (at most one row per task);
-4. join the sums back and apply AdaGrad with L2 to the touched features;
-5. write the new parameter table, cutting the lineage of the step.
-
-After each pass over all batches the validation AUC is computed exactly and
-logged; training stops once it no longer improves and returns the best pass.
+So a pass reads every row once, and its memory depends on the size of a part, not on the number of users or posts.
+After each pass the validation AUC of every model is computed exactly; a model stops once it no longer
+improves, and its best pass is kept.
 """
 
 from __future__ import annotations
@@ -25,347 +22,247 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, FloatType, LongType, StructField,
-                               StructType)
 
 from feedlens.functions.vectors import FACTORS, dot, sigmoid
 from feedlens.operators.ffm import scaling_factors
+from feedlens.operators.joins import small_side
 from feedlens.operators.metrics import roc_auc
 from feedlens.session import ship_package
 from feedlens.sources.stages import drop_stage, materialize, materialize_with_path
 
 log = logging.getLogger(__name__)
 
-GRAD_SCHEMA = StructType([
-    StructField("mapping", LongType()), StructField("n", LongType()),
-    StructField("dw", DoubleType()), StructField("d0", ArrayType(DoubleType())),
-    StructField("d1", ArrayType(DoubleType())), StructField("d2", ArrayType(DoubleType()))])
-LOSS_MAPPING = -1
+MAPPINGS = ("user_mapping", "post_mapping", "context_mapping")
+BIAS_FIELD = len(MAPPINGS)      # the global bias is the feature of mapping 0 in every row
+LOSS_MAPPING = -1               # rows with a part's summed loss, beside the parameters
 
 
 @dataclass(frozen=True)
 class FfmConfig:
-    """Trainer settings: latent size, L2, AdaGrad rate, passes and batching.
-
-    A step sums the gradients of a whole mini-batch, so it moves each
-    parameter once per batch rather than once per example; the rate is
-    therefore larger than the usual per-example AdaGrad rate of 0.2.
-    """
+    """Trainer settings: latent size, L2, AdaGrad rate, passes and row grouping."""
 
     k: int = FACTORS
     l2: float = 0.001
     rate: float = 0.5
     epochs: int = 10
-    batches: int | None = None
-    batch_rows: int = 1_000_000
+    part_rows: int = 50_000     # rows in a task, on average
+    chunk_rows: int = 64        # rows whose gradients are summed before a step
     patience: int = 2
     seed: int = 9745
 
-    def batch_count(self, n_rows: int) -> int:
-        """Mini-batches per pass: as given, else about ``batch_rows`` rows each."""
-        if self.batches is not None:
-            return self.batches
-        return max(1, -(-n_rows // self.batch_rows))
-
-
-def init_parameters(rows: DataFrame, fields: int, cfg: FfmConfig) -> DataFrame:
-    """Every mapping of the rows, vectors uniform in [0, 1/sqrt(k)] from a seeded hash."""
-    cols = ["user_mapping", "post_mapping"] + (["context_mapping"] if fields == 3 else [])
-    maps = rows.select(F.explode(F.array(*cols)).alias("mapping")).distinct()
-    scale = 1.0 / math.sqrt(cfg.k)
-
-    def vector(f: int):
-        return F.transform(F.sequence(F.lit(0), F.lit(cfg.k - 1)), lambda i: (
-            F.pmod(F.xxhash64(F.lit(cfg.seed), F.col("mapping"), F.lit(f), i), F.lit(1000003))
-            / F.lit(1000003.0) * F.lit(scale)).cast("float"))
-
-    ones = F.array_repeat(F.lit(1.0), cfg.k)
-    params = maps.select("mapping", F.lit(0.0).alias("w"), vector(0).alias("v0"),
-                         vector(1).alias("v1"), vector(2).alias("v2"), F.lit(1.0).alias("gw"),
-                         ones.alias("g0"), ones.alias("g1"), ones.alias("g2"))
-    null_f = F.lit(None).cast(ArrayType(FloatType()))
-    null_d = F.lit(None).cast(ArrayType(DoubleType()))
-    bias = rows.limit(1).select(F.lit(0).cast("long").alias("mapping"), F.lit(0.0).alias("w"),
-                                null_f.alias("v0"), null_f.alias("v1"), null_f.alias("v2"),
-                                F.lit(1.0).alias("gw"), null_d.alias("g0"), null_d.alias("g1"),
-                                null_d.alias("g2"))
-    return params.unionByName(bias)
-
-
-def _side(params: DataFrame, key: str, prefix: str) -> DataFrame:
-    return params.where(F.col("mapping") != 0).select(
-        F.col("mapping").alias(key), F.col("w").alias(f"{prefix}w"),
-        F.col("v0").alias(f"{prefix}0"), F.col("v1").alias(f"{prefix}1"),
-        F.col("v2").alias(f"{prefix}2"))
-
-
-def attach_parameters(rows: DataFrame, params: DataFrame, fields: int,
-                      context_ids: list[int] | None = None) -> DataFrame:
-    """Join rows to the parameters of their user, post and (optionally) context.
-
-    ``context_ids`` lists the context mappings when they are few: every row
-    carries one of them, so their parameters are broadcast rather than
-    shuffled by a key with a handful of values.
-    """
-    out = rows.join(_side(params, "user_mapping", "u"), "user_mapping") \
-        .join(_side(params, "post_mapping", "p"), "post_mapping")
-    if fields == 3:
-        ctx = _side(params, "context_mapping", "c")
-        if context_ids is not None:
-            ctx = F.broadcast(ctx.where(F.col("context_mapping").isin(context_ids)))
-        out = out.join(ctx, "context_mapping")
-    return out
-
-
-def context_mappings(rows: DataFrame, limit: int = 100_000) -> list[int] | None:
-    """The distinct context mappings of the rows when there are at most ``limit``."""
-    if "context_mapping" not in rows.columns:
-        return None
-    ids = [r[0] for r in rows.select("context_mapping").distinct().limit(limit + 1).collect()]
-    return ids if len(ids) <= limit else None
-
-
-def predict(rows: DataFrame, params: DataFrame, fields: int = 3, k: int = FACTORS,
-            context_ids: list[int] | None = None) -> DataFrame:
-    """Rows with ``predicted_score`` under instance scaling (1/n and 1/sqrt(n))."""
-    a, b = scaling_factors("instance", fields)
-    if fields == 3 and context_ids is None:
-        context_ids = context_mappings(rows)
-    joined = attach_parameters(rows, params, fields, context_ids)
-    # The global bias is the single row of mapping 0, attached by key.
-    g = params.where(F.col("mapping") == 0).select(F.lit(0).alias("_bias_key"), F.col("w").alias("_g"))
-    joined = joined.withColumn("_bias_key", F.lit(0)).join(F.broadcast(g), "_bias_key") \
-        .drop("_bias_key")
-    pairs = dot(F.col("u1"), F.col("p0"), k)
-    linear = F.col("uw") + F.col("pw")
-    if fields == 3:
-        pairs = pairs + dot(F.col("u2"), F.col("c0"), k) + dot(F.col("p2"), F.col("c1"), k)
-        linear = linear + F.col("cw")
-    logit = F.col("_g") + F.lit(b) * linear + F.lit(a) * pairs
-    drop = [c for c in joined.columns if c[:1] in "upc" and c[1:] in ("w", "0", "1", "2")]
-    return joined.withColumn("predicted_score", sigmoid(logit)).drop("_g", *drop)
-
-
-# Distinct features a task accumulates before it emits its partial sums.
-FLUSH_FEATURES = 200_000
-
-
-def _reduce(keys: np.ndarray, n: np.ndarray, dw: np.ndarray, vecs: list[np.ndarray]):
-    """Sum rows that share a key: (unique keys, n, dw, [summed vectors])."""
-    uniq, inv = np.unique(keys, return_inverse=True)
-    inv = inv.reshape(-1)
-    m = len(uniq)
-    n_out = np.bincount(inv, weights=n, minlength=m).astype(np.int64)
-    dw_out = np.bincount(inv, weights=dw, minlength=m)
-    vec_out = [np.stack([np.bincount(inv, weights=v[:, j], minlength=m) for j in range(v.shape[1])],
-                        axis=1) if len(v) else np.zeros((m, v.shape[1])) for v in vecs]
-    return uniq, n_out, dw_out, vec_out
-
-
-def _gradient_kernel(a: float, b: float, fields: int, k: int, loss_acc=None, rows_acc=None):
-    """Per task: row gradients of the log loss, summed per feature across the task's batches.
-
-    Runs on Arrow record batches: the vector columns are read as (rows, k)
-    matrices straight from the flattened list values.
+
+def row_features() -> Column:
+    """The (field, mapping) pairs of a row, the global bias included; the context may be missing."""
+    pairs = [F.struct(F.lit(i).alias("field"), F.col(c).alias("mapping")) for i, c in enumerate(MAPPINGS)]
+    pairs.append(F.struct(F.lit(BIAS_FIELD).alias("field"), F.lit(0).cast("long").alias("mapping")))
+    return F.filter(F.array(*pairs), lambda f: f["mapping"].isNotNull())
+
+
+def deal_rows(rows: DataFrame, cfg: FfmConfig) -> DataFrame:
+    """Rows with the ``part`` they belong to: one for each user of a model, several for a very active one."""
+    parts = max(1, -(-rows.count() // cfg.part_rows))
+    active = rows.groupBy("model", "user_mapping").agg(F.ceil(F.count("*") / cfg.part_rows).alias("_parts")) \
+        .where(F.col("_parts") > 1)
+    spread = F.pmod(F.xxhash64("post_mapping"), F.coalesce("_parts", F.lit(1)))
+    return rows.join(small_side(active), ["model", "user_mapping"], "left").withColumn(
+        "part", F.pmod(F.xxhash64(F.lit(cfg.seed), "model", "user_mapping", spread), F.lit(parts)).cast("int")).drop("_parts")
+
+
+def init_parameters(features: DataFrame, cfg: FfmConfig) -> DataFrame:
+    """Start values of (model, mapping, field): vectors uniform in [0, 1/sqrt(k)] from a seeded hash, weights zero.
+
+    ``numbers`` holds the linear weight and the vectors toward fields 0, 1 and 2, then as many AdaGrad sums.
     """
-    import pyarrow as pa
-
-    def matrix(batch, name: str) -> np.ndarray:
-        col = batch.column(name)
-        return np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, k)
-
-    def vector(batch, name: str) -> np.ndarray:
-        return np.asarray(batch.column(name).to_numpy(zero_copy_only=False), dtype=float)
-
-    def lists(mat: np.ndarray) -> pa.Array:
-        offsets = pa.array(np.arange(0, (len(mat) + 1) * k, k, dtype=np.int32))
-        return pa.ListArray.from_arrays(offsets, pa.array(mat.reshape(-1), type=pa.float64()))
-
-    def record(keys, n, dw, vecs):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.asarray(keys, dtype=np.int64)), pa.array(np.asarray(n, dtype=np.int64)),
-             pa.array(np.asarray(dw, dtype=float)), lists(vecs[0]), lists(vecs[1]), lists(vecs[2])],
-            names=["mapping", "n", "dw", "d0", "d1", "d2"])
-
-    def kernel(batches):
-        pending: list[tuple] = []
-        pending_keys = 0
-        rows, loss_sum, bias_grad = 0, 0.0, 0.0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            y, g = vector(batch, "score"), vector(batch, "_g")
-            u1, u2, p0, p2 = (matrix(batch, c) for c in ("u1", "u2", "p0", "p2"))
-            linear = vector(batch, "uw") + vector(batch, "pw")
-            pairs = np.einsum("ij,ij->i", u1, p0)
-            if fields == 3:
-                c0, c1 = matrix(batch, "c0"), matrix(batch, "c1")
-                linear = linear + vector(batch, "cw")
-                pairs = pairs + np.einsum("ij,ij->i", u2, c0) + np.einsum("ij,ij->i", p2, c1)
-            z = g + b * linear + a * pairs
-            prob = 1.0 / (1.0 + np.exp(-z))
-            e = prob - y
-            ae = (a * e)[:, None]
-            zero = np.zeros_like(u1)
-            parts = [(vector(batch, "user_mapping"), zero, ae * p0, ae * c0 if fields == 3 else zero),
-                     (vector(batch, "post_mapping"), ae * u1, zero, ae * c1 if fields == 3 else zero)]
-            if fields == 3:
-                parts.append((vector(batch, "context_mapping"), ae * u2, ae * p2, zero))
-            keys = np.concatenate([p[0] for p in parts]).astype(np.int64)
-            dws = np.tile(e * b, len(parts))
-            vecs = [np.concatenate([p[slot] for p in parts]) for slot in (1, 2, 3)]
-            pending.append(_reduce(keys, np.ones(len(keys)), dws, vecs))
-            pending_keys += len(pending[-1][0])
-            eps = 1e-15
-            loss_sum -= float(np.sum(y * np.log(prob + eps) + (1 - y) * np.log(1 - prob + eps)))
-            bias_grad += float(e.sum())
-            rows += len(y)
-            if pending_keys > FLUSH_FEATURES:
-                yield record(*_merge(pending, k))
-                pending, pending_keys = [], 0
-        if pending:
-            yield record(*_merge(pending, k))
-        if rows:
-            zeros = np.zeros((2, k))
-            yield record([0, LOSS_MAPPING], [rows, rows], [bias_grad, loss_sum], [zeros, zeros, zeros])
-            if loss_acc is not None:
-                loss_acc.add(loss_sum)
-                rows_acc.add(rows)
-
-    return kernel
-
-
-def _merge(pending: list[tuple], k: int):
-    keys = np.concatenate([p[0] for p in pending])
-    n = np.concatenate([p[1] for p in pending]).astype(float)
-    dw = np.concatenate([p[2] for p in pending])
-    vecs = [np.concatenate([p[3][i] for p in pending]) for i in range(3)]
-    return _reduce(keys, n, dw, vecs)
-
-
-def _sum_arrays(col: str, k: int):
-    """Element-wise sum of the arrays of a group (at most one per task)."""
-    return F.aggregate(F.collect_list(col), F.array_repeat(F.lit(0.0), k),
-                       lambda acc, x: F.zip_with(acc, x, lambda p, q: p + q))
-
-
-def _adagrad(theta: str, acc: str, grad: str, cfg: FfmConfig):
-    """New (theta, accumulator) arrays: g = grad + l2 theta; G += g^2; theta -= rate g / sqrt(G)."""
-    # L2 once per occurrence of the feature in the batch, as per-example
-    # updates would apply it.
-    l2 = F.lit(cfg.l2) * F.col("n")
-    g = F.zip_with(F.col(grad), F.col(theta), lambda d, t: d + l2 * t)
-    new_acc = F.zip_with(F.col(acc), g, lambda s, x: s + x * x)
-    return g, new_acc
-
-
-def train_step(rows: DataFrame, params: DataFrame, fields: int, cfg: FfmConfig,
-               context_ids: list[int] | None = None) -> tuple[DataFrame, str, float]:
-    """One AdaGrad step on ``rows``.
-
-    Returns the new parameter table, the folder it was written to and the
-    mean log loss of the batch.
+    size = 3 * cfg.k
+
+    def start(i: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(cfg.seed), "model", "mapping", i), F.lit(1000003)) / (1000003.0 * math.sqrt(cfg.k))
+
+    vectors = F.when(F.col("field") == BIAS_FIELD, F.array_repeat(F.lit(0.0), size)) \
+        .otherwise(F.transform(F.sequence(F.lit(1), F.lit(size)), start))
+    numbers = F.concat(F.array(F.lit(0.0)), vectors, F.array_repeat(F.lit(1.0), size + 1))
+    return features.select("model", "mapping", "field", numbers.cast("array<float>").alias("numbers"))
+
+
+def sgd(theta: np.ndarray, squares: np.ndarray, at: np.ndarray, labels: np.ndarray, cfg: FfmConfig) -> np.ndarray:
+    """Train on rows in the given order, changing ``theta`` and ``squares``; returns each row's log loss.
+
+    ``at`` has the places in ``theta`` of each row's user, post, context and bias. The last place of ``theta``
+    stands for a missing context and stays zero.
     """
-    a, b = scaling_factors("instance", fields)
-    joined = attach_parameters(rows, params, fields, context_ids)
-    gb = params.where(F.col("mapping") == 0).select(F.lit(0).alias("_bias_key"), F.col("w").alias("_g"))
-    joined = joined.withColumn("_bias_key", F.lit(0)).join(F.broadcast(gb), "_bias_key")
-    keep = ["score", "user_mapping", "post_mapping", "_g", "uw", "u1", "u2", "pw", "p0", "p2"]
-    if fields == 3:
-        keep += ["context_mapping", "cw", "c0", "c1"]
+    losses = np.empty(len(labels))
+    for a in range(0, len(labels), cfg.chunk_rows):
+        rows = at[a:a + cfg.chunk_rows]
+        _, gradients, losses[a:a + cfg.chunk_rows] = row_gradients(theta, rows, labels[a:a + cfg.chunk_rows], cfg.k)
+        flat = rows.T.ravel()
+        order = np.argsort(flat, kind="stable")
+        places, starts, times = np.unique(flat[order], return_index=True, return_counts=True)
+        step = np.add.reduceat(gradients[order], starts)
+        shrink = np.where(np.isin(places, rows[:, 3]), 0, cfg.l2 * times)  # none for a global bias
+        step += shrink[:, None] * theta[places]
+        squares[places] += step * step
+        theta[places] -= cfg.rate * step / np.sqrt(squares[places])
+        theta[-1] = 0
+    return losses
+
+
+def row_gradients(theta: np.ndarray, rows: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Errors, gradients of the log loss (users, posts, contexts, then biases of all rows) and losses."""
+    u, p, c, g = rows.T
+    n = len(rows)
+    two = c == len(theta) - 1
+    pair_weight, linear_weight = (np.where(two, x, y) for x, y in zip(scaling_factors("instance", 2), scaling_factors("instance", 3)))
+    vu, vp, vc = (theta[i, 1:].reshape(n, 3, k) for i in (u, p, c))
+    pairs = (vu[:, 1] * vp[:, 0] + vu[:, 2] * vc[:, 0] + vp[:, 2] * vc[:, 1]).sum(1)
+    logit = theta[g, 0] + linear_weight * (theta[u, 0] + theta[p, 0] + theta[c, 0]) + pair_weight * pairs
+    error = 1 / (1 + np.exp(-logit)) - labels
+    out = np.zeros((4, n, 1 + 3 * k), theta.dtype)
+    out[:3, :, 0], out[3, :, 0] = error * linear_weight, error
+    vectors = out[:3, :, 1:].reshape(3, n, 3, k)
+    scaled = (pair_weight * error)[:, None]
+    vectors[0, :, 1], vectors[0, :, 2] = scaled * vp[:, 0], scaled * vc[:, 0]
+    vectors[1, :, 0], vectors[1, :, 2] = scaled * vu[:, 1], scaled * vc[:, 1]
+    vectors[2, :, 0], vectors[2, :, 1] = scaled * vu[:, 2], scaled * vp[:, 2]
+    out[:3, :, 1:] = vectors.reshape(3, n, 3 * k)
+    return error, out.reshape(4 * n, -1), np.logaddexp(0, (1 - 2 * labels) * logit)
+
+
+def train_pass(rows: DataFrame, places: DataFrame, params: DataFrame, cfg: FfmConfig, epoch: int) -> DataFrame:
+    """Parameters after one pass, one row for each part that has the feature, and each part's summed losses."""
+    given = places.join(params, ["model", "mapping"])
+
+    def run(part: pd.DataFrame, features: pd.DataFrame) -> pd.DataFrame:
+        columns = ["model", "mapping", "field", "shared", "n", "numbers"]
+        if not len(part):
+            return pd.DataFrame({c: [] for c in columns})
+        index = pd.MultiIndex.from_arrays([features["model"], features["mapping"]])
+        numbers = np.vstack([*features["numbers"], np.zeros(2 + 6 * cfg.k)]).astype(np.float32)
+        theta, squares = np.hsplit(numbers, 2)
+        squares[-1] = 1
+        keys = [part[c].fillna(LOSS_MAPPING).astype("int64") for c in MAPPINGS] + [pd.Series(0, part.index)]
+        at = np.stack([index.get_indexer(pd.MultiIndex.from_arrays([part["model"], key])) for key in keys], axis=1)
+        at[at < 0] = len(theta) - 1
+        # each pass has its own order, whatever order the rows arrive in
+        fixed = np.lexsort([part[c].fillna(0) for c in MAPPINGS] + [part["model"]])
+        order = fixed[np.random.default_rng([cfg.seed, epoch]).permutation(len(part))]
+        labels = part["score"].to_numpy(float)[order]
+        losses = pd.Series(sgd(theta, squares, at[order], labels, cfg)).groupby(part["model"].to_numpy()[order]).agg(["sum", "count"])
+        trained = features.assign(numbers=list(np.hstack([theta, squares])[:-1]))[columns]
+        sums = pd.DataFrame({"model": losses.index, "mapping": LOSS_MAPPING, "field": -1, "shared": False,
+                             "n": losses["count"].to_numpy(), "numbers": [np.array([s], np.float32) for s in losses["sum"]]})
+        return pd.concat([trained, sums])
+
     ship_package()
-    sc = rows.sparkSession.sparkContext
-    # The batch loss is only logged: accumulators carry it out of the
-    # gradient tasks, so the gradient sums are never written separately.
-    loss_acc, rows_acc = sc.accumulator(0.0), sc.accumulator(0)
-    partial = joined.select(*keep).mapInArrow(
-        _gradient_kernel(a, b, fields, cfg.k, loss_acc, rows_acc), GRAD_SCHEMA)
-    grads = partial.groupBy("mapping").agg(
-        F.sum("n").alias("n"), F.sum("dw").alias("dw"),
-        *[_sum_arrays(f"d{f}", cfg.k).alias(f"d{f}") for f in range(3)])
-    merged = params.join(grads.where(F.col("mapping") >= 0), "mapping", "left")
-    touched = F.col("n").isNotNull()
-    rate = F.lit(cfg.rate)
-    gw = F.col("dw") + F.when(F.col("mapping") != 0, F.lit(cfg.l2) * F.col("n") * F.col("w")).otherwise(0.0)
-    new_gw = F.col("gw") + gw * gw
-    cols = [F.col("mapping"),
-            F.when(touched, F.col("w") - rate * gw / F.sqrt(new_gw)).otherwise(F.col("w")).alias("w")]
-    accs = [F.when(touched, new_gw).otherwise(F.col("gw")).alias("gw")]
-    for f in range(3):
-        g, new_acc = _adagrad(f"v{f}", f"g{f}", f"d{f}", cfg)
-        step = F.zip_with(F.zip_with(F.col(f"v{f}").cast("array<double>"), g,
-                                     lambda t, x: F.struct(t.alias("t"), x.alias("x"))),
-                          new_acc, lambda tx, s: (tx["t"] - rate * tx["x"] / F.sqrt(s)))
-        is_vec = touched & F.col(f"v{f}").isNotNull()
-        cols.append(F.when(is_vec, step.cast("array<float>")).otherwise(F.col(f"v{f}")).alias(f"v{f}"))
-        accs.append(F.when(is_vec, new_acc).otherwise(F.col(f"g{f}")).alias(f"g{f}"))
-    updated = merged.select(*cols, *accs)
-    new_params, path = materialize_with_path(updated, "ffm-params")
-    loss = loss_acc.value / rows_acc.value if rows_acc.value else float("nan")
-    return new_params, path, loss
-
-
-def train_ffm(train: DataFrame, validation: DataFrame | None, fields: int = 3,
-              cfg: FfmConfig = FfmConfig()) -> tuple[DataFrame, list[dict]]:
-    """Fit an FFM on encoded rows; returns (mapping, w, v0, v1, v2) and the pass log.
-
-    ``train`` and ``validation`` have ``score`` and the field mappings.
-    Each pass logs the mean training loss and the validation AUC; training
-    stops once the validation AUC has not improved for ``patience`` passes
-    and the best pass is returned.
+    return rows.groupBy("part").cogroup(given.groupBy("part")).applyInPandas(
+        run, "model string, mapping long, field int, shared boolean, n long, numbers array<float>")
+
+
+def averaged(updated: DataFrame) -> DataFrame:
+    """One row per feature: as trained, or for features of several parts the mean weighted by rows."""
+    rows = updated.where(F.col("mapping") != LOSS_MAPPING)
+    # sums are combined before the shuffle, so a feature of every row sends one vector a task
+    means = rows.where("shared").groupBy("model", "mapping", "field").agg(
+        Summarizer.mean(array_to_vector("numbers"), F.col("n").cast("double")).alias("mean"))
+    return rows.where(~F.col("shared")).select("model", "mapping", "field", "numbers").unionByName(
+        means.select("model", "mapping", "field", vector_to_array("mean", "float32").alias("numbers")))
+
+
+def model_table(params: DataFrame, k: int) -> DataFrame:
+    """Parameters as (model, mapping, field, w, v0, v1, v2); mapping 0 holds a model's global bias in w."""
+    return params.select("model", "mapping", "field", F.get("numbers", F.lit(0)).cast("double").alias("w"),
+                         *[F.slice("numbers", 2 + f * k, k).alias(f"v{f}") for f in range(3)])
+
+
+def predict_models(rows: DataFrame, params: DataFrame, k: int = FACTORS) -> DataFrame:
+    """Rows with ``predicted_score`` of their model, under instance scaling (1/n and 1/sqrt(n) for n fields).
+
+    ``params`` is a ``model_table``. Rows with a feature that their model does not know drop out; a null
+    context_mapping means a model of two fields.
+    """
+    def side(field: int, prefix: str) -> DataFrame:
+        return params.where(F.col("field") == field).select(
+            "model", F.col("mapping").alias(MAPPINGS[field]), *[F.col(c).alias(prefix + c) for c in ("w", "v0", "v1", "v2")])
+
+    biases = params.where(F.col("field") == BIAS_FIELD).select("model", F.col("w").alias("_g"))
+    joined = rows.join(side(0, "_u"), ["model", MAPPINGS[0]]).join(side(1, "_p"), ["model", MAPPINGS[1]]) \
+        .join(small_side(side(2, "_c")), ["model", MAPPINGS[2]], "left").join(F.broadcast(biases), "model")  # one row for each model
+    context = F.col("_cw").isNotNull()
+    joined = joined.where(context | F.col(MAPPINGS[2]).isNull())
+
+    def weight(i: int) -> Column:
+        return F.when(context, scaling_factors("instance", 3)[i]).otherwise(scaling_factors("instance", 2)[i])
+
+    pairs = dot(F.col("_uv1"), F.col("_pv0"), k) + F.when(
+        context, dot(F.col("_uv2"), F.col("_cv0"), k) + dot(F.col("_pv2"), F.col("_cv1"), k)).otherwise(0.0)
+    logit = F.col("_g") + weight(1) * (F.col("_uw") + F.col("_pw") + F.coalesce("_cw", F.lit(0.0))) + weight(0) * pairs
+    return joined.select(*rows.columns, sigmoid(logit).alias("predicted_score"))
+
+
+def train_models(train: DataFrame, validation: DataFrame | None, cfg: FfmConfig = FfmConfig()) -> tuple[DataFrame, list[dict]]:
+    """Fit one model for each value of ``model``; returns a ``model_table`` and the log of passes.
+
+    Both tables have model, score and the field mappings; models without training rows are missing from the
+    result. The log has one entry for each model and pass: its mean training loss and validation AUC.
     """
-    cols = ["score", "user_mapping", "post_mapping"] + (["context_mapping"] if fields == 3 else [])
-    batches = cfg.batch_count(train.count())
-    rows = materialize(train.select(*cols).withColumn(
-        "_batch", F.pmod(F.xxhash64(F.lit(cfg.seed), *[F.col(c) for c in cols[1:]]),
-                         F.lit(batches))), "ffm-rows")
-    params, params_path = materialize_with_path(init_parameters(rows, fields, cfg), "ffm-params")
     spark = train.sparkSession
-    history: list[dict] = []
-    if rows.isEmpty():
-        log.info("ffm: no training rows; returning an empty model")
-        return _finalize(params, cfg.k), history
-    context_ids = context_mappings(rows) if fields == 3 else None
+    columns = ["model", "score", *MAPPINGS]
+    rows = materialize(deal_rows(train.select(*columns), cfg), "ffm-rows")
+    # one name for each model of the run's settings
+    active = [r["model"] for r in rows.select("model").distinct().collect()]
+    if not active:
+        nothing = spark.createDataFrame([], "model string, mapping long, field int, numbers array<float>")
+        return model_table(nothing, cfg.k), []
+    places = rows.select("part", "model", F.explode(row_features()).alias("f")) \
+        .groupBy("part", "model", "f.field", "f.mapping").agg(F.count("*").alias("n"))
+    places = materialize(places, "ffm-places")
+    features = places.groupBy("model", "field", "mapping").agg((F.count("*") > 1).alias("shared"))
+    params = init_parameters(features, cfg)
+    places = materialize(places.drop("field").join(features.drop("field"), ["model", "mapping"]), "ffm-places")
     if validation is not None:
-        validation = materialize(validation.select(*cols), "ffm-validation")
-        valid_ids = context_mappings(validation) if fields == 3 else None
-    best, best_path, best_auc, stale = params, params_path, None, 0
+        validation = materialize(validation.select(*columns), "ffm-validation")
+    history: list[dict] = []
+    best: dict[str, tuple[float | None, int]] = {}
+    tables: dict[int, tuple[DataFrame, str]] = {}
     for epoch in range(1, cfg.epochs + 1):
-        losses = []
-        for batch in range(batches):
-            new_params, new_path, loss = train_step(rows.where(F.col("_batch") == batch), params,
-                                                    fields, cfg, context_ids)
-            if params_path != best_path:
-                # Tables written by earlier steps of this run and no longer needed.
-                drop_stage(spark, params_path)
-            params, params_path = new_params, new_path
-            losses.append(loss)
-        auc = None
-        if validation is not None:
-            scored = predict(validation, params, fields, cfg.k, valid_ids)
-            auc = roc_auc(scored).first()["auc"]
-        history.append({"epoch": epoch, "train_loss": float(np.nanmean(losses)), "validation_auc": auc})
-        log.info("ffm pass %d: train loss %.6f, validation AUC %s", epoch, history[-1]["train_loss"], auc)
-        if validation is None or auc is None:
-            if best_path != params_path:
-                drop_stage(spark, best_path)
-            best, best_path = params, params_path
-            continue
-        if best_auc is None or auc > best_auc:
-            if best_path != params_path:
-                drop_stage(spark, best_path)
-            best, best_path, best_auc, stale = params, params_path, auc, 0
-        else:
-            stale += 1
-            if stale >= cfg.patience:
-                break
-    return _finalize(best, cfg.k), history
-
-
-def _finalize(params: DataFrame, k: int) -> DataFrame:
-    """The model table: the global bias row (mapping 0) gets zero vectors."""
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), k)
-    return params.select("mapping", "w", *[F.coalesce(F.col(f"v{f}"), zeros).alias(f"v{f}")
-                                            for f in range(3)])
+        if not active:
+            break  # every model has stopped
+        training = F.col("model").isin(active)
+        updated, path = materialize_with_path(
+            train_pass(rows.where(training), places.where(training), params, cfg, epoch), "ffm-params")
+        params = averaged(updated)
+        tables[epoch] = params, path
+        losses = {r["model"]: r["loss"] for r in updated.where(F.col("mapping") == LOSS_MAPPING).groupBy("model").agg(
+            (F.sum(F.get("numbers", F.lit(0))) / F.sum("n")).alias("loss")).collect()}
+        aucs = {} if validation is None else {r["model"]: r["auc"] for r in roc_auc(
+            predict_models(validation.where(training), model_table(params, cfg.k), cfg.k), by=["model"]).collect()}
+        for model in list(active):
+            auc = aucs.get(model)
+            history.append({"model": model, "epoch": epoch, "train_loss": losses[model], "validation_auc": auc})
+            log.info("ffm %s, pass %d: train loss %.6f, validation AUC %s", model, epoch, losses[model], auc)
+            known = best.get(model)
+            if known is None or auc is None or known[0] is None or auc > known[0]:
+                best[model] = auc, epoch
+            elif epoch - known[1] >= cfg.patience:
+                active.remove(model)
+        for old in [e for e in tables if e != epoch and e not in {e for _, e in best.values()}]:
+            drop_stage(spark, tables.pop(old)[1])  # written above and no longer needed
+    kept = None
+    for epoch, (table, _) in tables.items():
+        chosen = [m for m, (_, e) in best.items() if e == epoch]
+        part = table.where(F.col("model").isin(chosen))
+        kept = part if kept is None else kept.unionByName(part)
+    return model_table(kept, cfg.k), history
+
+
+def train_ffm(train: DataFrame, validation: DataFrame | None, cfg: FfmConfig = FfmConfig()) -> tuple[DataFrame, list[dict]]:
+    """Fit a single model on encoded rows; returns (mapping, w, v0, v1, v2) and the log of passes."""
+    def named(rows: DataFrame | None) -> DataFrame | None:
+        return None if rows is None else rows.withColumn("model", F.lit("model"))
+
+    params, history = train_models(named(train), named(validation), cfg)
+    return params.drop("model", "field"), history

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +57,11 @@ def video_base_split(src: Sources, windows: SplitWindows, split: str, cat: DataF
         .drop("referrer")
     # Equality on tag_id means a post with a NULL tag keeps its plays but
     # never receives engagement flags.
-    base = labels.join(engaged, ["user_id", "post_id", "tag_id"], "left") \
+    keys = ia.catalog_keys(cat)
+    base = labels.join(engaged, [*keys, "user_id", "post_id", "tag_id"], "left") \
         .join(contexts, "user_id", "left")
     return base.select(
-        F.lit(split).alias("split"), "user_id", "post_id", "tag_id",
+        F.lit(split).alias("split"), *keys, "user_id", "post_id", "tag_id",
         "is_vp_succ", "is_vp_succ2", "is_vp_skip", "is_like", "is_share", "is_fav",
         "location_bucket",
         action_time_bucket(F.col("first_ts")).alias("action_time_bucket"),
@@ -79,6 +81,21 @@ def video_base_table(src: Sources, windows: SplitWindows = SplitWindows(),
     return parts[0].unionByName(parts[1])
 
 
+def video_base_tables(src: Sources, windows: SplitWindows, languages: Sequence[str],
+                      stage_dir: str | None = None, overwrite: bool = False) -> DataFrame:
+    """The video interaction tables of several languages in one, with ``language``.
+
+    The logs are read once for all languages; each language has its own catalogue.
+    """
+    names = sorted(set(languages))
+    folder = f"video/{len(names)}-languages/{hashlib.sha1(repr(names).encode()).hexdigest()[:10]}/{_range(windows)}"
+    cat = _stage(ia.post_catalogs(src.posts, windows.train, names), stage_dir, f"{folder}/catalog", overwrite)
+    contexts = user_contexts(src.users, src.phone_prices, src.city_buckets, src.state_buckets)
+    parts = [_stage(video_base_split(src, windows, split, cat, contexts), stage_dir, f"{folder}/base_{split}", overwrite)
+             for split in SPLITS]
+    return parts[0].unionByName(parts[1])
+
+
 def image_base_split(src: Sources, windows: SplitWindows, split: str, cat: DataFrame,
                      language: str) -> DataFrame:
     """Image base rows of one split: the full outer union of views, engagements, popups.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators import metrics as mt
 from feedlens.operators.ffm import ModelTables, attach_model, logit
-from feedlens.operators.ordering import global_rank, grouped_auc, ntile_from_rank
+from feedlens.operators.ordering import grouped_auc, ntile_from_rank, rank_within
 from feedlens.functions.vectors import sigmoid
 
 REPORT_COLUMNS = ["label", "language", "overall_auc", "user_auc", "ndcg_5", "ndcg_10",
@@ -26,13 +28,12 @@ def offline_report(scored: DataFrame, label: str, language: str, context_name: s
                       F.lit(context_name).alias("context"), F.lit(content_type).alias("content_type"))
 
 
-def user_activity_buckets(train: DataFrame, buckets: int = 10) -> DataFrame:
-    """Ten buckets of rising training activity: ntile over (row count, user id)."""
-    counts = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train_rows"))
-    total = counts.count()
-    ranked = global_rank(counts, ["n_train_rows", "user_id"], "_rank")
-    return ranked.select("user_id", "n_train_rows",
-                         ntile_from_rank(F.col("_rank"), F.lit(total), buckets).alias("bucket"))
+def user_activity_buckets(train: DataFrame, buckets: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Ten buckets of rising training activity: ntile over (row count, user id), for each dataset on its own."""
+    counts = train.groupBy(*by, "user_id").agg(F.count(F.lit(1)).alias("n_train_rows"))
+    ranked = rank_within(counts, by, ["n_train_rows", "user_id"], "_rank", "_users")
+    return ranked.select(*by, "user_id", "n_train_rows",
+                         ntile_from_rank(F.col("_rank"), F.col("_users"), buckets).alias("bucket"))
 
 
 def bucket_report(scored: DataFrame, buckets: DataFrame, context_name: str, content_type: str,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -744,18 +745,77 @@ def train_ffm(spark: SparkSession, root: str) -> DataFrame:
     return model.params
 
 
-def video_experiment(spark: SparkSession, root: str,
-                     labels: tuple[str, ...] = ("is_like", "is_vp_succ2"),
-                     context: str = "price_bucket") -> DataFrame:
-    """Per label: train, predict the encoded test rows and attach them by key."""
-    from feedlens.plans.evaluation import stack_reports
-    from feedlens.plans.experiments import scored_test_rows
+LANGUAGES = ("Hindi", "Tamil", "Telugu", "Kannada", "Punjabi", "Odia", "Bengali", "Marathi", "Malayalam", "Gujarati")
+FEED_LABELS = {"like": "is_like", "share": "is_share", "fav": "is_fav", "vplay": "is_vp_succ2"}
 
-    parts = []
-    for label in labels:
-        data, model = trained(spark, root, "video", label, context)
-        parts.append(scored_test_rows(data, model, label))
-    return stack_reports(*parts)
+
+def model_sets(spark: SparkSession, root: str, languages: Sequence[str], labels: Sequence[str], contexts: Sequence[str],
+               minima: ds.SupportMinima = ds.SupportMinima(), twin_of: str | None = None):
+    """Datasets and models of every language, label and context, trained in one run on shared video base tables."""
+    from feedlens.plans.experiments import ModelSets
+
+    languages = sorted(set(languages))
+    if languages == [LANGUAGE]:
+        base = video_base_table(spark, root).withColumn("language", F.lit(LANGUAGE))
+    else:
+        base = bt.video_base_tables(_src(spark, root), WINDOWS, languages, stage_root(spark, root))
+    run = repr((languages, sorted(labels), sorted(contexts), minima, twin_of))
+    folder = os.path.join(stage_root(spark, root), "runs", hashlib.sha1(run.encode("utf-8")).hexdigest()[:12])
+    return ModelSets(base, languages, labels, contexts, folder, minima, twin_of=twin_of)
+
+
+def video_experiment(spark: SparkSession, root: str, labels: Sequence[str] = ("is_like", "is_vp_succ2"),
+                     context: str = "price_bucket", language: str = LANGUAGE) -> DataFrame:
+    """Train a model per label; every encoded test row with its context, score and prediction."""
+    from feedlens.plans.experiments import name_part
+
+    scored = model_sets(spark, root, [language], labels, [context]).scored
+    return scored.select(name_part(2).alias("label"), "user_id", "post_id", "context", "score", "predicted_score")
+
+
+def all_languages_experiment(spark: SparkSession, root: str, languages: Sequence[str] = LANGUAGES,
+                             labels: Sequence[str] = ("is_like", "is_vp_succ2"), context: str = "price_bucket",
+                             minima: ds.SupportMinima = ds.SupportMinima()) -> DataFrame:
+    """Train a model per language and label in one run: dataset sizes and test AUC of each."""
+    from feedlens.plans.model_reports import language_report
+
+    return language_report(model_sets(spark, root, languages, labels, [context], minima))
+
+
+def context_choice_experiment(spark: SparkSession, root: str, labels: Sequence[str] = ("is_like", "is_vp_succ2"),
+                              minima: ds.SupportMinima = ds.SupportMinima()) -> DataFrame:
+    """Compare models of each user context with one without, on the same test rows; appended to a report."""
+    from feedlens.plans.model_reports import context_report
+
+    sets = model_sets(spark, root, [LANGUAGE], labels, bt.VIDEO_CONTEXTS, minima, twin_of="price_bucket")
+    return _reported(spark, root, context_report(sets), "context_choice")
+
+
+def activity_bucket_experiment(spark: SparkSession, root: str, language: str = LANGUAGE,
+                               labels: Sequence[str] = ("is_like", "is_vp_succ2"), contexts: Sequence[str] = bt.VIDEO_CONTEXTS,
+                               minima: ds.SupportMinima = ds.SupportMinima()) -> DataFrame:
+    """Quality of a model per label and context, over all users and per activity bucket; appended to a report."""
+    from feedlens.plans.model_reports import activity_report
+
+    return _reported(spark, root, activity_report(model_sets(spark, root, [language], labels, contexts, minima)), "activity")
+
+
+def _reported(spark: SparkSession, root: str, rows: DataFrame, name: str) -> DataFrame:
+    """The rows, computed once and appended to the metrics report of that name."""
+    from feedlens.sources.delimited import append_report
+
+    rows = materialize(rows, "report")
+    append_report(rows, os.path.join(stage_root(spark, root), "reports", name), new_file=False)
+    return rows
+
+
+def logs_to_feed(spark: SparkSession, root: str, minima: ds.SupportMinima = ds.SupportMinima()) -> DataFrame:
+    """Train the four video objectives, publish their embeddings and rank the video requests with them."""
+    from feedlens.plans.model_reports import trained_feed
+
+    sets = model_sets(spark, root, [LANGUAGE], list(FEED_LABELS.values()), ["price_bucket"], minima)
+    return trained_feed(sets, _requests(spark, root, "video"), FEED_LABELS).select(
+        "request_id", "rank", "post_id", "combined_score", *[f"{o}_score" for o in FEED_LABELS])
 
 
 def image_experiment(spark: SparkSession, root: str,
@@ -846,4 +906,4 @@ def trained_model_report(spark: SparkSession, root: str,
     scored = model.scored.select("user_id", "post_id", "score", "predicted_score")
     row = report(scored, "is_like", LANGUAGE, "price", "video", min_pos=1, min_rows=1)
     return row.select("*", F.lit(model.validation_auc).cast("double").alias("validation_auc"),
-                      F.lit(len(model.history)).alias("passes"))
+                      F.lit(model.passes.count()).cast("int").alias("passes"))

@@ -44,6 +44,9 @@ def materialize_stage(df: DataFrame, path: str, overwrite: bool = False,
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+    if partition_by:
+        # an empty partitioned table has no file to take the columns from
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
     return spark.read.parquet(path)
 
 

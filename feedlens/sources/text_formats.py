@@ -53,17 +53,19 @@ def model_text_lines(params: DataFrame, global_bias: float | None = None) -> Dat
     """Trainer model text as (key, values): ``bias``, ``i_<n>`` and ``v_<n>_<f>`` lines.
 
     ``params`` has (mapping, w, v0, v1, v2); mapping 0, when present, carries
-    the global bias in ``w``.
+    the global bias in ``w``. A column ``model`` is kept, so that several models can be written at once.
     """
+    model = [c for c in ("model",) if c in params.columns]
     features = params.where(F.col("mapping") != 0)
-    weights = features.select(F.concat(F.lit("i_"), F.col("mapping").cast("string")).alias("key"),
+    weights = features.select(*model, F.concat(F.lit("i_"), F.col("mapping").cast("string")).alias("key"),
                               F.array(F.col("w").cast("double")).alias("values"))
-    vectors = features.select("mapping", F.posexplode(F.array("v0", "v1", "v2")).alias("f", "v")) \
-        .select(F.concat(F.lit("v_"), F.col("mapping").cast("string"), F.lit("_"),
+    vectors = features.select(*model, "mapping", F.posexplode(F.array("v0", "v1", "v2")).alias("f", "v")) \
+        .select(*model, F.concat(F.lit("v_"), F.col("mapping").cast("string"), F.lit("_"),
                          F.col("f").cast("string")).alias("key"),
                 F.col("v").cast("array<double>").alias("values"))
     if global_bias is None:
         bias = params.where(F.col("mapping") == 0).select(
+            *model,
             F.lit("bias").alias("key"), F.array(F.col("w").cast("double")).alias("values"))
     else:
         bias = params.limit(1).select(F.lit("bias").alias("key"),
@@ -72,11 +74,12 @@ def model_text_lines(params: DataFrame, global_bias: float | None = None) -> Dat
 
 
 def write_model_text(lines: DataFrame, path: str) -> None:
-    """Write ``key: n n n`` lines (numbers in Java double notation)."""
-    text = lines.select(F.concat(F.col("key"), F.lit(": "),
+    """Write ``key: n n n`` lines (numbers in Java double notation), in one folder for each model if it is named."""
+    model = [c for c in ("model",) if c in lines.columns]
+    text = lines.select(*model, F.concat(F.col("key"), F.lit(": "),
                                  F.array_join(F.transform("values", lambda x: x.cast("string")), " "))
                         .alias("value"))
-    text.write.mode("overwrite").text(path)
+    text.write.mode("overwrite").partitionBy(*model).text(path)
 
 
 def read_model_text(spark: SparkSession, path: str) -> DataFrame:

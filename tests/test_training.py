@@ -3,11 +3,11 @@
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.operators.metrics import roc_auc
-from feedlens.operators.training import FfmConfig, _gradient_kernel, predict, train_ffm
+from feedlens.operators.training import FfmConfig, deal_rows, predict_models, row_gradients, train_ffm, train_models
 
 K = 4
 
@@ -15,9 +15,9 @@ K = 4
 def loss_of(params, rows, a, b):
     total = 0.0
     for y, u, p, c in rows:
-        z = params["g"] + b * (params["w"][u] + params["w"][p] + params["w"][c]) + a * (
-            params["v"][u][1] @ params["v"][p][0] + params["v"][u][2] @ params["v"][c][0]
-            + params["v"][p][2] @ params["v"][c][1])
+        z = params["g"] + b * (params["w"][u] + params["w"][p]) + a * (params["v"][u][1] @ params["v"][p][0])
+        if c is not None:
+            z += b * params["w"][c] + a * (params["v"][u][2] @ params["v"][c][0] + params["v"][p][2] @ params["v"][c][1])
         prob = 1 / (1 + np.exp(-z))
         total -= y * np.log(prob) + (1 - y) * np.log(1 - prob)
     return total
@@ -25,43 +25,32 @@ def loss_of(params, rows, a, b):
 
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
-    a, b = 1 / 3, 1 / np.sqrt(3)
     feats = [1, 2, 3, 4, 5]
     params = {"g": 0.1, "w": {f: rng.normal() * 0.1 for f in feats},
               "v": {f: [rng.normal(size=K) * 0.3 for _ in range(3)] for f in feats}}
-    rows = [(1, 1, 3, 5), (0, 2, 3, 5), (1, 1, 4, 5)]
-    pdf = pd.DataFrame({
-        "score": [r[0] for r in rows], "user_mapping": [r[1] for r in rows],
-        "post_mapping": [r[2] for r in rows], "context_mapping": [r[3] for r in rows],
-        "_g": params["g"],
-        "uw": [params["w"][r[1]] for r in rows], "u1": [params["v"][r[1]][1] for r in rows],
-        "u2": [params["v"][r[1]][2] for r in rows],
-        "pw": [params["w"][r[2]] for r in rows], "p0": [params["v"][r[2]][0] for r in rows],
-        "p2": [params["v"][r[2]][2] for r in rows],
-        "cw": [params["w"][r[3]] for r in rows], "c0": [params["v"][r[3]][0] for r in rows],
-        "c1": [params["v"][r[3]][1] for r in rows]})
-    import pyarrow as pa
-
-    batch = pa.RecordBatch.from_pandas(pdf, preserve_index=False)
-    out = pd.concat([rb.to_pandas() for rb in _gradient_kernel(a, b, 3, K)(iter([batch]))])
-    grads = {int(r.mapping): r for r in out.itertuples()}
-    eps = 1e-6
-    for f in feats:
-        old = params["w"][f]
-        params["w"][f] = old + eps
-        up = loss_of(params, rows, a, b)
-        params["w"][f] = old - eps
-        down = loss_of(params, rows, a, b)
-        params["w"][f] = old
-        assert grads[f].dw == pytest.approx((up - down) / (2 * eps), abs=1e-6)
-        for slot, col in ((0, "d0"), (1, "d1"), (2, "d2")):
-            for i in range(K):
-                params["v"][f][slot][i] += eps
-                up = loss_of(params, rows, a, b)
-                params["v"][f][slot][i] -= 2 * eps
-                down = loss_of(params, rows, a, b)
-                params["v"][f][slot][i] += eps
-                assert getattr(grads[f], col)[i] == pytest.approx((up - down) / (2 * eps), abs=1e-6)
+    for fields, rows in ((3, [(1, 1, 3, 5), (0, 2, 3, 5), (1, 1, 4, 5)]), (2, [(1, 1, 3, None), (0, 2, 4, None)])):
+        a, b = 1 / fields, 1 / np.sqrt(fields)
+        # places: 0 the global bias, then the features, last a missing context
+        theta = np.zeros((7, 1 + 3 * K))
+        theta[0, 0] = params["g"]
+        for f in feats:
+            theta[f] = np.r_[params["w"][f], np.concatenate(params["v"][f])]
+        at = np.array([[u, p, 6 if c is None else c, 0] for _, u, p, c in rows])
+        _, gradients, losses = row_gradients(theta, at, np.array([float(r[0]) for r in rows]), K)
+        assert losses.sum() == pytest.approx(loss_of(params, rows, a, b))
+        sums = np.zeros_like(theta)
+        np.add.at(sums, at.T.ravel(), gradients)
+        eps = 1e-6
+        for f in feats:
+            for slot in range(1 + 3 * K):
+                def shifted(by):
+                    changed = {"g": params["g"], "w": dict(params["w"]), "v": {k: [x.copy() for x in v] for k, v in params["v"].items()}}
+                    if slot == 0:
+                        changed["w"][f] += by
+                    else:
+                        changed["v"][f][(slot - 1) // K][(slot - 1) % K] += by
+                    return loss_of(changed, rows, a, b)
+                assert sums[f, slot] == pytest.approx((shifted(eps) - shifted(-eps)) / (2 * eps), abs=1e-6)
 
 
 def planted(spark, seed, n=1500):
@@ -77,17 +66,30 @@ def planted(spark, seed, n=1500):
 
 def test_planted_signal_is_learned(spark):
     train, valid = planted(spark, 1), planted(spark, 2, 600)
-    params, history = train_ffm(train, valid, 3, FfmConfig(k=8, epochs=8, batches=2))
-    assert history[-1]["train_loss"] < history[0]["train_loss"] or len(history) < 3
-    auc = roc_auc(predict(valid, params, 3, 8)).first()["auc"]
-    assert auc > 0.75
+    # a second model without context, and a user whose rows are spread over several parts
+    def twice(rows):
+        other = rows.withColumn("context_mapping", F.lit(None).cast("long")).withColumn("model", F.lit("two"))
+        return rows.withColumn("model", F.lit("three")).unionByName(other)
+
+    params, history = train_models(twice(train), twice(valid), FfmConfig(k=8, epochs=8, part_rows=700, chunk_rows=16))
+    for model in ("two", "three"):
+        passes = [h for h in history if h["model"] == model]
+        assert passes[-1]["train_loss"] < passes[0]["train_loss"] or len(passes) < 3
+    aucs = {r["model"]: r["auc"] for r in roc_auc(predict_models(twice(valid), params, 8), by=["model"]).collect()}
+    assert min(aucs.values()) > 0.75 and set(aucs) == {"two", "three"}
     row = params.where("mapping = 100").first()
     assert len(row["v0"]) == 8 and all(np.isfinite(row["v1"]))
 
 
+def test_a_very_active_user_is_spread_over_parts(spark):
+    rows = spark.range(1000).selectExpr("'m' AS model", "1 AS score", "1L AS user_mapping", "id + 10 AS post_mapping", "2L AS context_mapping")
+    parts = [r["n"] for r in deal_rows(rows, FfmConfig(part_rows=100)).groupBy("part").agg(F.count("*").alias("n")).collect()]
+    assert sum(parts) == 1000 and len(parts) > 3 and max(parts) < 500
+
+
 def test_model_rows_all_have_finite_vectors(spark):
     train, valid = planted(spark, 3, 300), planted(spark, 4, 100)
-    params, _ = train_ffm(train, valid, 3, FfmConfig(k=4, epochs=1, batches=1))
+    params, _ = train_ffm(train, valid, FfmConfig(k=4, epochs=1))
     rows = params.collect()
     assert any(r["mapping"] == 0 for r in rows)
     for r in rows:
