@@ -79,8 +79,10 @@ def sample_entities(keys: DataFrame, key: str = "user_id", n: int | None = 20_00
     hist = bucketed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     before = hist.withColumn("_before", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    needed = before.where(F.col("_before") < n).select(*by, "_b")
-    candidates = bucketed.join(needed, [*by, "_b"], "left_semi")
+    needed = before.where(F.col("_before") < n).select(*[F.col(c).alias(f"_of_{c}") for c in (*by, "_b")])
+    # null groups are groups too
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*by, "_b")]
+    candidates = bucketed.join(needed, same, "left_semi")
     w = Window.partitionBy(*by).orderBy(*order)
     ranked = candidates.withColumn("sample_rank", F.row_number().over(w)) \
         .where(F.col("sample_rank") <= n)

@@ -23,8 +23,8 @@ from feedlens.operators import dataset as ds
 from feedlens.operators import interactions as ia
 from feedlens.plans import base_tables as bt
 from feedlens.session import run_dir
-from feedlens.sources.stages import materialize
-from feedlens.sources.tables import Sources
+from feedlens.sources.stages import content_state, materialize
+from feedlens.sources.tables import SCHEMAS, Sources, table_path
 
 WINDOWS = SplitWindows()
 LANGUAGE = "Hindi"
@@ -37,9 +37,13 @@ STAGE_DIR_CONF = "spark.feedlens.stageDir"
 
 
 def stage_root(spark: SparkSession, root: str) -> str:
-    """Stage folder for one input folder: stable when configured, else per run."""
+    """Stage folder for one input folder and the state of its tables: stable when configured, else per run.
+
+    When a table has changed, the folder is a new one, so no stage of the old tables is reused.
+    """
     place = root if "://" in root else os.path.abspath(root)
-    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
+    state = [(name, content_state(spark, table_path(root, name))) for name in sorted(SCHEMAS)]
+    digest = hashlib.sha1(repr((place, state)).encode("utf-8")).hexdigest()[:12]
     base = spark.conf.get(STAGE_DIR_CONF, None) or run_dir(spark)
     return os.path.join(base, digest)
 

@@ -31,6 +31,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def content_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Bytes, number of files and time of the last change of a file or folder; None if it does not exist.
+
+    Rewriting a table changes at least one of them, and none needs a look at single files.
+    """
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    summary = fs.getContentSummary(hpath)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+
+
 def materialize_stage(df: DataFrame, path: str, overwrite: bool = False,
                       partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` unless a committed table is already there.

@@ -171,3 +171,11 @@ def test_activity_buckets_follow_ntile(spark, n_users):
             want[u] = b + 1
         pos += size
     assert got == want
+
+
+def test_a_null_group_keeps_its_sample(spark):
+    from feedlens.operators.metrics import sample_entities
+
+    rows = spark.createDataFrame([(g, f"u{i}") for g in (None, "a") for i in range(9)], "g string, user_id string")
+    sample = sample_entities(rows, n=3, by=["g"]).collect()
+    assert sorted((r["g"] or "", r["sample_rank"]) for r in sample) == [(g, i) for g in ("", "a") for i in (1, 2, 3)]

@@ -56,3 +56,16 @@ def test_base_tables_resume_from_a_stable_folder(spark, sf_dir):
     assert video_base_table(src, SplitWindows(), "Hindi", stage).count() == full
     assert is_complete(spark, test_stage)
     assert sorted(os.listdir(os.path.join(_range_folder(stage), "base_train"))) == train_files
+
+
+def test_changed_tables_are_not_served_from_old_stages(spark, sf_dir, tmp_path):
+    from feedlens.plans import jobs
+
+    vectors = spark.read.parquet(os.path.join(sf_dir, "ffm_vectors.parquet"))
+    path = str(tmp_path / "ffm_vectors.parquet")
+    vectors.where("model = 'video_like'").write.parquet(path)
+    first = jobs.stage_root(spark, str(tmp_path))
+    assert {r["model"] for r in jobs.model_vectors(spark, str(tmp_path)).select("model").distinct().collect()} == {"video_like"}
+    assert jobs.stage_root(spark, str(tmp_path)) == first
+    vectors.where("model = 'video_fav'").write.mode("overwrite").parquet(path)
+    assert {r["model"] for r in jobs.model_vectors(spark, str(tmp_path)).select("model").distinct().collect()} == {"video_fav"}
