@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.expressions import (PRICE_BOUNDS, action_time_bucket, price_bucket,
                                             rounded_mean_price)
 from feedlens.operators.joins import small_side
+from feedlens.sources.stages import materialize
 
 
 def _model_key(name: str):
@@ -81,3 +84,29 @@ def action_time_buckets(labels: DataFrame) -> DataFrame:
     """Label each (user, post) pair with the local hour band and weekday of its first play."""
     return labels.select("user_id", "post_id", "first_ts",
                          action_time_bucket(F.col("first_ts")).alias("action_time_bucket"))
+
+
+def location_lookups(rows: DataFrame, users: DataFrame, minima: tuple[int, int] = (10, 2),
+                     by: Sequence[str] = ()) -> DataFrame:
+    """City and state buckets for the places that hold enough of the labelled ``rows``.
+
+    A city (with its state and country) with at least ``minima`` rows and positives is a
+    bucket of its own. The rows of all other cities count for their state, under the same
+    minima. Missing parts of a place are named 'nocity', 'nostate' and 'nocountry', as in
+    ``user_location_buckets``, which takes both levels as its lookup tables. Columns: ``by``,
+    level, city (NULL for states), state, country, location_bucket, n_rows, n_pos.
+    """
+    # Counted per user first, so that a heavy user meets its place as one row.
+    per_user = rows.groupBy(*by, "user_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("score").alias("n_pos"))
+    places = users.select(F.col("id").alias("user_id"), *[F.coalesce(c, F.lit(f"no{c}")).alias(c)
+                                                          for c in ("city", "state", "country")])
+    counts = [F.sum(c).cast("long").alias(c) for c in ("n_rows", "n_pos")]
+    enough = (F.col("n_rows") >= minima[0]) & (F.col("n_pos") >= minima[1])
+    cities = materialize(per_user.join(places, "user_id").groupBy(*by, "city", "state", "country").agg(*counts), "places")
+    states = cities.where(~enough).groupBy(*by, "state", "country").agg(*counts).where(enough)
+    state_name = F.when(F.col("state") == "nostate", F.concat(F.lit("nostate_"), "country")).otherwise(F.col("state"))
+    columns = ["state", "country", "location_bucket", "n_rows", "n_pos"]
+    return cities.where(enough).withColumn("location_bucket", F.concat("city", F.lit("_"), "state")) \
+        .select(*by, F.lit("city").alias("level"), "city", *columns).unionByName(
+            states.withColumn("location_bucket", state_name)
+            .select(*by, F.lit("state").alias("level"), F.lit(None).cast("string").alias("city"), *columns))

@@ -28,16 +28,16 @@ ENTITY_COLUMN = {"post": "post_id", "user": "user_id", "context": "context"}
 
 @dataclass(frozen=True)
 class SupportMinima:
-    """Minimum rows and positives an entity needs to stay in the training data."""
+    """Minimum rows and positives an entity needs to stay in the training data; None skips its step."""
 
-    post: tuple[int, int] = (5000, 100)
-    user: tuple[int, int] = (10, 2)
+    post: tuple[int, int] | None = (5000, 100)
+    user: tuple[int, int] | None = (10, 2)
     context: tuple[int, int] | None = (10, 2)
 
 
-def labelled_rows(base: DataFrame, label: str = "is_like", context: str = "price_bucket") -> DataFrame:
-    """Project a base table onto one 0/1 label and one context column."""
-    return base.select("split", "user_id", "post_id", "tag_id",
+def labelled_rows(base: DataFrame, label: str = "is_like", context: str = "price_bucket", by: Sequence[str] = ()) -> DataFrame:
+    """Project a base table onto one 0/1 label and one context column, keeping the columns ``by``."""
+    return base.select(*by, "split", "user_id", "post_id", "tag_id",
                        F.col(context).alias("context"), as_label(F.col(label)).alias("score"))
 
 
@@ -61,8 +61,8 @@ def support_filter(labelled: DataFrame, minima: SupportMinima = SupportMinima(),
     """Drop rare posts, then rare users, then rare contexts, in one ordered pass.
 
     Posts are counted over all rows, users over rows of kept posts, contexts
-    over rows of kept posts and users. It is not a fixed point. With
-    ``minima.context`` set to None the context step is skipped. Datasets told
+    over rows of kept posts and users. It is not a fixed point. A step whose
+    minima are None is skipped. Datasets told
     apart by the columns ``by`` are filtered each on its own.
     """
     rows = labelled.select(*by, "user_id", "post_id", "tag_id", "context", "score")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.expressions import mode_key, referrer_class, watch_threshold
@@ -43,18 +43,22 @@ def temporal_split(events: DataFrame, windows: SplitWindows, ts: str = "ts") ->
     return train.unionByName(test)
 
 
+def in_range() -> Column:
+    """Whether a play has percentage in [0, 100] and duration and repeat count in [0, 100000], NULLs passing."""
+    pct, dur, rep = F.col("percentage"), F.col("duration"), F.col("repeat_count")
+    return ((pct.isNull() | pct.between(0, MAX_PERCENTAGE))
+            & (dur.isNull() | dur.between(0, MAX_COUNTER))
+            & (rep.isNull() | rep.between(0, MAX_COUNTER)))
+
+
 def clean_plays(plays: DataFrame) -> DataFrame:
     """Drop out-of-range plays and fill missing counters.
 
-    Keeps percentage in [0, 100] and duration and repeat count in
-    [0, 100000], a NULL passing its own test. NULL percentage and repeat count
-    become 0; duration stays NULL. Ids become decimal strings.
+    NULL percentage and repeat count become 0; duration stays NULL. Ids become
+    decimal strings.
     """
     pct, dur, rep = F.col("percentage"), F.col("duration"), F.col("repeat_count")
-    keep = ((pct.isNull() | pct.between(0, MAX_PERCENTAGE))
-            & (dur.isNull() | dur.between(0, MAX_COUNTER))
-            & (rep.isNull() | rep.between(0, MAX_COUNTER)))
-    return plays.where(keep).select(
+    return plays.where(in_range()).select(
         F.col("user_id").cast("string").alias("user_id"),
         F.col("post_id").cast("string").alias("post_id"),
         "ts",

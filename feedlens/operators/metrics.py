@@ -135,22 +135,55 @@ def ndcg_at_k(scored: DataFrame, ks: Sequence[int] = (5, 10), user: str = "user_
     return joined.select(*keys, *cols)
 
 
+def ndcg_of_labels(tied: DataFrame, labels: Sequence[str], k: int = 10, user: str = "user_id",
+                   by: Sequence[str] = ()) -> DataFrame:
+    """NDCG@k per user of several labels that share one ranking, tied predictions averaged.
+
+    A row of ``tied`` stands for ``n`` rows with one prediction, and its label columns
+    count their positives; several rows may share a prediction. A label is NULL
+    for users without both a positive and a negative row.
+    """
+    keys = [*by, user]
+    best_first = Window.partitionBy(*keys).orderBy(F.col(SCORE).desc())
+    # Ties of the k best rows are kept whole; tasks drop all others before the shuffle.
+    top = tied.withColumn("_r", F.rank().over(best_first)).where(F.col("_r") <= k) \
+        .groupBy(*keys, SCORE).agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in labels])
+    end = F.sum("n").over(best_first.rowsBetween(Window.unboundedPreceding, 0))
+    top = top.withColumn("_end", end).withColumn("_start", F.col("_end") - F.col("n"))
+    discounts = _discount_prefix(k)
+
+    def up_to(rank):
+        return F.element_at(discounts, (F.least(rank, F.lit(k)) + 1).cast("int"))
+
+    share = (up_to(F.col("_end")) - up_to(F.col("_start"))) / F.col("n")
+    dcg = top.groupBy(*keys).agg(*[F.sum(F.col(c) * share).alias(f"_dcg_{c}") for c in labels])
+    totals = tied.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in labels])
+    return totals.join(dcg, keys).select(*keys, *[
+        F.when((F.col(c) > 0) & (F.col(c) < F.col("n")), F.col(f"_dcg_{c}") / up_to(F.col(c))).alias(c) for c in labels])
+
+
 def ndcg_whole_list(scored: DataFrame, user: str = "user_id", by: Sequence[str] = ()) -> DataFrame:
     """Linear-gain NDCG over each user's whole list, tied predictions averaged.
 
     Rows without a finite prediction are left out. NDCG is 0 when no row of
     the list has a positive label. Returns the keys, ``n_rows`` and ``ndcg``.
+
+    Rows are numbered in one global order that is cut into ranges, so several tasks share the
+    list of a heavy user. The first P positions of a list with P positives also give its ideal.
     """
     keys = [*by, user]
     finite = F.col(SCORE).isNotNull() & ~F.isnan(SCORE) & (F.abs(SCORE) < float("inf"))
-    whole = Window.partitionBy(*keys)
-    discount = F.log2(F.row_number().over(whole.orderBy(F.col(SCORE).desc())) + 1)
-    ideal = F.log2(F.row_number().over(whole.orderBy(F.col(LABEL).desc())) + 1)
-    gain = F.avg(LABEL).over(Window.partitionBy(*keys, SCORE))
-    sums = scored.where(finite).select(*keys, (gain / discount).alias("_dcg"), (F.col(LABEL) / ideal).alias("_idcg")) \
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("_dcg").alias("_dcg"), F.sum("_idcg").alias("_idcg"))
-    ndcg = F.when(F.col("_idcg") > 0, F.col("_dcg") / F.col("_idcg")).otherwise(0.0)
-    return sums.select(*keys, "n_rows", ndcg.alias("ndcg"))
+    # The digest spreads rows with one prediction over ranges.
+    rows = scored.where(finite).select(*keys, LABEL, SCORE, F.xxhash64(*scored.columns).alias("_digest"))
+    ranked = global_rank(rows, [*keys, F.col(SCORE).desc(), "_digest"], "_g")
+    lists = ranked.groupBy(*keys).agg((F.min("_g") - 1).alias("_before"), F.count(F.lit(1)).alias("n_rows"),
+                                      F.sum(LABEL).alias("_pos"))
+    position = F.col("_g") - F.col("_before")
+    discount = 1 / F.log2(position + 1)
+    ties = ranked.join(lists, keys).groupBy(*keys, "n_rows", SCORE).agg(
+        (F.avg(LABEL) * F.sum(discount)).alias("_dcg"), F.sum(F.when(position <= F.col("_pos"), discount)).alias("_idcg"))
+    sums = ties.groupBy(*keys, "n_rows").agg(F.sum("_dcg").alias("_dcg"), F.sum("_idcg").alias("_idcg"))
+    return sums.select(*keys, "n_rows", F.coalesce(F.col("_dcg") / F.col("_idcg"), F.lit(0.0)).alias("ndcg"))
 
 
 def average_precision_at_k(scored: DataFrame, ks: Sequence[int] = (5, 10), user: str = "user_id",

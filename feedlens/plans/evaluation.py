@@ -11,6 +11,7 @@ from feedlens.operators import metrics as mt
 from feedlens.operators.ffm import ModelTables, attach_model, logit
 from feedlens.operators.ordering import grouped_auc, ntile_from_rank, rank_within
 from feedlens.functions.vectors import sigmoid
+from feedlens.sources.stages import materialize
 
 REPORT_COLUMNS = ["label", "language", "overall_auc", "user_auc", "ndcg_5", "ndcg_10",
                   "map_5", "map_10", "context", "content_type"]
@@ -164,3 +165,44 @@ def feed_replay_report(requests: DataFrame, feed: DataFrame, engagements: DataFr
         F.count_if(found).alias("found_posts"), F.min(F.when(found, F.col("rank"))).alias("best_rank"))
     return requests.select("request_id", "content_type").join(counts, "request_id", "left") \
         .fillna(0, ["feed_posts", "later_posts", "found_posts"])
+
+
+def model_gain_report(scores: DataFrame, positives: DataFrame, models: Sequence[str], twins: Sequence[str],
+                      suffix: str = "_no_context") -> DataFrame:
+    """Whether trained models rank test rows better than simpler baselines, overall and user by user.
+
+    Every model meets ``popularity``, a post's number of positive training rows (``positives``: model,
+    post_id, n_pos). Those in ``twins`` also meet ``no_context``, the model named with ``suffix``, on the
+    rows that both scored. Rows without a finite prediction are left out. One row per comparison.
+    """
+    value = F.col("predicted_score")
+    scores = scores.where(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf")))
+    own = scores.where(F.col("model").isin(*models)).select("model", "user_id", "post_id", "score", "predicted_score")
+    popular = own.join(positives, ["model", "post_id"], "left").select(
+        "model", F.lit("popularity").alias("baseline"), "user_id", "score", "predicted_score",
+        F.coalesce("n_pos", F.lit(0)).cast("double").alias("baseline_score"))
+    other = scores.where(F.col("model").isin(*[m + suffix for m in twins])).select(
+        F.expr(f"left(model, length(model) - {len(suffix)})").alias("model"), "user_id", "post_id",
+        F.col("predicted_score").alias("baseline_score"))
+    paired = own.join(other, ["model", "user_id", "post_id"]).select(
+        "model", F.lit("no_context").alias("baseline"), "user_id", "score", "predicted_score", "baseline_score")
+    sides = F.array(F.struct(F.lit("model").alias("side"), value.alias("value")),
+                    F.struct(F.lit("baseline").alias("side"), F.col("baseline_score").alias("value")))
+    keys = ["model", "baseline"]
+    rows = materialize(popular.unionByName(paired), "compared").select(*keys, "user_id", "score", F.inline(sides))
+
+    def beside(by: list[str]) -> DataFrame:
+        """AUC of both sides in one row."""
+        auc = grouped_auc(rows, [*by, "side"], "value", "score")
+        return auc.groupBy(*by).agg(F.max("n_rows").alias("n_rows"), *[
+            F.max(F.when(F.col("side") == side, F.col("auc"))).alias(f"{side}_auc") for side in ("model", "baseline")])
+
+    model, baseline = F.col("model_auc"), F.col("baseline_auc")
+    users = beside([*keys, "user_id"]).groupBy(*keys).agg(
+        F.count("model_auc").alias("n_users"), F.avg(model).alias("model_user_auc"), F.avg(baseline).alias("baseline_user_auc"),
+        F.count_if(model > baseline).alias("n_better"), F.count_if(model < baseline).alias("n_worse"))
+    comparisons = scores.sparkSession.createDataFrame(
+        [(m, "popularity") for m in models] + [(m, "no_context") for m in twins], "model string, baseline string")
+    counts = ["n_rows", "n_users", "n_better", "n_worse"]
+    return comparisons.join(beside(keys), keys, "left").join(users, keys, "left").fillna(0, counts).select(
+        *keys, "n_rows", "model_auc", "baseline_auc", "n_users", "model_user_auc", "baseline_user_auc", "n_better", "n_worse")

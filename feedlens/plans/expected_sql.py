@@ -387,3 +387,84 @@ counts AS (SELECT post_id, count(*) AS n_rows FROM posts
            WHERE """ + TRAIN + """ AND language = 'Hindi' AND compose_type = 'video' GROUP BY post_id)
 SELECT c.post_id, c.tag_id, n.n_rows FROM cat_video c JOIN counts n ON c.post_id = n.post_id"""
 EXPECTED_SQL["label_rates_by_context"] = label_rates_sql()
+
+
+LANGUAGES = ("Hindi", "Tamil", "Telugu", "Kannada", "Punjabi", "Odia", "Bengali", "Marathi", "Malayalam", "Gujarati")
+
+
+def for_languages(query: str) -> str:
+    """A query stated for Hindi, over every language; its rows start with the language."""
+    return "\nUNION ALL\n".join("SELECT * FROM (" + query.replace("'Hindi'", f"'{name}'") + ")" for name in LANGUAGES)
+
+
+def funnel() -> str:
+    played = f"(SELECT * FROM plays WHERE {TRAIN} AND CAST(post_id AS VARCHAR) IN (SELECT post_id FROM cat_video))"
+    steps = {"catalogue": played, "clean": "(SELECT * FROM clean_train WHERE post_id IN (SELECT post_id FROM cat_video))",
+             "duration": "out_train", "pairs": "train_rows", "posts": "r1", "users": "r2", "contexts": "filtered",
+             "test_pairs": "(SELECT * FROM labelled WHERE split = 'test')", "test_known": "restricted"}
+    return VIDEO_DATA + "\n" + " UNION ALL ".join(
+        f"SELECT 'Hindi' AS language, {i} AS step, '{stage}' AS stage, count(*) AS n_rows, "
+        f"count(DISTINCT user_id) AS n_users, count(DISTINCT post_id) AS n_posts FROM {rows} t"
+        for i, (stage, rows) in enumerate(steps.items(), 1))
+
+
+LOOKUPS = "WITH " + video_base() + ",\n" + labelled() + """,
+placed AS (
+  SELECT coalesce(u.city, 'nocity') AS city, coalesce(u.state, 'nostate') AS state,
+         coalesce(u.country, 'nocountry') AS country, l.score
+  FROM labelled l JOIN users u ON u.id = l.user_id WHERE l.split = 'train'),
+cities AS (SELECT city, state, country, count(*) AS n_rows, sum(score) AS n_pos FROM placed GROUP BY ALL),
+states AS (SELECT state, country, sum(n_rows) AS n_rows, sum(n_pos) AS n_pos FROM cities
+           WHERE NOT (n_rows >= 10 AND n_pos >= 2) GROUP BY ALL)
+SELECT 'Hindi' AS language, 'city' AS level, city, state, country, city || '_' || state AS location_bucket,
+       CAST(n_rows AS BIGINT) AS n_rows, CAST(n_pos AS BIGINT) AS n_pos FROM cities WHERE n_rows >= 10 AND n_pos >= 2
+UNION ALL
+SELECT 'Hindi', 'state', NULL, state, country, CASE WHEN state = 'nostate' THEN 'nostate_' || country ELSE state END,
+       CAST(n_rows AS BIGINT), CAST(n_pos AS BIGINT) FROM states WHERE n_rows >= 10 AND n_pos >= 2"""
+
+
+def auc(keys: str, value: str, name: str) -> str:
+    """Area under the ROC curve per group, from the mean ranks of the positives."""
+    return f"""{name} AS (
+  SELECT {keys}, count(*) AS n, CASE WHEN sum(score) BETWEEN 1 AND count(*) - 1 THEN
+           (sum(r) FILTER (WHERE score = 1) - sum(score) * (sum(score) + 1) / 2.0) / (sum(score) * (count(*) - sum(score))) END AS auc
+  FROM (SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY {value})
+                  + (count(*) OVER (PARTITION BY {keys}, {value}) - 1) / 2.0 AS r FROM compared)
+  GROUP BY {keys})"""
+
+
+def model_gain() -> str:
+    of_label = {"video": {"like": "is_like", "share": "is_share", "fav": "is_fav", "vplay": "is_vp_succ2"},
+                "image": {"like": "is_like", "share": "is_share", "fav": "is_fav", "lpo": "is_lpo"}}
+    positives = " UNION ALL ".join(
+        f"SELECT '{kind}_{name}' AS model, post_id, count_if({label}) AS p FROM {kind}_base WHERE split = 'train' GROUP BY post_id"
+        for kind, names in of_label.items() for name, label in names.items())
+    names = [f"{kind}_{name}" for kind, labels_of in of_label.items() for name in labels_of]
+    pairs = [(n, "popularity") for n in names] + [(n, "no_context") for n in names if n.startswith("image")]
+    # each base table brings its own common tables, so they are kept apart
+    return f"""WITH video_base AS (SELECT * FROM (WITH {video_base()} SELECT * FROM video_base)),
+image_base AS (SELECT * FROM (WITH {image_base()} SELECT * FROM image_base)),
+positives AS ({positives}),
+finite AS (SELECT DISTINCT * FROM trainer_scores WHERE isfinite(predicted_score)),
+own AS (SELECT * FROM finite WHERE NOT ends_with(model, '_no_context')),
+compared AS (
+  SELECT model, 'popularity' AS baseline, user_id, score, predicted_score AS m, CAST(coalesce(p, 0) AS DOUBLE) AS b
+  FROM own LEFT JOIN positives USING (model, post_id)
+  UNION ALL
+  SELECT o.model, 'no_context', o.user_id, o.score, o.predicted_score, t.predicted_score
+  FROM own o JOIN finite t ON t.model = o.model || '_no_context' AND t.user_id = o.user_id AND t.post_id = o.post_id),
+{auc("model, baseline", "m", "all_m")}, {auc("model, baseline", "b", "all_b")},
+{auc("model, baseline, user_id", "m", "user_m")}, {auc("model, baseline, user_id", "b", "user_b")},
+users_of AS (
+  SELECT model, baseline, count(m.auc) AS n_users, avg(m.auc) AS mu, avg(b.auc) AS bu,
+         count_if(m.auc > b.auc) AS better, count_if(m.auc < b.auc) AS worse
+  FROM user_m m JOIN user_b b USING (model, baseline, user_id) GROUP BY model, baseline)
+SELECT g.model, g.baseline, coalesce(all_m.n, 0) AS n_rows, all_m.auc AS model_auc, all_b.auc AS baseline_auc,
+       coalesce(n_users, 0) AS n_users, mu AS model_user_auc, bu AS baseline_user_auc,
+       coalesce(better, 0) AS n_better, coalesce(worse, 0) AS n_worse
+FROM (VALUES {", ".join(map(str, pairs))}) g(model, baseline)
+LEFT JOIN all_m USING (model, baseline) LEFT JOIN all_b USING (model, baseline) LEFT JOIN users_of USING (model, baseline)"""
+
+
+EXPECTED_SQL |= {"dataset_funnel": for_languages(funnel()), "location_lookups": for_languages(LOOKUPS),
+                 "model_gain_report": model_gain()}

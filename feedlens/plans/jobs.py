@@ -753,16 +753,20 @@ LANGUAGES = ("Hindi", "Tamil", "Telugu", "Kannada", "Punjabi", "Odia", "Bengali"
 FEED_LABELS = {"like": "is_like", "share": "is_share", "fav": "is_fav", "vplay": "is_vp_succ2"}
 
 
+def base_of_languages(spark: SparkSession, root: str, languages: Sequence[str]) -> DataFrame:
+    """The staged video interaction table of several languages, with ``language``."""
+    if set(languages) == {LANGUAGE}:
+        return video_base_table(spark, root).withColumn("language", F.lit(LANGUAGE))
+    return bt.video_base_tables(_src(spark, root), WINDOWS, languages, stage_root(spark, root))
+
+
 def model_sets(spark: SparkSession, root: str, languages: Sequence[str], labels: Sequence[str], contexts: Sequence[str],
                minima: ds.SupportMinima = ds.SupportMinima(), twin_of: str | None = None):
     """Datasets and models of every language, label and context, trained in one run on shared video base tables."""
     from feedlens.plans.experiments import ModelSets
 
     languages = sorted(set(languages))
-    if languages == [LANGUAGE]:
-        base = video_base_table(spark, root).withColumn("language", F.lit(LANGUAGE))
-    else:
-        base = bt.video_base_tables(_src(spark, root), WINDOWS, languages, stage_root(spark, root))
+    base = base_of_languages(spark, root, languages)
     run = repr((languages, sorted(labels), sorted(contexts), minima, twin_of))
     folder = os.path.join(stage_root(spark, root), "runs", hashlib.sha1(run.encode("utf-8")).hexdigest()[:12])
     return ModelSets(base, languages, labels, contexts, folder, minima, twin_of=twin_of)
@@ -880,6 +884,51 @@ def embedding_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_embeddings(spark, folder)
 
 
+def dataset_funnel(spark: SparkSession, root: str, languages: Sequence[str] = LANGUAGES,
+                   minima: ds.SupportMinima = ds.SupportMinima()) -> DataFrame:
+    """Rows, users and posts left after every step from the play log to the is_like datasets, per language."""
+    from feedlens.plans.funnel import dataset_funnel as funnel
+
+    return funnel(_src(spark, root), base_of_languages(spark, root, languages), WINDOWS, languages, minima=minima)
+
+
+def location_lookups(spark: SparkSession, root: str, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+    """City and state buckets of every language, from where the users of its training rows live.
+
+    Both lookup tables of each language are written too, in the form that ``user_location_buckets`` takes:
+    ``lookups/city/language=<language>`` and ``lookups/state/language=<language>`` in the stage folder.
+    """
+    rows = ds.labelled_rows(base_of_languages(spark, root, languages), by=["language"]).where(F.col("split") == "train")
+    found = materialize(ctx.location_lookups(rows, _src(spark, root).users, ds.SupportMinima().context, ["language"]), "lookups")
+    for level, place in (("city", ["city", "state", "country"]), ("state", ["state", "country"])):
+        found.where(F.col("level") == level).select("language", *place, "location_bucket").write.mode("overwrite") \
+            .partitionBy("language").parquet(os.path.join(stage_root(spark, root), "lookups", level))
+    return found
+
+
+def model_gain_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every trained model against plain popularity and, for images, its twin without context."""
+    from feedlens.plans.evaluation import model_gain_report as report
+
+    parts = []
+    for content_type in ("video", "image"):
+        models = {label: model for (kind, label), model in MODEL_OF.items() if kind == content_type}
+        labels = F.array(*[F.struct(F.lit(m).alias("model"), F.when(F.col(lb), 1).otherwise(0).alias("y")) for lb, m in models.items()])
+        parts.append(base_for(spark, root, content_type).where(F.col("split") == "train").select("post_id", F.inline(labels))
+                     .groupBy("model", "post_id").agg(F.sum("y").alias("n_pos")))
+    models = list(MODEL_OF.values())
+    return report(_trainer_scores(spark, root), parts[0].unionByName(parts[1]), models, [m for m in models if m.startswith("image")])
+
+
+def blend_weight_search(spark: SparkSession, root: str) -> DataFrame:
+    """How well every setting of the video blend ranks each user's test videos, for each objective."""
+    from feedlens.operators.ranking import VIDEO_OBJECTIVES
+    from feedlens.plans.weight_search import blend_weight_search as search
+
+    test = video_base_table(spark, root).where(F.col("split") == "test").withColumnRenamed("price_bucket", "context")
+    return search(test, model_vectors(spark, root), VIDEO_OBJECTIVES, FEED_LABELS)
+
+
 # Post minimum (rows, positives) for tables far smaller than production:
 # 1% of the production minimum of 5,000 rows and 100 positives.
 SCALED_POST_MINIMUM = (50, 5)

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("posts", "plays", "engagements", "post_views", "popup_opens", "users", "phone_prices",
-          "city_buckets", "state_buckets", "ffm_vectors", "feed_requests")
+          "city_buckets", "state_buckets", "ffm_vectors", "feed_requests", "trainer_scores")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
