@@ -22,12 +22,14 @@ from pyspark.sql.types import StructType
 from feedlens.session import ship_package
 
 HELD = "_held_"
+# Most tasks of one scoring job. Beyond it a task takes several parts, one after the other.
+MAX_TASKS = 20_000
 
 
 def stream_past_blocks(held: DataFrame, held_key: str, block_rows: int, streamed: DataFrame,
                        streamed_key: str, batch_rows: int, prepare: Callable[[pd.DataFrame], Any],
                        score: Callable[[pd.DataFrame, Any], Iterator[pd.DataFrame]],
-                       schema: StructType) -> DataFrame:
+                       schema: StructType, max_tasks: int = MAX_TASKS) -> DataFrame:
     """Rows that ``score`` makes of each batch of ``streamed`` and each block of ``held``.
 
     Blocks have about ``block_rows`` rows and keep rows of one ``held_key`` together.
@@ -48,7 +50,7 @@ def stream_past_blocks(held: DataFrame, held_key: str, block_rows: int, streamed
     streamed_rows = streamed.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")).select(
         part(F.col("_block"), batch), F.lit(True).alias("_streamed"), *streamed.columns)
     rows = held_rows.unionByName(streamed_rows, allowMissingColumns=True) \
-        .repartition(blocks * batches, "_part").sortWithinPartitions("_part", "_streamed")
+        .repartition(min(blocks * batches, max_tasks), "_part").sortWithinPartitions("_part", "_streamed")
     held_names, streamed_names = held.columns, streamed.columns
     result = to_arrow_schema(schema)
 

@@ -74,15 +74,18 @@ def pair_predictions(a: DataFrame, b: DataFrame, keys: tuple[str, ...] = ("user_
                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Align two models' scored rows on their keys, keeping both labels and scores.
 
-    ``carry`` names further columns of ``a`` to keep. The numbers of rows before
-    and after pairing are recorded through named observations (``rows_a``,
-    ``rows_b``, ``paired_rows``) when the result is computed, without extra jobs.
+    ``carry`` names further columns of ``a`` to keep.
     """
-    n = F.count(F.lit(1)).alias("n")
-    left = a.observe("rows_a", n).select(*keys, *carry, F.col("score").alias("score_a"), F.col("predicted_score").alias("predicted_a"))
-    right = b.observe("rows_b", n).select(*keys, F.col("score").alias("score_b"), F.col("predicted_score").alias("predicted_b"))
-    paired = left.join(right, list(keys))
-    return paired.observe("paired_rows", F.count(F.lit(1)).alias("n_paired"))
+    left = a.select(*keys, *carry, F.col("score").alias("score_a"), F.col("predicted_score").alias("predicted_a"))
+    right = b.select(*keys, F.col("score").alias("score_b"), F.col("predicted_score").alias("predicted_b"))
+    return left.join(right, list(keys))
+
+
+def pairing_counts(a: DataFrame, b: DataFrame, paired: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
+    """Rows of both sides before pairing (``rows_a``, ``rows_b``) and after it (``paired_rows``), per model."""
+    sides = {"rows_a": a, "rows_b": b, "paired_rows": paired}
+    tagged = stack_reports(*[rows.select(*by, F.lit(name).alias("_side")) for name, rows in sides.items()])
+    return tagged.groupBy(*by).agg(*[F.count_if(F.col("_side") == name).alias(name) for name in sides])
 
 
 def vocabulary_diff(left: DataFrame, right: DataFrame, ignore_prefix: str = "3_") -> DataFrame:

@@ -511,15 +511,17 @@ def ndcg_whole_list(spark: SparkSession, root: str) -> DataFrame:
 def pair_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Scores of each model beside those of its twin without the context field, per (user, post).
 
-    The row counts before and after pairing are recorded by named observations.
+    Each model's row counts before and after pairing are appended to the report ``pairing``.
     """
     from feedlens.plans.evaluation import pair_predictions as pair
+    from feedlens.plans.evaluation import pairing_counts
 
-    scores = _trainer_scores(spark, root)
+    scores = materialize(_trainer_scores(spark, root), "scores")
     suffix = "_no_context"
     twins = scores.where(F.col("model").endswith(suffix)) \
         .withColumn("model", F.expr(f"left(model, length(model) - {len(suffix)})"))
-    paired = pair(scores, twins, ("model", "user_id", "post_id"), carry=("context",))
+    paired = materialize(pair(scores, twins, ("model", "user_id", "post_id"), carry=("context",)), "pairs")
+    _reported(spark, root, pairing_counts(scores, twins, paired), "pairing")
     return paired.select("model", "user_id", "post_id", "context", F.col("score_a").alias("ref_score"),
                          F.col("predicted_a").alias("ref_predicted_score"),
                          F.col("score_b").alias("no_ref_score"),
