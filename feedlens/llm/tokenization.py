@@ -23,6 +23,7 @@ from feedlens.llm.tables import add_columns, read_table, share
 
 LEAF_CHARACTERS = 2048      # longest piece of a run that is encoded at once
 REMEMBERED_RUNS = 400_000
+REMEMBERED_CHARACTERS = 16_000_000
 CLOSING_MARKS = ".,;:!?"
 LAST_LATIN = "\xff"         # lower case maps letters up to here one to one
 # control characters that Python takes for white space and the tokenizer does not
@@ -80,12 +81,36 @@ class TreeEncoder:
             reach *= 2
 
 
+class IdDecoder:
+    """Text of packed token ids, as the tokenizer decodes them with special tokens kept."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        size = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=-1) + 1
+        # a tokenizer without a decoder joins the names of its tokens
+        self.names = [self.tokenizer.id_to_token(i) for i in range(size)] if self.tokenizer.decoder is None else None
+
+    def decode(self, packed: bytes | None) -> str:
+        """An id that the tokenizer does not know gives nothing, as does a null."""
+        ids = np.frombuffer(packed or b"", "<u4").tolist()
+        if self.names is None:
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        try:
+            return " ".join([self.names[i] for i in ids])
+        except (IndexError, TypeError):
+            size = len(self.names)
+            return " ".join([self.names[i] for i in ids if i < size and self.names[i] is not None])
+
+
 class RunEncoder(dict):
-    """Run of characters without white space to (ids as little-endian bytes, decoded text)."""
+    """Run of characters without white space to its ids as little-endian bytes."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        self.characters = 0     # of the runs remembered
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -95,15 +120,14 @@ class RunEncoder(dict):
         added = [t["content"] for t in json.loads(definition).get("added_tokens") or []]
         self.added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self.tree = TreeEncoder(self.tokenizer)
-        self.words: dict[str, tuple[bytes, str]] = {}
+        self.words: dict[str, bytes] = {}
         # how the model spells the letters beyond ASCII
         spell = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else None
         self.letters = {c: spell(chr(c))[0][0] for c in range(128, ord(LAST_LATIN) + 1)
                         if chr(c).isalpha()} if spell else {}
-        # true of tokenizers that ignore case, split marks from letters and decode by joining tokens
+        # true of tokenizers that ignore case and split marks from letters
         parts = [self.tokenizer.encode(t, add_special_tokens=False).tokens for t in ("Marks.,", ".,")]
-        self.separable = (self.tokenizer.decoder is None
-                          and parts[0] == [t.value for t in self.tokenizer.model.tokenize("marks")] + parts[1])
+        self.separable = parts[0] == [t.value for t in self.tokenizer.model.tokenize("marks")] + parts[1]
 
     def _long(self, run: str) -> list[int]:
         ids: list[int] = []
@@ -116,71 +140,77 @@ class RunEncoder(dict):
                     ids += self.tree.encode(word)
         return ids
 
-    def _result(self, ids: list[int], tokens: list[str] | None = None) -> tuple[bytes, str]:
-        plain = tokens is not None and self.tokenizer.decoder is None  # then decoding joins the tokens
-        decoded = " ".join(tokens) if plain else self.tokenizer.decode(ids, skip_special_tokens=False)
-        return np.array(ids, "<u4").tobytes(), decoded
-
-    def _word(self, word: str) -> tuple[bytes, str]:
+    def _word(self, word: str) -> bytes:
         """A run without closing marks; Latin letters go straight to the model in lower case."""
         letters = self.separable and word.isalpha() and max(word) <= LAST_LATIN
         key = word.lower() if letters else word
         found = self.words.get(key)
         if found is None:
-            if letters:
-                tokens = self.tokenizer.model.tokenize(key.translate(self.letters))
-                found = self._result([t.id for t in tokens], [t.value for t in tokens])
-            else:
-                e = self.tokenizer.encode(word, add_special_tokens=False)
-                found = self._result(e.ids, e.tokens)
-            self.words[key] = found
+            ids = ([t.id for t in self.tokenizer.model.tokenize(key.translate(self.letters))] if letters
+                   else self.tokenizer.encode(word, add_special_tokens=False).ids)
+            found = self.words[key] = np.array(ids, "<u4").tobytes()
         return found
 
-    def __missing__(self, run: str) -> tuple[bytes, str]:
+    def __missing__(self, run: str) -> bytes:
         if len(run) > LEAF_CHARACTERS:
-            return self._result(self._long(run))
+            return np.array(self._long(run), "<u4").tobytes()
         word = run.rstrip(CLOSING_MARKS)
         if self.separable and word and len(word) < len(run) and word[-1].lower().isalpha():
-            (ids, text), (more, marks) = self._word(word), self._word(run[len(word):])
-            result = (ids + more, f"{text} {marks}")
+            result = self._word(word) + self._word(run[len(word):])
         else:
             result = self._word(run)
         self[run] = result
+        self.characters += len(run)
         return result
 
-    def encode(self, text: str | None) -> tuple[bytes, str]:
-        """Ids and decoded text of a whole text; a null is an empty text."""
+    def encode(self, text: str | None) -> bytes:
+        """Packed ids of a whole text; a null is an empty text."""
         if not text:
-            return b"", ""
-        if len(self) >= REMEMBERED_RUNS:
+            return b""
+        if len(self) >= REMEMBERED_RUNS or self.characters >= REMEMBERED_CHARACTERS:
             self.clear()
             self.words.clear()
+            self.characters = 0
         runs = [r for r in SPACES.split(text) if r] if SEPARATOR_CONTROLS.search(text) else text.split()
-        found = [self[r] for r in runs]
-        return b"".join([ids for ids, _ in found]), " ".join([t for ids, t in found if ids])
+        return b"".join([self[r] for r in runs])
 
 
 def with_tokens(df: DataFrame, definition: str, text: str = "text") -> DataFrame:
     """``df`` with n_tokens, token_ids (packed little-endian unsigned 32-bit numbers) and decoded_text.
 
-    ``definition`` is the JSON text of a tokenizer that drops white space. Null texts count
-    as empty and have no tokens. Columns of these names are replaced.
+    ``definition`` is the JSON text of a tokenizer that drops white space. The text is decoded from
+    the ids, as a check of the round trip. Null texts count as empty and have no tokens. Columns of
+    these names are replaced.
     """
     shared = share(df.sparkSession, definition)
 
     def kernel():
         gc.disable()  # millions of remembered runs hold no cycles, and looking for some takes long
-        encoder = RunEncoder(shared())
+        encoder, decoder = RunEncoder(shared()), IdDecoder(shared())
 
         def encode(texts: list) -> list:
-            ids, decoded = zip(*map(encoder.encode, texts)) if texts else ((), ())
-            return [[len(i) // 4 for i in ids], list(ids), list(decoded)]
+            ids = [encoder.encode(t) for t in texts]
+            return [[len(i) // 4 for i in ids], ids, [decoder.decode(i) for i in ids]]
         return encode
 
     return add_columns(df, text, [StructField("n_tokens", LongType()), StructField("token_ids", BinaryType()),
                                   StructField("decoded_text", StringType())], kernel)
 
 
+def with_decoded_text(df: DataFrame, definition: str, ids: str = "token_ids", output: str = "decoded_text") -> DataFrame:
+    """``df`` with the text of its packed token ids; null and empty ids give an empty text.
+
+    A column of that name is replaced.
+    """
+    shared = share(df.sparkSession, definition)
+
+    def kernel():
+        decoder = IdDecoder(shared())
+        return lambda rows: [[decoder.decode(r) for r in rows]]
+
+    return add_columns(df, ids, [StructField(output, StringType())], kernel)
+
+
 def document_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, n_tokens and token_ids of every document, with the SHA-256 digests of its ids and decoded text."""
     with open(tokenizer_path, encoding="utf-8") as file:

@@ -121,7 +121,20 @@ def test_tokens_equal_the_library(spark, folder):
         for size in (1, 30, 300):
             run = "".join(RANDOM.choice(pool) for _ in range(size))
             assert encoder._long(run) == library.encode(run, add_special_tokens=False).ids
-            assert np.frombuffer(encoder.encode(run)[0], "<u4").tolist() == encoder._long(run)
+            assert np.frombuffer(encoder.encode(run), "<u4").tolist() == encoder._long(run)
+
+
+def test_stored_ids_decode_as_in_the_library(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    rows = [[], None, [5, 320, 49000], [7, 4_000_000_000, 9], library.encode("Déjà vu, <|endoftext|> 12 Σ!", add_special_tokens=False).ids]
+    packed = [(i, None if ids is None else np.array(ids, "<u4").tobytes(), "old") for i, ids in enumerate(rows)]
+    got = tokenization.with_decoded_text(spark.createDataFrame(packed, "n int, token_ids binary, Decoded_Text string"), definition)
+    want = [library.decode(ids or [], skip_special_tokens=False) for ids in rows]
+    assert [r["decoded_text"] for r in got.orderBy("n").collect()] == want
 
 
 def test_language_model_counts_match_brute_force(spark, folder):
