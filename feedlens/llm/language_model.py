@@ -1,15 +1,17 @@
 """Log-probabilities of texts under a smoothed n-gram model of the whole corpus.
 
-The model is a weighted backoff automaton. Its states are the words of the training texts and an
-empty state; a word pair seen in training is an arc from the first word's state, and every other
-word takes the state's failure arc to the empty state, whose arcs are the words' own smoothed
-frequencies. A text is read from left to right, the state being the word before, and the
-arcs' log-probabilities add up.
+The model is a weighted backoff automaton. Its states are the runs of up to ``ORDER - 1`` words that
+occur in the training texts, and an empty state. A state has an arc for every word that followed it
+in training, weighted with that word's smoothed log-probability, and a failure arc to the state without
+the oldest word, weighted with what the state leaves to words that never followed it. The empty state has
+an arc for every word. A text is read from left to right: each word is looked for at the present state, then
+along its failure arcs, and the weights passed add up.
 
 The automaton grows with the corpus, so no task holds it. Texts are grouped into blocks that fit
-into memory. Each block asks for the corpus counts of the words and pairs it holds, by sending its own
+into memory. Each block asks for the corpus counts of the n-grams it holds, by sending its own
 counts to the tasks that own those n-grams; these add up what all blocks sent and answer each block,
-which then builds and runs its part of the automaton.
+which then builds and runs its part of the automaton. A message holds at least one n-gram, so there are
+never more messages than n-grams in the texts, however many blocks there are.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ from feedlens.sources.stages import materialize
 
 BLOCK_BYTES = 8_000_000    # text in a block, on average
 PRIOR = 0.1                # added to every word's count
-PAIR_WEIGHT = 0.4          # share of a frequent state's probability that its own arcs carry
+ORDER = 3                  # words in the longest n-gram
+OWN_WEIGHT = 0.4           # share of a frequent state's probability that its own arcs carry
 RARE_STATE = 2.0           # a state needs this many visits for half of that share
+SPARE_BITS = 20            # hashes of n-grams have so many bits more than it takes to number the corpus' bytes
 END = b" end"              # no word holds a space
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,20 +43,22 @@ class WordHashes(dict):
         return number
 
 
-def block_ngrams(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens and of all pairs with the token before, and each text's token count.
+def block_ngrams(texts: list, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the n-grams that end at each token, for every length up to ``order``, and each text's token count.
 
     Tokens are runs of anything but ASCII white space, with A-Z lower-cased, and an end. An end
-    also stands before the first word. Null texts are empty.
+    also stands before the first word. Null texts are empty. Words have hashes of 64 bits, longer n-grams of ``bits``.
     """
     hashes = WordHashes()
     each = [np.fromiter(map(hashes.__getitem__, (*(t or "").encode().lower().split(), END)), np.uint64) for t in texts]
     words = np.concatenate(each)
-    before = np.concatenate([words[-1:], words[:-1]])  # the token before a text's first is an end
-    pairs = before * MIX + words
-    for _ in range(2):
-        pairs = (pairs ^ pairs >> np.uint64(32)) * MIX
-    return words, pairs, np.array([len(e) for e in each])
+    ngrams = [words]
+    for _ in range(1, order):
+        longer = np.roll(ngrams[-1], 1) * MIX + words  # the token before a text's first is an end
+        for _ in range(2):
+            longer = (longer ^ longer >> np.uint64(32)) * MIX
+        ngrams.append(longer)
+    return [words] + [n >> np.uint64(64 - bits) for n in ngrams[1:]], np.array([len(e) for e in each])
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -64,22 +70,21 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def corpus_counts(texts: DataFrame, owners: int) -> DataFrame:
+def corpus_counts(texts: DataFrame, owners: int, order: int, bits: int) -> DataFrame:
     """Answers to all blocks: (block, owner, size, counts), counts in the order of the block's sorted n-grams.
 
     ``texts`` has block, text and learn. Rows of block -1 hold the number of distinct words and the
     number of tokens that one owner has counted.
     """
-    width = (1 << 64) // owners + 1
-
     def ask(block: pd.DataFrame) -> pd.DataFrame:
-        words, pairs, lengths = block_ngrams(list(block["text"]))
+        ngrams, lengths = block_ngrams(list(block["text"]), order, bits)
         learned = np.repeat(block["learn"].to_numpy(float), lengths)
         rows = []
-        for size, ngrams in ((1, words), (2, pairs)):
-            keys, place = np.unique(ngrams, return_inverse=True)
+        for size, hashes in enumerate(ngrams, 1):
+            keys, place = np.unique(hashes, return_inverse=True)
             counts = np.bincount(place, learned).astype(np.uint64)
-            cuts = np.searchsorted(keys, np.array([min(i * width, (1 << 64) - 1) for i in range(1, owners)], np.uint64))
+            space = 1 << (64 if size == 1 else bits)
+            cuts = np.searchsorted(keys, np.array([space * i // owners for i in range(1, owners)], np.uint64))
             for owner, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))):
                 if len(k):
                     rows.append((int(block["block"].iloc[0]), owner, size, pack(np.diff(k, prepend=np.uint64(0))), pack(c)))
@@ -101,18 +106,46 @@ def corpus_counts(texts: DataFrame, owners: int) -> DataFrame:
             .groupBy("owner", "size").applyInPandas(answer, "block int, owner int, size int, counts binary"))
 
 
-def text_scores(documents: DataFrame, learn: Column) -> DataFrame:
+def walk(counts: list[np.ndarray], lengths: np.ndarray, mass: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 weights that each token adds on its way through the empty state alone, and through the automaton.
+
+    ``counts`` has, for every length, the training counts of the n-grams that end at each token. The state that a
+    text is in depends on its last words only, so the tokens of all texts take their steps at once.
+    """
+    position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    arcs = [(counts[0] + PRIOR) / mass]
+    failures, visits = [np.zeros(1)], [np.ones(1)]
+    for size in range(1, len(counts)):
+        # the state of the last ``size`` tokens; a text starts in the state of an end
+        visits.append(np.where(position >= size - 1, np.roll(counts[size - 1], 1), 0))
+        own = OWN_WEIGHT * visits[size] / (visits[size] + RARE_STATE)
+        failures.append(np.log10(1 - own))
+        arcs.append((1 - own) * arcs[-1] + own * counts[size] / np.maximum(visits[size], 1))
+    base = np.log10(arcs[0])
+    score, waiting = np.zeros(len(position)), np.ones(len(position), bool)
+    for size in range(len(counts) - 1, 0, -1):
+        found = waiting & (visits[size] > 0) & (counts[size] > 0)
+        score[found] += np.log10(arcs[size][found])
+        waiting &= ~found
+        score[waiting] += failures[size][waiting]
+    score[waiting] += base[waiting]
+    return base, score
+
+
+def text_scores(documents: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
     """Score every row of ``documents`` with the model of the rows for which ``learn`` is true.
 
     Returns doc_id, learned, n_tokens, n_known, train_tokens, base_score (words' own smoothed
     frequencies) and score (the automaton), both log10. Null and empty texts consist of an end.
-    Repeated rows count as often as they occur.
+    Repeated rows count as often as they occur. The hashes of n-grams grow with the corpus, so that
+    at any size about one n-gram in a million is taken for another; words have hashes of 64 bits.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
+    bits = min(64, SPARE_BITS + max(total, 1 << 20).bit_length())
     placed = with_place(documents.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn")), "block") \
         .withColumn("block", F.pmod(F.xxhash64("block"), F.lit(blocks)).cast("int"))
-    counts = materialize(corpus_counts(placed.select("block", "text", "learn"), blocks), "ngram-counts")
+    counts = materialize(corpus_counts(placed.select("block", "text", "learn"), blocks, order, bits), "ngram-counts")
     sizes = np.zeros(2)
     for row in counts.filter("block = -1").select("counts").toLocalIterator():  # 16 bytes an owner
         sizes += unpack(row["counts"])
@@ -122,22 +155,18 @@ def text_scores(documents: DataFrame, learn: Column) -> DataFrame:
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(block):
             return pd.DataFrame({c.split()[0]: [] for c in schema.split(", ")})
-        words, pairs, lengths = block_ngrams(list(block["text"]))
+        ngrams, lengths = block_ngrams(list(block["text"]), order, bits)
         answers = answers.sort_values(["size", "owner"])
         counted = []
-        for size, ngrams in ((1, words), (2, pairs)):
+        for size, hashes in enumerate(ngrams, 1):
             known = np.concatenate([unpack(c) for c in answers["counts"][answers["size"] == size]])
-            counted.append(known[np.unique(ngrams, return_inverse=True)[1]].astype(float))
-        word, pair = counted
-        state = np.concatenate([word[-1:], word[:-1]])  # visits of the state that each step leaves
-        base = (word + PRIOR) / mass
-        own = PAIR_WEIGHT * state / (state + RARE_STATE)
-        chance = (1 - own) * base + own * pair / np.maximum(state, 1)
+            counted.append(known[np.unique(hashes, return_inverse=True)[1]].astype(float))
+        base, score = walk(counted, lengths, mass)
         starts = np.cumsum(lengths) - lengths
         return pd.DataFrame({
             "doc_id": block["doc_id"], "learned": block["learn"], "n_tokens": lengths,
-            "n_known": np.add.reduceat((word > 0).astype(np.int64), starts), "train_tokens": int(tokens),
-            "base_score": np.add.reduceat(np.log10(base), starts), "score": np.add.reduceat(np.log10(chance), starts)})
+            "n_known": np.add.reduceat((counted[0] > 0).astype(np.int64), starts), "train_tokens": int(tokens),
+            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(score, starts)})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "

@@ -145,7 +145,41 @@ def test_language_model_counts_match_brute_force(spark, folder):
     for row, (i, held, words) in zip(got, sorted(docs), strict=True):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in words)
         assert tuple(row)[:5] == (i, held, len(words), sum(counts[w] > 0 for w in words), total)
-        assert row["base_score"] == pytest.approx(base) and row["score"] < 0
+        assert row["base_score"] == pytest.approx(base)
+
+
+@pytest.mark.parametrize("order, block_bytes", [(1, 8_000_000), (3, 8_000_000), (3, 20_000), (4, 50_000)])
+def test_backoff_scores_match_a_recursive_model(spark, folder, monkeypatch, order, block_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    table = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = [(i, ["END", *(t.lower().encode().split()), "END"]) for i, t in documents(folder, spark)]
+    followed, visits = Counter(), Counter()  # by context and word, and by context
+    for i, words in docs:
+        for at in range(1, len(words) if i % 3 else 0):
+            for size in range(min(order - 1, at) + 1):
+                followed[(*words[at - size:at + 1],)] += 1
+                visits[(*words[at - size:at],)] += 1
+    kinds = sum(len(k) == 1 for k in followed)
+
+    def chance(context, word):
+        if not context:
+            return (followed[word,] + 0.1) / (visits[()] + 0.1 * (kinds + 1))
+        seen = visits[context]
+        own = language_model.OWN_WEIGHT * seen / (seen + language_model.RARE_STATE)
+        return (1 - own) * chance(context[1:], word) + (own * followed[(*context, word)] / seen if seen else 0)
+
+    want = [(i, sum(math.log10(chance((*words[max(at - order + 1, 0):at],), words[at])) for at in range(1, len(words))))
+            for i, words in docs]
+    got = language_model.text_scores(table, table["doc_id"] % 3 != 0, order).select("doc_id", "score").collect()
+    for (i, score), (j, expected) in zip(sorted(got), sorted(want), strict=True):
+        assert i == j and score == pytest.approx(expected)
+
+
+def test_language_model_of_no_rows(spark, folder):
+    table = spark.read.parquet(f"{folder}/documents.parquet")
+    assert language_model.text_scores(table.limit(0), table["doc_id"] > 0).count() == 0
+    unlearned = language_model.text_scores(table, table["doc_id"] < 0).collect()
+    assert {(r["n_known"], r["train_tokens"]) for r in unlearned} == {(0, 0)} and all(r["score"] == r["base_score"] for r in unlearned)
 
 
 def test_highest_products_match_brute_force(spark):
