@@ -21,6 +21,7 @@ import math
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,31 +44,38 @@ class WordHashes(dict):
         return number
 
 
+def positions(lengths: np.ndarray) -> np.ndarray:
+    """Each token's position in its text."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 def block_ngrams(texts: list, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashes of the n-grams that end at each token, for every length up to ``order``, and each text's token count.
 
     Tokens are runs of anything but ASCII white space, with A-Z lower-cased, and an end. An end
     also stands before the first word. Null texts are empty. Words have hashes of 64 bits, longer n-grams of ``bits``.
+    N-grams that would begin before that end are 0.
     """
     hashes = WordHashes()
     each = [np.fromiter(map(hashes.__getitem__, (*(t or "").encode().lower().split(), END)), np.uint64) for t in texts]
-    words = np.concatenate(each)
+    words, lengths = np.concatenate(each), np.array([len(e) for e in each])
+    position = positions(lengths)
     ngrams = [words]
-    for _ in range(1, order):
+    for size in range(2, order + 1):
         longer = np.roll(ngrams[-1], 1) * MIX + words  # the token before a text's first is an end
         for _ in range(2):
             longer = (longer ^ longer >> np.uint64(32)) * MIX
-        ngrams.append(longer)
-    return [words] + [n >> np.uint64(64 - bits) for n in ngrams[1:]], np.array([len(e) for e in each])
+        ngrams.append(np.where(position >= size - 2, longer, np.uint64(0)))
+    return [words] + [n >> np.uint64(64 - bits) for n in ngrams[1:]], lengths
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Bytes of 64-bit numbers, all first bytes first, so that the many zeros compress away."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed bytes of 64-bit numbers, all first bytes first, so that the many zeros cost nothing."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def corpus_counts(texts: DataFrame, owners: int, order: int, bits: int) -> DataFrame:
@@ -112,7 +120,7 @@ def walk(counts: list[np.ndarray], lengths: np.ndarray, mass: float) -> tuple[np
     ``counts`` has, for every length, the training counts of the n-grams that end at each token. The state that a
     text is in depends on its last words only, so the tokens of all texts take their steps at once.
     """
-    position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    position = positions(lengths)
     arcs = [(counts[0] + PRIOR) / mass]
     failures, visits = [np.zeros(1)], [np.ones(1)]
     for size in range(1, len(counts)):

@@ -175,6 +175,12 @@ def test_backoff_scores_match_a_recursive_model(spark, folder, monkeypatch, orde
         assert i == j and score == pytest.approx(expected)
 
 
+def test_ngrams_do_not_depend_on_the_order_of_texts():
+    found = [language_model.block_ngrams(texts, 4, 50)[0] for texts in (TEXTS, TEXTS[::-1], RANDOM.sample(TEXTS, len(TEXTS)))]
+    for same_size in zip(*found, strict=True):
+        assert len({np.sort(ngrams).tobytes() for ngrams in same_size}) == 1
+
+
 def test_language_model_of_no_rows(spark, folder):
     table = spark.read.parquet(f"{folder}/documents.parquet")
     assert language_model.text_scores(table.limit(0), table["doc_id"] > 0).count() == 0
