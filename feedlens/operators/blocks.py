@@ -29,12 +29,14 @@ MAX_TASKS = 20_000
 def stream_past_blocks(held: DataFrame, held_key: str, block_rows: int, streamed: DataFrame,
                        streamed_key: str, batch_rows: int, prepare: Callable[[pd.DataFrame], Any],
                        score: Callable[[pd.DataFrame, Any], Iterator[pd.DataFrame]],
-                       schema: StructType, max_tasks: int = MAX_TASKS) -> DataFrame:
+                       schema: StructType, max_tasks: int = MAX_TASKS, keys: str | None = None) -> DataFrame:
     """Rows that ``score`` makes of each batch of ``streamed`` and each block of ``held``.
 
     Blocks have about ``block_rows`` rows and keep rows of one ``held_key`` together.
     Each block is copied once per ``batch_rows`` streamed rows. ``prepare`` turns a block
-    into what ``score`` needs; ``score`` yields its result in pieces.
+    into what ``score`` needs; ``score`` yields its result in pieces. ``keys`` names an array
+    column of ``streamed`` that lists held keys, in the type of ``held_key``: each block gets only those
+    that it may hold, so that a long list is not copied to every block.
     """
     blocks = max(1, -(-held.count() // block_rows))
     batches = max(1, -(-streamed.count() // batch_rows))
@@ -42,12 +44,17 @@ def stream_past_blocks(held: DataFrame, held_key: str, block_rows: int, streamed
     def part(block, batch):
         return (block * F.lit(batches) + batch).alias("_part")
 
-    block = F.pmod(F.xxhash64(held_key), F.lit(blocks))
+    def block_of(key):
+        return F.pmod(F.xxhash64(key), F.lit(blocks))
+
     batch = F.pmod(F.xxhash64(streamed_key), F.lit(batches))
     held_rows = held.select("*", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("_batch")).select(
-        part(block, F.col("_batch")), F.lit(False).alias("_streamed"),
+        part(block_of(held_key), F.col("_batch")), F.lit(False).alias("_streamed"),
         *[F.col(c).alias(HELD + c) for c in held.columns])
-    streamed_rows = streamed.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")).select(
+    copies = streamed.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    if keys and blocks > 1:
+        copies = copies.withColumn(keys, F.filter(keys, lambda key: block_of(key) == F.col("_block")))
+    streamed_rows = copies.select(
         part(F.col("_block"), batch), F.lit(True).alias("_streamed"), *streamed.columns)
     rows = held_rows.unionByName(streamed_rows, allowMissingColumns=True) \
         .repartition(min(blocks * batches, max_tasks), "_part").sortWithinPartitions("_part", "_streamed")

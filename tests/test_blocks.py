@@ -23,6 +23,24 @@ def test_few_tasks_take_all_parts(spark):
     assert sorted(map(tuple, pairs.collect())) == [(r, p) for r in range(10) for p in range(20)]
 
 
+def test_listed_keys_go_to_their_block_only(spark):
+    held = spark.range(40).select(F.col("id").cast("string").alias("post"))
+    seen = [[str(i) for i in range(0, 60, 3)], [], None, ["7", None, "7"]]
+    streamed = spark.createDataFrame(list(enumerate(seen)), "request long, seen array<string>")
+
+    def score(batch, posts):
+        for request, listed in zip(batch["request"], batch["seen"]):
+            listed = [] if listed is None else list(listed)
+            yield pd.DataFrame({"request": [request], "held": [len(set(listed) & posts)], "listed": [len(listed)]})
+
+    schema = StructType([StructField(c, LongType()) for c in ("request", "held", "listed")])
+    rows = stream_past_blocks(held, "post", 5, streamed, "request", 2, lambda b: set(b["post"]), score, schema, keys="seen")
+    totals = rows.groupBy("request").agg(F.count("*"), F.sum("held"), F.sum("listed")).orderBy("request").collect()
+    blocks = totals[0][1]
+    assert blocks > 4 and [r[2] for r in totals] == [14, 0, 0, 1]
+    assert totals[0][3] <= 20 and totals[3][3] <= 3  # no id reached two blocks
+
+
 def test_candidates_that_cannot_win_are_cut(spark):
     like = F.when(F.col("id") % 3 != 0, (F.col("id") * 37 % 1000) / 100.0 - 5)
     share = F.when(F.col("id") % 7 != 0, (F.col("id") * 91 % 1000) / 100.0 - 5)
