@@ -7,7 +7,7 @@ import random
 import pytest
 
 from feedlens.operators.metrics import ndcg_whole_list
-from feedlens.plans.weight_search import blend_weight_search
+from feedlens.plans.weight_search import blend_weight_search, served_scores
 
 OBJECTIVES = {"like": "m_like", "share": "m_share"}
 LABELS = {"like": "is_like", "share": "is_share"}
@@ -44,6 +44,17 @@ def probability(of, model, user, post):
     return 1 / (1 + math.exp(-z))
 
 
+def test_parameters_of_users_and_posts_are_not_broadcast(spark, capsys):
+    vectors = spark.createDataFrame(made_up_models(random.Random(5)), f"model string, kind string, entity_id string, bias double, "
+                                    f"to_user {VECTOR}, to_post {VECTOR}, to_context {VECTOR}")
+    rows = spark.createDataFrame([("u0", "p1", "0")], "user_id string, post_id string, context string")
+    scored = served_scores(rows, vectors, OBJECTIVES)
+    assert scored.count() == 1
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastHashJoin") == 1
+
+
 def test_every_setting_matches_a_plain_version(spark):
     rng = random.Random(5)
     vectors = spark.createDataFrame(made_up_models(rng), f"model string, kind string, entity_id string, bias double, "
