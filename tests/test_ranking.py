@@ -194,6 +194,22 @@ def test_several_blocks_give_the_rows_of_one(spark):
         rows(rk.rank_feed(req, v, models, k_each=4, k=6))
 
 
+def test_only_posts_that_can_reach_the_feed_leave_their_block(spark):
+    models = rk.VIDEO_OBJECTIVES
+    v = make_vectors(spark, list(models.values()), n_posts=60)
+    req = requests(spark).where("request_id = 2")
+
+    def sent(**size):
+        return rk._feed_candidates(req, v, models, 40, 6, True, list(models), **size).count()
+
+    assert sent(block_posts=1000) == 6
+    assert 6 <= sent(block_posts=100) < 40
+    every = rk.rank_feed(req, v, models, k_each=40, k=None).orderBy(F.desc("combined_score"), "post_id").limit(6).collect()
+    for size in (1000, 100):
+        feed = rk.rank_feed(req, v, models, k_each=40, k=6, block_posts=size).orderBy("rank").collect()
+        assert [r["post_id"] for r in feed] == [r["post_id"] for r in every]
+
+
 def test_similarity_over_several_blocks_gives_the_rows_of_one(spark):
     v = make_vectors(spark, ["video_like", "video_fav"])
 
