@@ -95,3 +95,19 @@ def test_model_rows_all_have_finite_vectors(spark):
     for r in rows:
         for f in ("v0", "v1", "v2"):
             assert len(r[f]) == 4 and all(np.isfinite(r[f]))
+
+
+def test_vectors_travel_once_a_part_and_not_with_each_row(spark):
+    ones, zeros = [1.0, 1.0], [0.0, 0.0]
+    params = spark.createDataFrame(
+        [("m", 0, 3, 0.5, zeros, zeros, zeros), ("m", 1, 0, 0.1, zeros, ones, ones), ("m", 2, 1, 0.2, ones, zeros, ones),
+         ("m", 3, 2, 0.3, ones, ones, zeros)],
+        "model string, mapping long, field int, w double, v0 array<float>, v1 array<float>, v2 array<float>")
+    rows = spark.createDataFrame([("m", "a", 1, 2, 3), ("m", "b", 1, 2, None), ("m", "c", 1, 9, 3), ("m", "d", 1, 2, 9), ("x", "e", 1, 2, 3)],
+                                 "model string, name string, user_mapping long, post_mapping long, context_mapping long")
+    scored = predict_models(rows, params, 2)
+    assert scored.columns == [*rows.columns, "predicted_score"]
+    logits = {"a": 0.5 + 0.6 / 3 ** 0.5 + 6 / 3, "b": 0.5 + 0.3 / 2 ** 0.5 + 2 / 2}
+    assert {r["name"]: r["predicted_score"] for r in scored.collect()} == pytest.approx({n: 1 / (1 + np.exp(-x)) for n, x in logits.items()})
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan
