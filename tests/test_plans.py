@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.operators import dataset as ds
 from feedlens.operators import interactions as ia
 from feedlens.operators import metrics as mt
 from feedlens.plans import jobs
@@ -86,3 +87,14 @@ def test_durations_are_counted_before_posts_are_looked_up(spark, without_broadca
     assert [tuple(r) for r in modal.collect()] == [("a", 9.0, True)]
     below_join = plan_of(modal).split("SortMergeJoin")[1]
     assert "hashpartitioning(post_id" in below_join and "partial_count(1)" in below_join
+
+
+def test_rows_are_not_shuffled_to_meet_few_posts(spark, without_broadcasts):
+    rows = spark.createDataFrame([("u", "a", "t", "c", 1)] * 3 + [("u", "b", "t", "c", 1)],
+                                 "user_id string, post_id string, tag_id string, context string, score int")
+    only_posts = ds.SupportMinima(post=(2, 1), user=None, context=None)
+    kept = ds.support_filter(rows, only_posts)
+    known = ds.restrict_to_train(rows, kept)
+    assert kept.count() == known.count() == 3
+    assert "SortMergeJoin" not in plan_of(kept)
+    assert plan_of(known).count("SortMergeJoin") == 1  # by user
