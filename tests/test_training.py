@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.metrics import roc_auc
-from feedlens.operators.training import FfmConfig, deal_rows, predict_models, row_gradients, train_ffm, train_models
+from feedlens.operators.training import (FfmConfig, averaged, deal_rows, dealt_again, model_table, predict_models, row_gradients,
+                                         train_ffm, train_models)
 
 K = 4
 
@@ -87,6 +88,24 @@ def test_a_very_active_user_is_spread_over_parts(spark):
     assert sum(parts) == 1000 and len(parts) > 3 and max(parts) < 500
 
 
+def test_a_part_needs_the_posts_of_one_model_only(spark):
+    rows = spark.range(3000).selectExpr("concat('m', id % 3) AS model", "1 AS score", "id AS user_mapping", "id % 7 AS post_mapping", "2L AS context_mapping")
+    dealt = deal_rows(rows, FfmConfig(part_rows=300)).groupBy("part").agg(F.count_distinct("model").alias("models"), F.count("*").alias("n")).collect()
+    assert sum(r["n"] for r in dealt) == 3000 and len(dealt) > 6
+    assert {r["models"] for r in dealt} == {1}
+
+
+def test_parts_keep_their_own_features_and_share_means(spark):
+    rows = spark.createDataFrame(
+        [(0, "m", 1, 0, False, 5, np.float32([1, 2, 3, 4, 9, 9, 9, 9]).tobytes(), None), (0, "m", 2, 1, True, 1, None, [0.0] * 8),
+         (1, "m", 2, 1, True, 3, None, [4.0] * 8), (1, "m", -1, -1, False, 3, None, [0.5])],
+        "part int, model string, mapping long, field int, shared boolean, n long, packed binary, numbers array<float>")
+    again = {(r["part"], r["mapping"]): r["numbers"] or list(np.frombuffer(r["packed"], np.float32)) for r in dealt_again(rows).collect()}
+    assert again == {(0, 1): [1, 2, 3, 4, 9, 9, 9, 9], (0, 2): [3] * 8, (1, 2): [3] * 8}
+    table = {r["mapping"]: (r["w"], r["v0"], r["v1"], r["v2"]) for r in model_table(averaged(rows, 1), 1).collect()}
+    assert table == {1: (1, [2], [3], [4]), 2: (3, [3], [3], [3])}
+
+
 def test_model_rows_all_have_finite_vectors(spark):
     train, valid = planted(spark, 3, 300), planted(spark, 4, 100)
     params, _ = train_ffm(train, valid, FfmConfig(k=4, epochs=1))
