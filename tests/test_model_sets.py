@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators.dataset import SupportMinima
+from feedlens.operators.dataset import SupportMinima, support_filter
 from feedlens.operators.training import FfmConfig
 from feedlens.plans import jobs
 from feedlens.plans.experiments import ModelSets, embeddings
@@ -69,6 +69,19 @@ def test_datasets_match_a_plain_version(languages):
     assert all(r["test_auc"] is None or 0 <= r["test_auc"] <= 1 for r in report.values())
 
 
+def test_users_and_contexts_are_counted_without_the_base_table(spark, languages):
+    later = ModelSets.__new__(ModelSets)
+    later.__dict__.update(languages.__dict__, labelled=None, folder=work_dir(spark, "sets"), _tables={"supported": languages.supported})
+    assert rows_of(later.train) == rows_of(languages.train) != []
+
+
+def test_the_support_of_posts_is_counted_once(languages):
+    rows = languages.labelled.where("split = 'train'")
+    kept = support_filter(rows, SupportMinima(MINIMA.post, None, None), ["model"])
+    assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < kept.count() < rows.count()
+
+
 @pytest.fixture(scope="module")
 def contexts(spark, sf_dir):
     base = jobs.video_base_table(spark, sf_dir).withColumn("language", F.lit("Hindi"))
